@@ -1,0 +1,58 @@
+"""Join helpers: broadcast only what is proven small, and pick rows by sorted position."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is ever shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so the planner falls back to a shuffle join (with AQE skew
+    splitting) instead of shipping an unbounded table to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def ranked_prefix(df: DataFrame, key: str, need: int, max_rounds: int = 6) -> DataFrame:
+    """The first ``need`` (or a few more) rows of ``df`` in ``key`` order, with a 0-based ``_position``.
+
+    Ties on ``key`` are ordered arbitrarily. Rather than sorting the whole
+    table (a global sort, or a top-k whose buffer grows with the offset), the
+    job finds a key threshold below which at least ``need`` rows lie, using an
+    approximate quantile over the key column alone, widening it until it
+    covers enough rows, and then sorts only the rows below it: about
+    ``2 * need`` rows, however large the table.
+    """
+    keyed = df.where(F.col(key).isNotNull())
+    keys = keyed.select(key)
+    total = keys.count()
+    need = min(need, total)
+    fraction = min(1.0, 2.0 * need / max(total, 1) + 1e-6)
+    candidates = keyed
+    for _ in range(max_rounds):
+        if fraction >= 1.0:
+            break
+        threshold = keys.agg(F.percentile_approx(key, fraction, 10_000).alias("t")).first()["t"]
+        if keys.where(F.col(key) <= F.lit(threshold)).count() >= need:
+            candidates = keyed.where(F.col(key) <= F.lit(threshold))
+            break
+        fraction = min(1.0, fraction * 4)
+    w = Window.orderBy(F.col(key).asc())
+    return candidates.withColumn("_position", F.row_number().over(w) - 1)
+
+
+def rows_at_sorted_positions(df: DataFrame, key: str, offset: int, count: int) -> DataFrame:
+    """Rows of ``df`` at 0-based positions ``offset .. offset+count-1`` when sorted by ``key``."""
+    if count <= 0:
+        return df.limit(0)
+    ranked = ranked_prefix(df, key, offset + count)
+    return ranked.where(
+        (F.col("_position") >= offset) & (F.col("_position") < offset + count)
+    ).drop("_position")
