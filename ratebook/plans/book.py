@@ -33,6 +33,19 @@ class PricingBook:
     def open(cls, spark: SparkSession, folder: str, fmt: str = "parquet", **kwargs) -> "PricingBook":
         return cls(load_book(spark, folder, fmt), **kwargs)
 
+    def with_tables(self, **tables: DataFrame) -> "PricingBook":
+        """A copy of this book whose named derived tables (e.g. a stored ``base``) are given.
+
+        Later derivations (the marts) then build on the given tables instead of
+        recomputing them from the raw inputs.
+        """
+        other = PricingBook(self.raw, self.claim_cap, self.year_weights)
+        for name, df in tables.items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown derived table {name!r}")
+            other.__dict__[name] = df
+        return other
+
     @property
     def spark(self) -> SparkSession:
         return self.raw.policies.sparkSession

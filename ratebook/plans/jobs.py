@@ -57,6 +57,11 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def age_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The age mart computed from the raw book, without storing it."""
+    return PricingBook.open(spark, folder).mart_by_age
+
+
 def segment_experience(
     spark: SparkSession, folder: str, dims: tuple[str, ...] = ("area", "veh_gas")
 ) -> DataFrame:
