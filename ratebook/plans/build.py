@@ -214,6 +214,18 @@ def _resolve_baseline(wh: Warehouse, staged: DataFrame, baseline: int | None) ->
     return stored if stored is not None else staged.count()
 
 
+def _stored_book(wh: Warehouse, book: PricingBook) -> PricingBook:
+    """Write the staged tables and the policy base once and derive everything else from them.
+
+    The stored tables cut the lineage back to the raw files: the checks and
+    the three marts then read the base instead of re-staging the raw tables.
+    """
+    staged = _publish(wh, book.staged_policies, "staged_policies", [YEAR])
+    claims = _publish(wh, book.staged_claims, "staged_claims")
+    base = _publish(wh, book.base, "policy_base", [YEAR])
+    return book.with_tables(staged_policies=staged, staged_claims=claims, base=base)
+
+
 def gated_publish(
     spark: SparkSession,
     folder: str,
@@ -226,7 +238,7 @@ def gated_publish(
     marts stay exactly as they were.
     """
     wh = _warehouse(spark, folder, warehouse)
-    book = PricingBook.open(spark, folder)
+    book = _stored_book(wh, PricingBook.open(spark, folder))
     rows, ok = _evaluate(
         blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, row_baseline)
     )
@@ -257,12 +269,8 @@ def full_build(
     ``(table_name, row_count, years)`` of the published marts.
     """
     wh = _warehouse(spark, folder, warehouse)
-    book = PricingBook.open(spark, folder)
-    staged = _publish(wh, book.staged_policies, "staged_policies", [YEAR])
-    claims = _publish(wh, book.staged_claims, "staged_claims")
-    base = _publish(wh, book.base, "policy_base", [YEAR])
-
-    stored_book = book.with_tables(staged_policies=staged, staged_claims=claims, base=base)
+    stored_book = _stored_book(wh, PricingBook.open(spark, folder))
+    staged, claims, book = stored_book.staged_policies, stored_book.staged_claims, stored_book
     candidates = {}
     for name, mart in stored_book.marts().items():
         candidates[name] = _publish(wh, mart, f"_candidate_{name}")
@@ -320,7 +328,7 @@ def backfill_years(
     """
     years = tuple(int(y) for y in years)
     wh = _warehouse(spark, folder, warehouse)
-    book = PricingBook.open(spark, folder)
+    book = _stored_book(wh, PricingBook.open(spark, folder))
     _check_year_has_policies(book.staged_policies, years)
     baseline = _resolve_baseline(wh, book.staged_policies, row_baseline)
     rows, ok = _evaluate(
@@ -390,7 +398,7 @@ def merge_staged_batch(
     regions: DataFrame,
     batch_id: str,
     table: str = UPSERT_TABLE,
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> None:
     """Stage a batch of raw policy rows and merge it into ``table`` by policy id.
 
@@ -403,7 +411,7 @@ def merge_staged_batch(
 
 
 def upsert_staged_policies(
-    spark: SparkSession, folder: str, warehouse=None, years: tuple[int, ...] = ALL_YEARS, buckets: int = 64
+    spark: SparkSession, folder: str, warehouse=None, years: tuple[int, ...] = ALL_YEARS, buckets: int = 16
 ) -> DataFrame:
     """Merge the whole raw policy table into an empty stored staged table, one batch per accident year.
 

@@ -232,12 +232,18 @@ def streaming_mart_by_age(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = ids.previous_of(batch, batch_id)
-        delta = _age_cells(_base_rows(batch, regions), 1).unionByName(
-            _age_cells(_base_rows(previous, regions), -1)
-        )
-        ids.write_batch(batch, batch_id)
-        cells.apply_delta(delta, batch_id)
+        # The micro-batch feeds several writes: keep it rather than re-running
+        # the stateful aggregation for each of them.
+        batch = batch.persist()
+        try:
+            previous = ids.previous_of(batch, batch_id)
+            delta = _age_cells(_base_rows(batch, regions), 1).unionByName(
+                _age_cells(_base_rows(previous, regions), -1)
+            )
+            cells.apply_delta(delta, batch_id)
+            ids.write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
         wh.replace(_mart_from_cells(cells.totals()), "stream_mart_burning_cost_by_age", ["accident_year"])
 
     _run(state, wh, "mart_by_age", handle)
@@ -280,10 +286,14 @@ def streaming_quality_counts(spark: SparkSession, folder: str, warehouse: Wareho
     counts = CumulativeTable(wh, "stream_issue_counts", ["issue"], ["rows"], ISSUE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = ids.previous_of(batch, batch_id)
-        delta = _issue_rows(batch, 1).unionByName(_issue_rows(previous, -1))
-        ids.write_batch(batch, batch_id)
-        counts.apply_delta(delta, batch_id)
+        batch = batch.persist()
+        try:
+            previous = ids.previous_of(batch, batch_id)
+            delta = _issue_rows(batch, 1).unionByName(_issue_rows(previous, -1))
+            counts.apply_delta(delta, batch_id)
+            ids.write_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     _run(state, wh, "quality_counts", handle)
     current = counts.totals()
