@@ -3,8 +3,9 @@
 Burning cost is a ratio of sums, ``sum(loss) / sum(exposure)``, never a mean
 of ratios. Relativity is a segment's burning cost over the book's. Every
 aggregate here is a hash aggregate with a map-side partial step; book totals
-are a one-row aggregate over the (small) segment cells, joined back as a
-broadcast row, so no step gathers policy rows into a single partition.
+are a window over the (small) segment cells, so no step gathers policy rows
+into a single partition. The three marts roll up from one aggregation of the
+policy base to the finest rating grid.
 
 Two families:
 
@@ -16,7 +17,7 @@ Two families:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.bands import bonus_malus_band, driver_age_band, vehicle_age_band
@@ -47,9 +48,14 @@ def with_rating_bands(base: DataFrame, dims: list[str] | tuple[str, ...] | None
 
 
 def _with_book_totals(cells: DataFrame, sums: dict[str, str]) -> DataFrame:
-    """Attach one-row book totals of the given cell columns (``{total_name: cell_col}``)."""
-    totals = cells.agg(*[F.sum(col).alias(name) for name, col in sums.items()])
-    return cells.crossJoin(F.broadcast(totals))
+    """Attach book totals of the given cell columns (``{total_name: cell_col}``).
+
+    Cells are one row per segment, already aggregated, so the totals are a
+    window over all cells: the cells (a few hundred rows for a rating grid)
+    meet in one partition, and the policy rows below them are computed once.
+    """
+    book = Window.partitionBy()
+    return cells.withColumns({name: F.sum(col).over(book) for name, col in sums.items()})
 
 
 def experience_cells(
@@ -66,22 +72,26 @@ def experience_cells(
     )
 
 
-def segment_experience(
-    base: DataFrame,
-    dims: list[str] | tuple[str, ...],
-    loss: str = "policy_loss_capped",
-    rounded: bool = True,
-) -> DataFrame:
-    """Mart measures for any set of rating dimensions on the policy base.
+# The finest rating grid: every mart is a roll-up of these cells.
+RATING_GRID = ["accident_year", "age_band", "veh_age_band", "bm_band"]
 
-    One row per distinct combination of ``dims`` present (NULL is a value):
-    ``policy_count``, ``earned_exposure`` (E), ``total_capped_losses`` (L),
-    ``burning_cost_capped`` (L/E) and ``relativity`` ((L/E) / (sum L / sum E)),
-    with totals over all rows. Band dimensions (``age_band``, ``veh_age_band``,
-    ``bm_band``) are derived on the fly; any staged column can be a dimension.
-    """
-    dims = list(dims)
-    cells = experience_cells(base, dims, loss)
+
+def rating_cells(base: DataFrame, loss: str = "policy_loss_capped") -> DataFrame:
+    """Unrounded cells of the finest rating grid, the one pass over the policy base that all marts share."""
+    return experience_cells(base, RATING_GRID, loss)
+
+
+def rollup_cells(cells: DataFrame, dims: list[str]) -> DataFrame:
+    """Re-aggregate unrounded cells to coarser ``dims`` (sums of counts, exposure and loss)."""
+    return cells.groupBy(*dims).agg(
+        F.sum("policy_count").cast("long").alias("policy_count"),
+        F.sum("_exposure").cast("double").alias("_exposure"),
+        F.sum("_loss").cast("double").alias("_loss"),
+    )
+
+
+def cell_measures(cells: DataFrame, dims: list[str], rounded: bool = True) -> DataFrame:
+    """Mart measures from unrounded cells; relativity against the totals over all cells."""
     cells = _with_book_totals(cells, {"_book_loss": "_loss", "_book_exposure": "_exposure"})
     bc = ratio("_loss", "_exposure")
     rel = F.try_divide(bc, ratio("_book_loss", "_book_exposure"))
@@ -98,27 +108,56 @@ def segment_experience(
     return cells.select(*out)
 
 
+def segment_experience(
+    base: DataFrame,
+    dims: list[str] | tuple[str, ...],
+    loss: str = "policy_loss_capped",
+    rounded: bool = True,
+) -> DataFrame:
+    """Mart measures for any set of rating dimensions on the policy base.
+
+    One row per distinct combination of ``dims`` present (NULL is a value):
+    ``policy_count``, ``earned_exposure`` (E), ``total_capped_losses`` (L),
+    ``burning_cost_capped`` (L/E) and ``relativity`` ((L/E) / (sum L / sum E)),
+    with totals over all rows. Band dimensions (``age_band``, ``veh_age_band``,
+    ``bm_band``) are derived on the fly; any staged column can be a dimension.
+    """
+    dims = list(dims)
+    if set(dims) <= set(RATING_GRID):
+        cells = rollup_cells(rating_cells(base, loss), dims)
+    else:
+        cells = experience_cells(base, dims, loss)
+    return cell_measures(cells, dims, rounded)
+
+
 def _typed_mart(df: DataFrame, keys: list[str]) -> DataFrame:
     cols = [F.col(k).cast("int").alias(k) if k == "accident_year" else F.col(k) for k in keys]
     return df.select(*cols, *[c for c in df.columns if c not in keys]).orderBy(*keys)
 
 
+AGE_MART_KEYS = ["accident_year", "age_band"]
+BONUS_MALUS_MART_KEYS = ["accident_year", "bm_band"]
+HEATMAP_MART_KEYS = ["accident_year", "age_band", "veh_age_band"]
+
+
+def mart_from_cells(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """A mart rolled up from rating-grid cells (see :func:`rating_cells`)."""
+    return _typed_mart(cell_measures(rollup_cells(cells, keys), keys), keys)
+
+
 def mart_by_age(base: DataFrame) -> DataFrame:
     """Capped burning cost per accident year and driver age band."""
-    keys = ["accident_year", "age_band"]
-    return _typed_mart(segment_experience(base, keys), keys)
+    return mart_from_cells(rating_cells(base), AGE_MART_KEYS)
 
 
 def mart_by_bonus_malus(base: DataFrame) -> DataFrame:
     """Capped burning cost per accident year and bonus-malus band."""
-    keys = ["accident_year", "bm_band"]
-    return _typed_mart(segment_experience(base, keys), keys)
+    return mart_from_cells(rating_cells(base), BONUS_MALUS_MART_KEYS)
 
 
 def mart_age_by_vehicle_age(base: DataFrame) -> DataFrame:
     """Capped burning cost per accident year, driver age band and vehicle age band (heatmap)."""
-    keys = ["accident_year", "age_band", "veh_age_band"]
-    return _typed_mart(segment_experience(base, keys), keys)
+    return mart_from_cells(rating_cells(base), HEATMAP_MART_KEYS)
 
 
 def year_slice(base: DataFrame, year: int | None) -> DataFrame:
@@ -181,9 +220,13 @@ def portfolio_burning_cost(policies: DataFrame, claims: DataFrame) -> DataFrame:
 
     No key join, so claims without a policy count in the losses.
     """
-    losses = claims.agg(F.sum("ClaimAmount").cast("double").alias("total_losses"))
-    exposure = policies.agg(F.sum("Exposure").cast("double").alias("total_exposure"))
-    return losses.crossJoin(exposure).select(
+    amounts = claims.select(F.col("ClaimAmount").alias("_amount"), F.lit(None).cast("double").alias("_exposure"))
+    exposures = policies.select(F.lit(None).cast("double").alias("_amount"), F.col("Exposure").alias("_exposure"))
+    totals = amounts.unionByName(exposures).agg(
+        F.sum("_amount").cast("double").alias("total_losses"),
+        F.sum("_exposure").cast("double").alias("total_exposure"),
+    )
+    return totals.select(
         "total_losses",
         "total_exposure",
         ratio("total_losses", "total_exposure").alias("burning_cost_per_year"),

@@ -41,18 +41,22 @@ def claim_quantile_cap(staged_claims: DataFrame, level: float = 0.99) -> DataFra
 
 
 def cap_claims_at_quantile(staged_claims: DataFrame, level: float = 0.99) -> DataFrame:
-    """Cap claims at a cap derived from the data; the one-row cap is broadcast to every claim."""
-    cap = claim_quantile_cap(staged_claims, level)
-    joined = staged_claims.crossJoin(F.broadcast(cap))
+    """Cap claims at a cap derived from the data, shown on every row.
+
+    The quantile is one distributed aggregate; the resulting number is then
+    applied to every claim as a literal.
+    """
+    cap = claim_quantile_cap(staged_claims, level).first()["cap"]
+    cap_col = F.lit(cap).cast("double")
     amount = F.col("claim_amount")
-    return joined.select(
+    return staged_claims.select(
         F.col("idpol"),
         amount.alias("claim_amount_raw"),
-        F.when(amount.isNull(), F.lit(None).cast("double"))
-        .otherwise(F.least(amount, F.col("cap")))
+        F.when(amount.isNull() | cap_col.isNull(), F.lit(None).cast("double"))
+        .otherwise(F.least(amount, cap_col))
         .cast("double")
         .alias("claim_amount_capped"),
-        F.col("cap"),
+        cap_col.alias("cap"),
     )
 
 

@@ -12,7 +12,7 @@ Checks on one table are fused into a single aggregate pass wherever possible.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.numeric import round_half_away
@@ -30,6 +30,25 @@ DEFAULT_ROW_BASELINE = 676_759
 # ---------------------------------------------------------------------------
 
 
+def _side_by_side(tables: dict[str, DataFrame], sums: dict[str, str]) -> DataFrame:
+    """One row holding ``sum(column)`` of each table as ``<tag>_<name>``.
+
+    The tables' rows are tagged and unioned, then summed per tag with
+    conditional aggregates: one pass, no join. An empty table gives NULLs.
+    """
+    parts = None
+    for tag, df in tables.items():
+        part = df.select(F.lit(tag).alias("_tag"), *[F.col(c).cast("double").alias(n) for n, c in sums.items()])
+        parts = part if parts is None else parts.unionByName(part)
+    return parts.agg(
+        *[
+            F.sum(F.when(F.col("_tag") == tag, F.col(n))).alias(f"{tag}_{n}")
+            for tag in tables
+            for n in sums
+        ]
+    )
+
+
 def invalid_regions(staged: DataFrame, regions: DataFrame) -> DataFrame:
     """Staged policies whose non-NULL region is not exactly one of the canonical names."""
     canon = bounded_broadcast(
@@ -51,13 +70,10 @@ def marts_reconcile(
 ) -> DataFrame:
     """One row when the marts disagree on total exposure or capped losses beyond tolerance."""
 
-    def totals(mart: DataFrame, tag: str) -> DataFrame:
-        return mart.agg(
-            F.sum("earned_exposure").cast("double").alias(f"{tag}_exposure"),
-            F.sum("total_capped_losses").cast("double").alias(f"{tag}_losses"),
-        )
-
-    t = totals(age_mart, "age").crossJoin(totals(bm_mart, "bm")).crossJoin(totals(heatmap_mart, "heatmap"))
+    t = _side_by_side(
+        {"age": age_mart, "bm": bm_mart, "heatmap": heatmap_mart},
+        {"exposure": "earned_exposure", "losses": "total_capped_losses"},
+    )
     bad = (
         (F.abs(F.col("age_exposure") - F.col("bm_exposure")) > exposure_tol)
         | (F.abs(F.col("age_exposure") - F.col("heatmap_exposure")) > exposure_tol)
@@ -205,7 +221,7 @@ def quality_issue_counts(policies: DataFrame, claims: DataFrame, regions: DataFr
     age = F.col("DrivAge")
     exp = F.col("Exposure")
     policy_counts = p.agg(
-        F.count(F.lit(1)).alias("_policy_rows"),
+        (F.count(F.lit(1)) - F.count_distinct("IDpol")).alias("duplicate_policy_rows"),
         F.count_if(F.col("_key").isNotNull() & (trimmed_region != F.col("_label"))).alias("region_case"),
         F.count_if(F.col("Region") != trimmed_region).alias("region_padding"),
         F.count_if(F.col("VehBrand") != strip_blanks("VehBrand")).alias("brand_padding"),
@@ -213,21 +229,18 @@ def quality_issue_counts(policies: DataFrame, claims: DataFrame, regions: DataFr
         F.count_if(exp.isNull() | (exp <= 0) | (exp > 1)).alias("bad_exposure"),
     )
     known = policies.select("IDpol").distinct()
-    distinct_ids = known.agg(F.count(F.lit(1)).alias("_ids"))
-    claim_counts = claims.agg(F.count_if(F.col("ClaimAmount").isNull()).alias("null_claim_amount"))
-    orphans = (
-        claims.groupBy("IDpol")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .join(known, "IDpol", "left_anti")
-        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("orphan_claims"))
+    per_claim_id = claims.groupBy("IDpol").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("ClaimAmount").isNull()).alias("_null")
+    )
+    claim_counts = per_claim_id.join(known.select("IDpol", F.lit(True).alias("_known")), "IDpol", "left").agg(
+        F.coalesce(F.sum("_null"), F.lit(0)).alias("null_claim_amount"),
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_claims"),
     )
-    wide = (
-        policy_counts.crossJoin(distinct_ids)
-        .crossJoin(claim_counts)
-        .crossJoin(orphans)
-        .withColumn("duplicate_policy_rows", F.col("_policy_rows") - F.col("_ids"))
+    policy_issues = ISSUES[:6]
+    claim_issues = ISSUES[6:]
+    return _unpivot_counts(policy_counts, policy_issues, "issue", "rows").unionByName(
+        _unpivot_counts(claim_counts, claim_issues, "issue", "rows")
     )
-    return _unpivot_counts(wide, ISSUES, "issue", "rows")
 
 
 # Catalogued raw-data issues, in report order.
@@ -275,10 +288,11 @@ def null_rate_check(df: DataFrame, column: str = "bonus_malus", max_pct: float =
 
 def exposure_reconcile(age_mart: DataFrame, bm_mart: DataFrame, tolerance: float = 1.0) -> DataFrame:
     """Passes when two marts' total exposures differ by at most ``tolerance`` policy-years."""
-    a = age_mart.agg(F.sum("earned_exposure").cast("double").alias("_a"))
-    b = bm_mart.agg(F.sum("earned_exposure").cast("double").alias("_b"))
+    both = _side_by_side({"_a": age_mart, "_b": bm_mart}, {"e": "earned_exposure"}).select(
+        F.col("_a_e").alias("_a"), F.col("_b_e").alias("_b")
+    )
     diff = F.abs(F.col("_a") - F.col("_b"))
-    return a.crossJoin(b).select(
+    return both.select(
         round_half_away("_a", 2).alias("age_mart_exposure_py"),
         round_half_away("_b", 2).alias("bm_mart_exposure_py"),
         round_half_away(diff, 6).alias("absolute_diff_py"),
@@ -302,8 +316,8 @@ def partition_balance(
     if expected:
         wanted = staged.sparkSession.createDataFrame([(int(y),) for y in expected], "_year int")
         counts = wanted.join(counts, "_year", "full").select("_year", F.coalesce("_n", F.lit(0)).alias("_n"))
-    mean = counts.agg(F.avg("_n").cast("double").alias("_mean"))
-    dev = counts.crossJoin(F.broadcast(mean)).withColumn(
+    # One row per year: the mean over years is a window over those few rows.
+    dev = counts.withColumn("_mean", F.avg("_n").over(Window.partitionBy()).cast("double")).withColumn(
         "_dev", F.try_divide(F.abs(F.col("_n") - F.col("_mean")), F.col("_mean"))
     )
     worst_key = F.struct(F.coalesce(-F.col("_dev"), F.lit(float("inf"))), F.col("_year"))

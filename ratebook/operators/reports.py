@@ -6,7 +6,7 @@ reports aggregate the policy base directly (one hash aggregate each).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratebook.functions.bands import BONUS_MALUS_SUBBANDS, VEHICLE_AGE_BANDS, band_column, band_labels
@@ -107,9 +107,8 @@ def segment_credibility(
     """Policy count and share of book per cell (years pooled), flagging thin cells."""
     dims = list(dims)
     cells = with_rating_bands(base, dims).groupBy(*dims).agg(F.count(F.lit(1)).alias("policy_count"))
-    total = cells.agg(F.sum("policy_count").alias("_book"))
     return (
-        cells.crossJoin(F.broadcast(total))
+        cells.withColumn("_book", F.sum("policy_count").over(Window.partitionBy()))
         .select(
             *dims,
             F.col("policy_count").cast("long"),

@@ -70,17 +70,22 @@ class PricingBook:
     def base(self) -> DataFrame:
         return losses.policy_base(self.staged_policies, self.policy_losses)
 
+    @cached_property
+    def rating_cells(self) -> DataFrame:
+        """The base aggregated once to the finest rating grid; the three marts roll up from it."""
+        return experience.rating_cells(self.base)
+
     @cached_property
     def mart_by_age(self) -> DataFrame:
-        return experience.mart_by_age(self.base)
+        return experience.mart_from_cells(self.rating_cells, experience.AGE_MART_KEYS)
 
     @cached_property
     def mart_by_bonus_malus(self) -> DataFrame:
-        return experience.mart_by_bonus_malus(self.base)
+        return experience.mart_from_cells(self.rating_cells, experience.BONUS_MALUS_MART_KEYS)
 
     @cached_property
     def mart_age_by_vehicle_age(self) -> DataFrame:
-        return experience.mart_age_by_vehicle_age(self.base)
+        return experience.mart_from_cells(self.rating_cells, experience.HEATMAP_MART_KEYS)
 
     def marts(self) -> dict[str, DataFrame]:
         """The three published marts under their storage names."""

@@ -19,7 +19,7 @@ resumes from the last committed batch without losing or repeating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -199,8 +199,8 @@ def _age_cells(base_rows: DataFrame, sign: int) -> DataFrame:
 def _mart_from_cells(cells: DataFrame) -> DataFrame:
     """Mart measures from unrounded cell sums (empty cells dropped)."""
     cells = cells.where(F.col("policy_count") > 0)
-    totals = cells.agg(F.sum("_loss").alias("_tl"), F.sum("_exposure").alias("_te"))
-    j = cells.crossJoin(F.broadcast(totals))
+    book = Window.partitionBy()
+    j = cells.withColumn("_tl", F.sum("_loss").over(book)).withColumn("_te", F.sum("_exposure").over(book))
     bc = F.try_divide(F.col("_loss"), F.col("_exposure"))
     rel = F.try_divide(bc, F.try_divide(F.col("_tl"), F.col("_te")))
     return j.select(
