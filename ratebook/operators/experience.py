@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.bands import bonus_malus_band, driver_age_band, vehicle_age_band
 from ratebook.functions.numeric import ratio, round_half_away
 from ratebook.operators.losses import DEFAULT_CLAIM_CAP
+from ratebook.operators.quantiles import exact_quantiles
 
 # Band columns that can be derived from the staged policy columns.
 BAND_SOURCES = {
@@ -311,28 +312,25 @@ def severity_distribution(claims: DataFrame, exact: bool = True, accuracy: int =
     """Claim-size distribution of the raw claims in one row.
 
     ``n_claims`` counts all rows; mean, quantiles and maximum use the non-NULL
-    amounts. ``exact=True`` gives linearly interpolated continuous quantiles
-    (Spark's ``percentile``, which keeps one counter per distinct amount);
-    ``exact=False`` uses the mergeable quantile sketch of
-    ``percentile_approx``, whose memory does not grow with the data.
+    amounts. ``exact=True`` gives linearly interpolated continuous quantiles by
+    distributed selection (:func:`ratebook.operators.quantiles.exact_quantiles`);
+    ``exact=False`` reads them from the mergeable sketch of ``percentile_approx``
+    in the same pass as the count, mean and maximum.
     """
     levels = [lv for _, lv in SEVERITY_LEVELS]
-    if exact:
-        q = F.percentile(F.col("ClaimAmount"), F.array(*[F.lit(lv) for lv in levels]))
-    else:
-        q = F.percentile_approx(F.col("ClaimAmount"), levels, accuracy)
-    row = claims.agg(
-        F.count(F.lit(1)).alias("n_claims"),
+    aggs = [
+        F.count(F.lit(1)).cast("long").alias("n_claims"),
         F.avg("ClaimAmount").cast("double").alias("mean_claim"),
-        q.alias("_q"),
         F.max("ClaimAmount").cast("double").alias("max_claim"),
-    )
-    return row.select(
-        F.col("n_claims").cast("long"),
-        "mean_claim",
-        *[F.col("_q")[i].cast("double").alias(name) for i, (name, _) in enumerate(SEVERITY_LEVELS)],
-        "max_claim",
-    )
+    ]
+    if exact:
+        qs = exact_quantiles(claims, "ClaimAmount", levels)
+        quantiles = [F.lit(q).cast("double").alias(name) for (name, _), q in zip(SEVERITY_LEVELS, qs)]
+        row = claims.agg(*aggs)
+    else:
+        row = claims.agg(*aggs, F.percentile_approx(F.col("ClaimAmount"), levels, accuracy).alias("_q"))
+        quantiles = [F.col("_q")[i].cast("double").alias(name) for i, (name, _) in enumerate(SEVERITY_LEVELS)]
+    return row.select("n_claims", "mean_claim", *quantiles, "max_claim")
 
 
 def top_policy_losses(

@@ -35,9 +35,11 @@ def cap_claims(claims: DataFrame, cap: float | Column = DEFAULT_CLAIM_CAP) -> Da
     )
 
 
-def claim_quantile_cap(staged_claims: DataFrame, level: float = 0.99) -> DataFrame:
-    """One row ``cap``: the exact continuous ``level`` quantile of the staged claim amounts."""
-    return staged_claims.agg(F.percentile("claim_amount", F.lit(level)).cast("double").alias("cap"))
+def claim_quantile_cap(staged_claims: DataFrame, level: float = 0.99) -> float | None:
+    """The exact continuous ``level`` quantile of the staged claim amounts (repeats included)."""
+    from ratebook.operators.quantiles import exact_quantiles
+
+    return exact_quantiles(staged_claims, "claim_amount", [level])[0]
 
 
 def cap_claims_at_quantile(staged_claims: DataFrame, level: float = 0.99) -> DataFrame:
@@ -46,7 +48,7 @@ def cap_claims_at_quantile(staged_claims: DataFrame, level: float = 0.99) -> Dat
     The quantile is one distributed aggregate; the resulting number is then
     applied to every claim as a literal.
     """
-    cap = claim_quantile_cap(staged_claims, level).first()["cap"]
+    cap = claim_quantile_cap(staged_claims, level)
     cap_col = F.lit(cap).cast("double")
     amount = F.col("claim_amount")
     return staged_claims.select(
