@@ -49,6 +49,29 @@ def _side_by_side(tables: dict[str, DataFrame], sums: dict[str, str]) -> DataFra
     )
 
 
+def check_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, failures)``: NULL count of each column, all counted in one pass."""
+    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)])
+    stack = ", ".join(f"'{c}', _n{i}" for i, c in enumerate(columns))
+    return wide.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, failures)").select(
+        "column_name", F.col("failures").cast("long")
+    )
+
+
+def check_unique(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Non-NULL key values held by more than one row, with their row count (no rows: pass)."""
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    return present.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+
+
+def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame:
+    """Non-NULL values of ``column`` outside ``values``, with their row count (no rows: pass)."""
+    c = F.col(column)
+    return df.where(c.isNotNull() & ~c.isin(*values)).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def invalid_regions(staged: DataFrame, regions: DataFrame) -> DataFrame:
     """Staged policies whose non-NULL region is not exactly one of the canonical names."""
     canon = bounded_broadcast(

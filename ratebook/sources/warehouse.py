@@ -108,3 +108,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = f"{base.rstrip('/')}/ratebook/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table", warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish ``df`` under ``name``: as a session view (``kind="view"``, nothing computed) or
+    as a warehouse table that replaces any earlier one (``kind="table"``). Safe to re-run."""
+    if kind == "view":
+        df.createOrReplaceTempView(name)
+        return df.sparkSession.table(name)
+    if kind == "table":
+        if warehouse is None:
+            raise ValueError("a table needs a warehouse")
+        warehouse.replace(df, name)
+        return warehouse.read_like(name, df)
+    raise ValueError(f"unknown kind {kind!r}")

@@ -174,3 +174,41 @@ def test_outlier_cells_strictly_above(spark):
     ).withColumn("policy_count", F.lit(1).cast("long")).withColumn("earned_exposure", F.lit(1.0))
     rows = analysis.outlier_cells(mart).collect()
     assert [(r["age_band"], r["veh_age_band"], r["ratio_to_band_avg"]) for r in rows] == [("a", "1", 1.8)]
+
+
+def test_schema_tests_find_failures(spark):
+    df = spark.createDataFrame(
+        [(1, "Regular"), (1, "Diesel"), (2, None), (None, "Electric"), (3, "Electric")], "idpol long, veh_gas string"
+    )
+    from ratebook.operators import quality
+
+    nulls = {r["column_name"]: r["failures"] for r in quality.check_not_null(df, ["idpol", "veh_gas"]).collect()}
+    assert nulls == {"idpol": 1, "veh_gas": 1}
+    assert [tuple(r) for r in quality.check_unique(df, ["idpol"]).collect()] == [(1, 2)]
+    bad = [tuple(r) for r in quality.check_accepted_values(df, "veh_gas", ["Regular", "Diesel"]).collect()]
+    assert bad == [("Electric", 2)]
+    empty = spark.createDataFrame([], "idpol long, veh_gas string")
+    assert quality.check_unique(empty, ["idpol"]).count() == 0
+    assert {r["failures"] for r in quality.check_not_null(empty, ["idpol"]).collect()} == {0}
+
+
+def test_partition_balance_sees_missing_years_when_told(spark):
+    from ratebook.operators import quality
+
+    staged = spark.createDataFrame([(2017,)] * 10 + [(2018,)] * 10, "accident_year int")
+    seen = quality.partition_balance(staged).first()
+    assert seen["years"] == 2 and seen["passed"] is True
+    expected = quality.partition_balance(staged, expected=[2017, 2018, 2019]).first()
+    assert expected["years"] == 3 and expected["worst_year"] == 2019 and expected["passed"] is False
+    empty = quality.partition_balance(spark.createDataFrame([], "accident_year int")).first()
+    assert empty["years"] == 0 and empty["passed"] is False and empty["mean_rows"] is None
+
+
+def test_materialize_view_and_table(spark, scratch):
+    from ratebook.sources.warehouse import Warehouse, materialize
+
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    assert materialize(df, "ratebook_test_view", "view").count() == 1
+    wh = Warehouse(spark, f"{scratch}/wh-materialize")
+    assert [tuple(r) for r in materialize(df, "t", "table", wh).collect()] == [(1, "a")]
+    assert [tuple(r) for r in materialize(df, "t", "table", wh).collect()] == [(1, "a")]
