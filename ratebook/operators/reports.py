@@ -200,3 +200,30 @@ def bm_subband_counts(staged: DataFrame, thin_below: int = 3000) -> DataFrame:
         F.col("earned_exposure").cast("double"),
         (F.col("policy_count") < F.lit(thin_below)).alias("thin"),
     )
+
+
+def large_loss_excess(base: DataFrame, capped_claims: DataFrame, cap: float) -> DataFrame:
+    """Per accident year: how much of the book's losses sits above the large-loss cap.
+
+    Claims above the cap are counted per policy first (a small aggregate) and
+    joined to the policy base, so only staged policies' claims count. Unrounded.
+    """
+    large = (
+        capped_claims.where(F.col("claim_amount_raw") > F.lit(float(cap)))
+        .groupBy(F.col("idpol").alias("_lid"))
+        .agg(F.count(F.lit(1)).alias("_large"))
+    )
+    rows = base.join(large, base["idpol"] == large["_lid"], "left")
+    cells = rows.groupBy("accident_year").agg(
+        F.count(F.lit(1)).cast("long").alias("policy_count"),
+        F.sum("claim_count").cast("long").alias("claim_count"),
+        F.coalesce(F.sum("_large"), F.lit(0)).cast("long").alias("large_claims"),
+        F.sum("policy_loss_raw").cast("double").alias("total_raw_losses"),
+        F.sum("policy_loss_capped").cast("double").alias("total_capped_losses"),
+    )
+    excess = F.col("total_raw_losses") - F.col("total_capped_losses")
+    return cells.select(
+        "*",
+        excess.alias("excess_over_cap"),
+        (F.lit(100.0) * F.try_divide(excess, F.col("total_raw_losses"))).alias("excess_share_pct"),
+    ).orderBy("accident_year")

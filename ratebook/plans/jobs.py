@@ -94,6 +94,17 @@ def frequency_severity_by_age(spark: SparkSession, folder: str) -> DataFrame:
     return reports.frequency_severity(PricingBook.open(spark, folder).base)
 
 
+def frequency_severity_by_bonus_malus(spark: SparkSession, folder: str) -> DataFrame:
+    """Claim frequency and mean severity per accident year and bonus-malus band."""
+    return reports.frequency_severity(PricingBook.open(spark, folder).base, ("accident_year", "bm_band"))
+
+
+def large_loss_excess(spark: SparkSession, folder: str) -> DataFrame:
+    """Per accident year: claims above the cap and the share of losses the cap removes."""
+    book = PricingBook.open(spark, folder)
+    return reports.large_loss_excess(book.base, book.capped_claims, book.claim_cap)
+
+
 def portfolio_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and capped burning cost, exposure and claim counts per accident year."""
     return reports.portfolio_trend_by_year(PricingBook.open(spark, folder).base)

@@ -355,6 +355,25 @@ SELECT accident_year, age_band, count(*) AS policy_count, sum(exposure) AS earne
 FROM banded GROUP BY accident_year, age_band ORDER BY accident_year, age_band
 """
 
+FREQUENCY_SEVERITY_BY_BONUS_MALUS = _with(STAGING_CTES) + """
+SELECT accident_year, bm_band, count(*) AS policy_count, sum(exposure) AS earned_exposure,
+       sum(claim_count) AS claim_count, sum(claim_count) / sum(exposure) AS claim_frequency,
+       sum(policy_loss_raw) / nullif(sum(claim_count), 0) AS mean_severity
+FROM banded GROUP BY accident_year, bm_band ORDER BY accident_year, bm_band
+"""
+
+LARGE_LOSS_EXCESS = _with(STAGING_CTES, """
+large AS (SELECT idpol, count(*) AS n FROM capped_claims WHERE claim_amount_raw > 16793.70 GROUP BY idpol)
+""") + """
+SELECT accident_year, count(*) AS policy_count, sum(claim_count) AS claim_count,
+       coalesce(sum(l.n), 0) AS large_claims, sum(policy_loss_raw) AS total_raw_losses,
+       sum(policy_loss_capped) AS total_capped_losses,
+       sum(policy_loss_raw) - sum(policy_loss_capped) AS excess_over_cap,
+       100 * (sum(policy_loss_raw) - sum(policy_loss_capped)) / nullif(sum(policy_loss_raw), 0) AS excess_share_pct
+FROM policy_base b LEFT JOIN large l ON b.idpol = l.idpol
+GROUP BY accident_year ORDER BY accident_year
+"""
+
 PORTFOLIO_TREND_BY_YEAR = _with(STAGING_CTES) + """
 SELECT accident_year, count(*) AS policy_count, sum(exposure) AS earned_exposure, sum(claim_count) AS claim_count,
        sum(policy_loss_raw) AS total_raw_losses, sum(policy_loss_capped) AS total_capped_losses,
@@ -534,6 +553,8 @@ SQL_BY_RESULT = {
     "burning_cost_by_region": BURNING_COST_BY_REGION,
     "frequency_severity_by_age": FREQUENCY_SEVERITY_BY_AGE,
     "portfolio_trend_by_year": PORTFOLIO_TREND_BY_YEAR,
+    "frequency_severity_by_bonus_malus": FREQUENCY_SEVERITY_BY_BONUS_MALUS,
+    "large_loss_excess": LARGE_LOSS_EXCESS,
     "capping_impact": CAPPING_IMPACT,
     "segment_credibility": SEGMENT_CREDIBILITY,
     "bm_subband_counts": BM_SUBBAND_COUNTS,

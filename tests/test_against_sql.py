@@ -34,6 +34,8 @@ SPARK_JOBS = {
     "burning_cost_by_region": jobs.burning_cost_by_region,
     "frequency_severity_by_age": jobs.frequency_severity_by_age,
     "portfolio_trend_by_year": jobs.portfolio_trend_by_year,
+    "frequency_severity_by_bonus_malus": jobs.frequency_severity_by_bonus_malus,
+    "large_loss_excess": jobs.large_loss_excess,
     "capping_impact": jobs.capping_impact,
     "segment_credibility": jobs.segment_credibility,
     "bm_subband_counts": jobs.bm_subband_counts,
