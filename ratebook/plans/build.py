@@ -9,6 +9,7 @@ tables. Jobs return the stored result read back from the warehouse.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -230,6 +231,26 @@ def _stored_book(wh: Warehouse, book: PricingBook) -> PricingBook:
     return stored.with_tables(staged_policies=staged, staged_claims=claims, base=base, rating_cells=cells)
 
 
+def _held_book(book: PricingBook) -> tuple[PricingBook, list[DataFrame]]:
+    """The book with its staged policies, base and rating cells persisted (memory, then disk).
+
+    Used where nothing may be written before the blocking checks pass: the
+    checks and the marts then share one staging pass without a write. Lost
+    blocks are recomputed from lineage. Returns the frames to unpersist.
+    """
+    staged = book.staged_policies.persist(StorageLevel.MEMORY_AND_DISK)
+    held = book.with_tables(staged_policies=staged)
+    base = held.base.persist(StorageLevel.MEMORY_AND_DISK)
+    held = held.with_tables(staged_policies=staged, base=base)
+    cells = held.rating_cells.persist(StorageLevel.MEMORY_AND_DISK)
+    return held.with_tables(staged_policies=staged, base=base, rating_cells=cells), [cells, base, staged]
+
+
+def _release(frames: list[DataFrame]) -> None:
+    for df in frames:
+        df.unpersist()
+
+
 def gated_publish(
     spark: SparkSession,
     folder: str,
@@ -242,13 +263,16 @@ def gated_publish(
     marts stay exactly as they were.
     """
     wh = _warehouse(spark, folder, warehouse)
-    book = _stored_book(wh, PricingBook.open(spark, folder))
-    rows, ok = _evaluate(
-        blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, row_baseline)
-    )
-    if ok:
-        for name, mart in book.marts().items():
-            wh.replace(mart, name, [YEAR])
+    book, held = _held_book(PricingBook.open(spark, folder))
+    try:
+        rows, ok = _evaluate(
+            blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, row_baseline)
+        )
+        if ok:
+            for name, mart in book.marts().items():
+                wh.replace(mart, name, [YEAR])
+    finally:
+        _release(held)
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 
@@ -326,23 +350,28 @@ def backfill_years(
     The marts are computed over all years (relativities are against all-year
     totals) and only the listed year partitions are overwritten; the other
     years keep their stored rows. Blocking checks run before any write, and a
-    listed year without staged policies is refused. Re-running after a stop
+    listed year without staged policies is refused. Nothing is written before
+    the checks pass; staging is held in memory (spilling to disk) meanwhile, so
+    the checks and the marts share one staging pass. Re-running after a stop
     rewrites the same partitions with the same rows. Returns the stored age
     mart restricted to the listed years.
     """
     years = tuple(int(y) for y in years)
     wh = _warehouse(spark, folder, warehouse)
-    book = _stored_book(wh, PricingBook.open(spark, folder))
-    _check_year_has_policies(book.staged_policies, years)
-    baseline = _resolve_baseline(wh, book.staged_policies, row_baseline)
-    rows, ok = _evaluate(
-        blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, baseline)
-    )
-    if not ok:
-        failed = [r["check_name"] for r in rows if not r["passed"]]
-        raise RuntimeError(f"blocking checks failed, nothing written: {failed}")
-    for name, mart in book.marts().items():
-        wh.replace_partitions(mart.where(F.col(YEAR).isin(*years)), name, [YEAR])
+    book, held = _held_book(PricingBook.open(spark, folder))
+    try:
+        _check_year_has_policies(book.staged_policies, years)
+        baseline = _resolve_baseline(wh, book.staged_policies, row_baseline)
+        rows, ok = _evaluate(
+            blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, baseline)
+        )
+        if not ok:
+            failed = [r["check_name"] for r in rows if not r["passed"]]
+            raise RuntimeError(f"blocking checks failed, nothing written: {failed}")
+        for name, mart in book.marts().items():
+            wh.replace_partitions(mart.where(F.col(YEAR).isin(*years)), name, [YEAR])
+    finally:
+        _release(held)
     age = wh.read_like("mart_burning_cost_by_age", book.mart_by_age)
     return age.where(F.col(YEAR).isin(*years)).orderBy(*MART_KEYS["mart_burning_cost_by_age"])
 
