@@ -42,7 +42,18 @@ def read_stream(spark: SparkSession, folder: str, table: str, schema: T.StructTy
     return reader.parquet(folder)
 
 
+# Per-policy state is as large as the policy table: keep it in RocksDB (local disk,
+# bounded memory, checkpointed) rather than in executor heap.
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(agg: DataFrame, wh: Warehouse, name: str, handler, available_now: bool = True):
+    spark = agg.sparkSession
+    if not spark.conf.get(STATE_STORE_CONF, None) or spark.conf.get(STATE_STORE_CONF).endswith(
+        "HDFSBackedStateStoreProvider"
+    ):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", wh.progress_path(name))
