@@ -77,10 +77,11 @@ def canonicalize(df: DataFrame, column: str, regions: DataFrame, out: str | None
     ).drop("_region_key", "_region_label")
 
 
-def conform_policies(df: DataFrame) -> DataFrame:
+def conform_policies(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw policy columns to staged names and types; brand stripped of blanks.
 
     Fuel and area pass through untouched; region is canonicalised separately.
+    Columns named in ``carry`` are passed through after the staged columns.
     """
     return df.select(
         F.col("IDpol").cast("long").alias("idpol"),
@@ -95,6 +96,7 @@ def conform_policies(df: DataFrame) -> DataFrame:
         F.col("Area").alias("area"),
         F.col("Density").cast("int").alias("density"),
         F.col("Region").alias("region"),
+        *[F.col(c) for c in carry],
     )
 
 

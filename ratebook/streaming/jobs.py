@@ -172,17 +172,23 @@ def _policy_state(events: DataFrame) -> DataFrame:
 
 
 def _base_rows(state: DataFrame, regions: DataFrame) -> DataFrame:
-    """Policy-base rows (as in the batch policy base) from per-id state rows."""
-    raw = state.where(F.col("pol").isNotNull()).select("IDpol", *[F.col(f"pol.{c}").alias(c) for c in SURVIVOR_FIELDS])
-    staged = cleaning.canonicalize(cleaning.conform_policies(cleaning.filter_ranges(raw)), "region", regions)
-    staged = staged.withColumn("accident_year", accident_year("idpol"))
-    loss = state.select(
-        F.col("IDpol").alias("_lid"),
-        F.col("valued_claims").alias("claim_count"),
+    """Policy-base rows (as in the batch policy base) from per-id state rows.
+
+    A state row carries both the surviving raw policy row and the policy's
+    valued-claim totals, so the base row is a projection of it (plus the
+    broadcast region lookup); no join back to the batch is needed.
+    """
+    raw = state.where(F.col("pol").isNotNull()).select(
+        "IDpol",
+        *[F.col(f"pol.{c}").alias(c) for c in SURVIVOR_FIELDS],
+        F.col("valued_claims").cast("long").alias("claim_count"),
         F.coalesce(F.col("loss_raw"), F.lit(0.0)).alias("policy_loss_raw"),
         F.coalesce(F.col("loss_capped"), F.lit(0.0)).alias("policy_loss_capped"),
     )
-    return staged.join(loss, staged["idpol"] == loss["_lid"], "inner").drop("_lid")
+    carried = ("claim_count", "policy_loss_raw", "policy_loss_capped")
+    conformed = cleaning.conform_policies(cleaning.filter_ranges(raw), carry=carried)
+    staged = cleaning.canonicalize(conformed, "region", regions)
+    return staged.withColumn("accident_year", accident_year("idpol"))
 
 
 CELL_SCHEMA = T.StructType(
