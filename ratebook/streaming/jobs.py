@@ -6,12 +6,13 @@ by policy id, run in ``update`` mode, emits each micro-batch only the
 policies whose state changed. Each micro-batch is handed to
 ``foreachBatch``, which
 
-1. stores those changed rows as a new version (:class:`VersionedTable`,
-   one partition per batch id, so a replayed batch replaces itself), and
-2. for the mart and the issue counts, updates small running totals by the
+1. for the mart and the issue counts, updates small running totals by the
    difference between the new and the previous state of the changed
    policies (:class:`CumulativeTable`), so a batch costs work in proportion
-   to what changed, not to the whole book.
+   to what changed, not to the whole book, and
+2. merges the changed rows into a compacted per-policy snapshot
+   (:class:`KeyedSnapshot`), saving their previous rows under the batch id
+   so that a replayed batch computes the same difference.
 
 Offsets and state are kept under the warehouse's progress folder; a restart
 resumes from the last committed batch without losing or repeating rows.
@@ -28,7 +29,7 @@ from ratebook.functions.text import strip_blanks
 from ratebook.operators import cleaning, experience, losses, quality
 from ratebook.sources.schemas import RAW_CLAIM_SCHEMA, RAW_POLICY_COLUMNS, RAW_POLICY_SCHEMA
 from ratebook.sources.tables import CLAIM_TABLE, POLICY_TABLE, read_regions
-from ratebook.sources.versioned import CumulativeTable, VersionedTable
+from ratebook.sources.versioned import CumulativeTable, KeyedSnapshot
 from ratebook.sources.warehouse import Warehouse
 
 SURVIVOR_FIELDS = [c for c in RAW_POLICY_COLUMNS if c != "IDpol"]
@@ -85,15 +86,15 @@ def streaming_policy_losses(
 ) -> DataFrame:
     """Per-policy claim totals kept current from the claim stream; returns the stored totals."""
     wh = warehouse or Warehouse.for_book(spark, folder)
-    table = VersionedTable(wh, "stream_policy_losses", ["idpol"], LOSS_SCHEMA)
+    table = KeyedSnapshot(wh, "stream_policy_losses", "idpol", LOSS_SCHEMA)
     claims = read_stream(spark, folder, CLAIM_TABLE, RAW_CLAIM_SCHEMA)
     totals = losses.policy_losses(losses.cap_claims(cleaning.stage_claims(claims), cap))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+        table.apply(batch, batch_id)
 
     _run(totals, wh, "policy_losses", handle)
-    return table.latest().select(*LOSS_SCHEMA.fieldNames())
+    return table.current().select(*LOSS_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------------------
@@ -243,7 +244,7 @@ def streaming_mart_by_age(
     wh = warehouse or Warehouse.for_book(spark, folder)
     regions = read_regions(spark, folder)
     state = _policy_state(_policy_and_claim_events(spark, folder, regions, cap))
-    ids = VersionedTable(wh, "stream_policy_state", ["IDpol"], state.schema)
+    ids = KeyedSnapshot(wh, "stream_policy_state", "IDpol", state.schema)
     cells = CumulativeTable(
         wh, "stream_age_cells", ["accident_year", "age_band"], ["policy_count", "_exposure", "_loss"], CELL_SCHEMA
     )
@@ -258,7 +259,7 @@ def streaming_mart_by_age(
                 _age_cells(_base_rows(previous, regions), -1)
             )
             cells.apply_delta(delta, batch_id)
-            ids.write_batch(batch, batch_id)
+            ids.apply(batch, batch_id)
         finally:
             batch.unpersist()
         wh.replace(_mart_from_cells(cells.totals()), "stream_mart_burning_cost_by_age", ["accident_year"])
@@ -299,7 +300,7 @@ def streaming_quality_counts(spark: SparkSession, folder: str, warehouse: Wareho
     wh = warehouse or Warehouse.for_book(spark, folder)
     regions = read_regions(spark, folder)
     state = _policy_state(_policy_and_claim_events(spark, folder, regions, losses.DEFAULT_CLAIM_CAP))
-    ids = VersionedTable(wh, "stream_issue_state", ["IDpol"], state.schema)
+    ids = KeyedSnapshot(wh, "stream_issue_state", "IDpol", state.schema)
     counts = CumulativeTable(wh, "stream_issue_counts", ["issue"], ["rows"], ISSUE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -308,7 +309,7 @@ def streaming_quality_counts(spark: SparkSession, folder: str, warehouse: Wareho
             previous = ids.previous_of(batch, batch_id)
             delta = _issue_rows(batch, 1).unionByName(_issue_rows(previous, -1))
             counts.apply_delta(delta, batch_id)
-            ids.write_batch(batch, batch_id)
+            ids.apply(batch, batch_id)
         finally:
             batch.unpersist()
 

@@ -88,3 +88,32 @@ def test_streams_equal_batch_on_whole_books(spark, scratch, book):
         rows(streaming.streaming_quality_counts(spark, folder, warehouse=wh)),
         rows(jobs.quality_issue_counts(spark, folder)),
     )
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from ratebook.sources.versioned import CumulativeTable, KeyedSnapshot
+
+    wh = Warehouse(spark, f"{scratch}/wh-replay")
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.LongType())])
+    snap = KeyedSnapshot(wh, "snap", "k", schema, buckets=4)
+    totals = CumulativeTable(
+        wh, "tot", ["g"], ["v"], T.StructType([T.StructField("g", T.StringType()), T.StructField("v", T.LongType())])
+    )
+
+    def handle(rows, batch_id):
+        batch = spark.createDataFrame(rows, schema)
+        before = snap.previous_of(batch, batch_id)
+        delta = batch.select(F.lit("all").alias("g"), "v").unionByName(
+            before.select(F.lit("all").alias("g"), (-F.col("v")).alias("v"))
+        )
+        totals.apply_delta(delta, batch_id)
+        snap.apply(batch, batch_id)
+
+    handle([(1, 10), (2, 20)], 0)
+    handle([(2, 25), (3, 30)], 1)
+    handle([(2, 25), (3, 30)], 1)  # the same micro-batch delivered again after a stop
+    assert sorted(tuple(r) for r in snap.current().collect()) == [(1, 10), (2, 25), (3, 30)]
+    assert [tuple(r) for r in totals.totals().collect()] == [("all", 65)]
