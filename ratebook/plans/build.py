@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratebook.functions.periods import accident_year
 from ratebook.operators import cleaning, experience, faults, quality
 from ratebook.plans.book import PricingBook
 from ratebook.sources.files import write_sorted_csv
@@ -449,16 +448,21 @@ def upsert_staged_policies(
     """Merge the whole raw policy table into an empty stored staged table, one batch per accident year.
 
     Each policy id belongs to exactly one accident year, so every id arrives in
-    one batch. Returns the stored table after the last merge; it equals the
-    staged policies.
+    one batch, and staging the table once then slicing it by year gives the
+    same batches as staging each year's raw rows on its own. The staged table
+    is held in memory (spilling to disk) while the batches are merged.
+    Returns the stored table after the last merge; it equals the staged policies.
     """
     wh = _warehouse(spark, folder, warehouse)
     book = PricingBook.open(spark, folder)
-    schema = book.staged_policies.schema
-    empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
-    wh.replace(empty, UPSERT_TABLE, [BUCKET])
-    batch_year = accident_year("IDpol")
-    for year in years:
-        raw_batch = book.raw.policies.where(batch_year == F.lit(int(year)))
-        merge_staged_batch(spark, wh, raw_batch, book.raw.regions, f"year{int(year)}", UPSERT_TABLE, buckets)
+    staged = book.staged_policies.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        schema = staged.schema
+        empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
+        wh.replace(empty, UPSERT_TABLE, [BUCKET])
+        for year in years:
+            batch = staged.where(F.col(YEAR) == F.lit(int(year)))
+            merge_by_key(wh, UPSERT_TABLE, batch, "idpol", f"year{int(year)}", buckets)
+    finally:
+        staged.unpersist()
     return read_merged(wh, UPSERT_TABLE, schema).orderBy("idpol")
