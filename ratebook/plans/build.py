@@ -230,26 +230,6 @@ def _stored_book(wh: Warehouse, book: PricingBook) -> PricingBook:
     return stored.with_tables(staged_policies=staged, staged_claims=claims, base=base, rating_cells=cells)
 
 
-def _held_book(book: PricingBook) -> tuple[PricingBook, list[DataFrame]]:
-    """The book with its staged policies, base and rating cells persisted (memory, then disk).
-
-    Used where nothing may be written before the blocking checks pass: the
-    checks and the marts then share one staging pass without a write. Lost
-    blocks are recomputed from lineage. Returns the frames to unpersist.
-    """
-    staged = book.staged_policies.persist(StorageLevel.MEMORY_AND_DISK)
-    held = book.with_tables(staged_policies=staged)
-    base = held.base.persist(StorageLevel.MEMORY_AND_DISK)
-    held = held.with_tables(staged_policies=staged, base=base)
-    cells = held.rating_cells.persist(StorageLevel.MEMORY_AND_DISK)
-    return held.with_tables(staged_policies=staged, base=base, rating_cells=cells), [cells, base, staged]
-
-
-def _release(frames: list[DataFrame]) -> None:
-    for df in frames:
-        df.unpersist()
-
-
 def gated_publish(
     spark: SparkSession,
     folder: str,
@@ -262,7 +242,7 @@ def gated_publish(
     marts stay exactly as they were.
     """
     wh = _warehouse(spark, folder, warehouse)
-    book, held = _held_book(PricingBook.open(spark, folder))
+    book, held = PricingBook.open(spark, folder).hold()
     try:
         rows, ok = _evaluate(
             blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, row_baseline)
@@ -271,7 +251,7 @@ def gated_publish(
             for name, mart in book.marts().items():
                 wh.replace(mart, name, [YEAR])
     finally:
-        _release(held)
+        PricingBook.release(held)
     return spark.createDataFrame(rows, _REPORT_SCHEMA)
 
 
@@ -357,7 +337,7 @@ def backfill_years(
     """
     years = tuple(int(y) for y in years)
     wh = _warehouse(spark, folder, warehouse)
-    book, held = _held_book(PricingBook.open(spark, folder))
+    book, held = PricingBook.open(spark, folder).hold()
     try:
         _check_year_has_policies(book.staged_policies, years)
         baseline = _resolve_baseline(wh, book.staged_policies, row_baseline)
@@ -370,7 +350,7 @@ def backfill_years(
         for name, mart in book.marts().items():
             wh.replace_partitions(mart.where(F.col(YEAR).isin(*years)), name, [YEAR])
     finally:
-        _release(held)
+        PricingBook.release(held)
     age = wh.read_like("mart_burning_cost_by_age", book.mart_by_age)
     return age.where(F.col(YEAR).isin(*years)).orderBy(*MART_KEYS["mart_burning_cost_by_age"])
 
