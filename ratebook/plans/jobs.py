@@ -310,19 +310,13 @@ def region_repair_log(spark: SparkSession, folder: str) -> DataFrame:
 def run_quality_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The declared test suite over staged tables and marts, failing-row counts per test.
 
-    The report has one row per test (30), so it is evaluated here with the
-    staged tables held once for all tests, and returned as a small frame.
+    All tests form one job, in which Spark reuses the shuffles the staged
+    tables and marts share.
     """
-    book, held = PricingBook.open(spark, folder).hold()
-    try:
-        report = quality.run_quality_tests(
-            book.staged_policies, book.staged_claims, book.raw.regions, book.marts_with_keys()
-        )
-        rows = report.collect()
-        schema = report.schema
-    finally:
-        PricingBook.release(held)
-    return spark.createDataFrame(rows, schema)
+    book = PricingBook.open(spark, folder)
+    return quality.run_quality_tests(
+        book.staged_policies, book.staged_claims, book.raw.regions, book.marts_with_keys()
+    )
 
 
 def rejected_claims_view(spark: SparkSession, folder: str) -> DataFrame:
