@@ -13,6 +13,13 @@ from typing import AnyStr
 REMEMBERED = 1_000_000
 
 
+def byte_letters() -> list[str]:
+    """The character by which byte-level vocabularies write each byte: itself if it can be seen, else one from U+0100 on."""
+    seen = [chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD) for b in range(256)]
+    return [chr(b) if seen[b] else chr(256 + b - sum(seen[:b])) for b in range(256)]
+
+
+
 class Neighbours(dict):
     """``neighbours[left, right]``: whether the token ``right`` may follow ``left`` (empty: the text's start)."""
 

@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .merging import byte_letters
 from .storage import saved
 
-#: Distinct words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Words, and parts of words, whose ids a worker remembers before it starts afresh.
+REMEMBERED = 700_000
 #: Ranks among pieces of one length are dealt out in this many parts.
 PARTS = 256
 
@@ -31,32 +32,47 @@ PARTS = 256
 class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
-    The tokenizer drops white space and never joins text across it, so a document's ids are those of its words.
+    The tokenizer drops white space and never joins text across it, so a document's ids are those of its words. Nor does
+    it join letters with punctuation: the letters before closing punctuation are looked up by themselves.
     """
 
+    CLOSING = ".,!?%&*#$|"
+
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         with open(tokenizer_path, encoding="utf-8") as file:
             self.tokenizer = Tokenizer.from_str(file.read())
-
-    def learn(self, words: set[str]) -> None:
+        self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
+        self.parts: dict[str, bytes] = {}
+
+    def part(self, part: str) -> bytes:
+        """Ids of a string without white space."""
+        if part not in self.parts:
+            if len(self.parts) > REMEMBERED:
+                self.parts.clear()
+            if part.isalpha() and max(part) < "\u0130":  # one word for the model: letters that have a single form
+                ids = [x.id for x in self.model.tokenize(part.lower().encode().decode("latin-1").translate(self.letters))]
+            else:
+                ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+            self.parts[part] = b"".join(i.to_bytes(4, "little") for i in ids)
+        return self.parts[part]
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.rstrip(self.CLOSING)
+        if letters.isalpha() and max(letters) < "\u0130":
+            closing = word[len(letters) :]
+            ids = self.part(letters.lower() if letters.isascii() else letters) + (self.part(closing) if closing else b"")
+        else:
+            ids = self.part(word)
         if len(self) > REMEMBERED:
             self.clear()
-        words = list(words - self.keys())
-        for at in range(0, len(words), 2_000):
-            part = words[at : at + 2_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                self[word] = b"".join(i.to_bytes(4, "little") for i in encoded.ids)
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            words = text.split()
-            try:
-                yield b"".join(map(self.__getitem__, words))
-            except KeyError:
-                self.learn(set(words))
-                yield b"".join(map(self.__getitem__, words))
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -68,11 +84,11 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = WordIds(tokenizer_path)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
                 rows = defaultdict(list)
-                for doc, encoded in enumerate(ids.encode([x or "" for x in part.column(1).to_pylist()])):
-                    encoded += end_id.to_bytes(4, "little")
+                for doc, text in enumerate(part.column(1).to_pylist()):
+                    encoded = ids.encode(text or "") + end_id.to_bytes(4, "little")
                     for k, start in enumerate(range(0, len(encoded), 4 * capacity)):
                         own = encoded[start : start + 4 * capacity]
                         for column, value in (("doc", doc), ("piece", k), ("start", start // 4), ("length", len(own) // 4), ("crc", zlib.crc32(own))):

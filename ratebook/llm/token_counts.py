@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .merging import Neighbours
+from .merging import Neighbours, byte_letters
 from .words import blocks, hash_runs
 
 #: States, and pretokens with known counts, that a worker keeps before it starts afresh.
@@ -55,9 +55,7 @@ class Transducer:
         with open(tokenizer_path, encoding="utf-8") as file:
             described = json.load(file)
         self.special = [x["content"] for x in described["added_tokens"]]
-        shown = [b for b in range(256) if chr(b).isprintable() and b not in (0x20, 0xA0, 0xAD)]
-        hidden = [b for b in range(256) if b not in shown]
-        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
         spelled = lambda token: bytes(map(byte.__getitem__, token))
         merges = [x if isinstance(x, list) else x.split(" ") for x in described["model"]["merges"]]
         ranks = {(spelled(a), spelled(b)): rank for rank, (a, b) in enumerate(merges)}

@@ -37,8 +37,8 @@ def random_words(n: int, seed: int) -> np.ndarray:
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _BYTE = random_words(256, 1)
-_FOLDED = _BYTE.copy()
-_FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+FOLDED = _BYTE.copy()
+FOLDED[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _PLACE = random_words(5, 2)
 
 
@@ -101,10 +101,10 @@ def random_powers(n: int) -> np.ndarray:
 _POWERS = random_words(64, 3)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False) -> Words:
-    """Cut a block into words; ``fold_case`` hashes A-Z as a-z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Cut a block into words; ``fold_case`` hashes A-Z as a-z, ``between`` tells which bytes separate words."""
     word = np.zeros(len(data) + 2, dtype=bool)
-    np.logical_not(SPACE[data], out=word[1:-1])
+    np.logical_not(between[data], out=word[1:-1])
     change = word[1:] != word[:-1]
     change[offsets] |= word[offsets] & word[offsets + 1]  # one text ends in a word and the next begins with one
     at = np.flatnonzero(change)
@@ -112,7 +112,7 @@ def split_words(data: np.ndarray, offsets: np.ndarray, fold_case: bool = False)
     start = at[is_start]
     end = at[word[at]]
     doc = np.searchsorted(offsets, start, side="right") - 1
-    return Words(data, offsets, start, end, doc, hash_runs(data, start, end, _FOLDED if fold_case else _BYTE))
+    return Words(data, offsets, start, end, doc, hash_runs(data, start, end, FOLDED if fold_case else _BYTE))
 
 
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
