@@ -24,8 +24,8 @@ from .merging import Neighbours
 
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 700_000
-#: Stretches that no piece reaches beyond: a word with the blanks before it, a line end.
-_STRETCH = re.compile(" *[^ \n]+|\n| +")
+#: Stretches that no piece reaches beyond: letters, or other characters, with the blanks before them, and line ends.
+_STRETCH = re.compile(r" *[^\W\d_]+| *(?:(?![^\W\d_])[^ \n])+|\n| +")
 
 
 class Pieces(dict):
@@ -39,8 +39,8 @@ class Pieces(dict):
         plain = [i for i in every if not (read.is_byte(i) or read.is_control(i) or read.is_unknown(i))]
         self.ids = {read.id_to_piece(i).replace("▁", " "): i for i in plain}
         self.bytes = {int(read.id_to_piece(i)[3:5], 16): i for i in every if read.is_byte(i)}
-        if any(" " in x.lstrip(" ") or "\n" in x for x in self.ids):
-            raise ValueError("pieces that reach beyond a word are not supported")
+        if not all(map(_STRETCH.fullmatch, self.ids)):
+            raise ValueError("the model has pieces that reach from letters into other characters")
         score = {piece: -read.get_score(i) for piece, i in self.ids.items()}
         self.fits = Neighbours(lambda a, b: score.get(a + b))
         self.beginnings = {x[:n] for x in self.ids for n in range(1, len(x) + 1)}
