@@ -25,7 +25,8 @@ from .merging import Neighbours
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 700_000
 #: Stretches that no piece reaches beyond: letters, or other characters, with the blanks before them, and line ends.
-_STRETCH = re.compile(r" *[^\W\d_]+| *(?:(?![^\W\d_])[^ \n])+|\n| +")
+_LETTER = r"[^\W\d_¹²³]"
+_STRETCH = re.compile(rf" *{_LETTER}+| *(?:(?!{_LETTER})[^ \n])+|\n| +")
 
 
 class Pieces(dict):
