@@ -65,8 +65,8 @@ def inject_policy_faults(
     """A faulted copy of the policy table.
 
     Each rule selects the ids at its positions of the input sorted by id and
-    rewrites that column on every row with those ids; rules on the same
-    column apply in catalogue order. Then the unmodified input rows at the
+    rewrites that column on every row with those ids, from the input's value;
+    the last of several rules on a column counts, and null stays null. Then the unmodified input rows at the
     duplicate block's positions are appended again.
     """
     raw = policies.select(*RAW_POLICY_COLUMNS)
@@ -95,8 +95,8 @@ def inject_policy_faults(
         marked = marked.join(F.broadcast(ids), marked["IDpol"] == ids[f"_id{i}"], "left").drop(f"_id{i}")
     values = {c: F.col(c) for c in RAW_POLICY_COLUMNS}
     for i, rule in enumerate(rules):
-        hit = F.coalesce(F.col(f"_hit{i}"), F.lit(False))
-        values[rule.column] = F.when(hit, rule.rewrite(values[rule.column])).otherwise(values[rule.column])
+        hit = F.coalesce(F.col(f"_hit{i}"), F.lit(False)) & F.col(rule.column).isNotNull()
+        values[rule.column] = F.when(hit, rule.rewrite(F.col(rule.column))).otherwise(values[rule.column])
     types = {f.name: f.dataType for f in raw.schema.fields}
     faulted = marked.select(*[values[c].cast(types[c]).alias(c) for c in RAW_POLICY_COLUMNS])
     if duplicate_block is None:

@@ -236,7 +236,7 @@ def gated_publish(
     row_baseline: int = quality.DEFAULT_ROW_BASELINE,
     warehouse=None,
 ) -> DataFrame:
-    """Publish the three marts only if every blocking check passes; return the check report.
+    """Publish the three marts only if every blocking check passes; store and return the check report.
 
     All checks are evaluated before any write. When one fails, the stored
     marts stay exactly as they were.
@@ -252,7 +252,9 @@ def gated_publish(
                 wh.replace(mart, name, [YEAR])
     finally:
         PricingBook.release(held)
-    return spark.createDataFrame(rows, _REPORT_SCHEMA)
+    report = spark.createDataFrame(rows, _REPORT_SCHEMA)
+    wh.replace(report, "blocking_check_report")
+    return report
 
 
 def _stored_marts(wh: Warehouse, templates: dict[str, DataFrame]) -> dict[str, DataFrame | None]:
@@ -271,8 +273,8 @@ def full_build(
     4. run the blocking checks; only if all pass, publish the marts
        (partitioned by year), export them as CSV and record the row baseline.
 
-    ``row_baseline`` defaults to the count recorded by the last successful
-    publication; the first build establishes it. Returns
+    ``row_baseline`` defaults to the highest count of the successful
+    publications; the first build establishes it. Returns
     ``(table_name, row_count, years)`` of the published marts.
     """
     wh = _warehouse(spark, folder, warehouse)
@@ -306,7 +308,8 @@ def full_build(
         for name, mart in candidates.items():
             wh.replace(mart, name, [YEAR])
         _export(wh, {name: wh.read_like(name, mart) for name, mart in candidates.items()})
-        record_row_baseline(wh, staged.count())
+        # The highest accepted count stays the baseline, so that small losses add up to an alarm.
+        record_row_baseline(wh, max(stored_row_baseline(wh) or 0, staged.count()))
     return mart_audit(spark, _stored_marts(wh, candidates))
 
 

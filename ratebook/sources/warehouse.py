@@ -63,15 +63,16 @@ class Warehouse:
         return df.select(*columns) if columns else df
 
     def read_like(self, name: str, template: DataFrame) -> DataFrame:
-        """Read a table back with the column order and types of ``template``."""
-        df = self.spark.read.parquet(self.path(name))
+        """Read a table back with the column order and types of ``template``; a table without rows has no files."""
+        df = self.spark.read.schema(template.schema).parquet(self.path(name))
         return df.select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in template.schema.fields]
         )
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table with ``df``."""
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Replace the whole table with ``df``, which is computed before the old table goes."""
+        ensure_checkpoint_dir(self.spark)
+        writer = df.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))

@@ -36,11 +36,11 @@ SURVIVOR_FIELDS = [c for c in RAW_POLICY_COLUMNS if c != "IDpol"]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` that land in ``folder`` (``<table>.parquet`` or part files)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream the rows of ``table`` that land in ``folder``: ``<table>.parquet`` as a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{table}*.parquet")
 
 
 # Per-policy state is as large as the policy table: keep it in RocksDB (local disk,

@@ -33,7 +33,7 @@ def _rounding_flip(a: float, b: float) -> bool:
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e-9, max_flips: float = 0.15):
-    """Multiset equality with float tolerance; rare one-unit rounding flips at ties are allowed."""
+    """Multiset equality with float tolerance; integers must be equal, rounded floats may rarely flip by one unit at ties."""
     assert len(actual) == len(expected), f"row count {len(actual)} != {len(expected)}"
     a_sorted = sorted((tuple(r) for r in actual), key=_sort_key)
     e_sorted = sorted((tuple(r) for r in expected), key=_sort_key)
@@ -43,6 +43,8 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple], rel: float = 1e
         for va, ve in zip(ra, re_):
             if va is None or ve is None:
                 assert va is None and ve is None, f"{ra} != {re_}"
+            elif isinstance(va, int) and isinstance(ve, int):
+                assert va == ve, f"{ra} != {re_}"
             elif _is_num(va) and _is_num(ve):
                 fa, fe = float(va), float(ve)
                 if math.isnan(fa) or math.isnan(fe):
