@@ -45,14 +45,16 @@ def replies(messages: DataFrame) -> DataFrame:
 
 
 def threads(parents: DataFrame) -> DataFrame:
-    """``root`` and ``depth`` of every reply; each round doubles the distance that is followed."""
-    ways = saved(parents.select("conv_id", "turn", F.col("reply_to").alias("root"), F.lit(1).alias("depth")))
-    while True:
+    """``root`` and ``depth`` of every reply; each round doubles the distance that is followed, where there is more."""
+    ways = saved(parents.select("conv_id", "turn", F.col("reply_to").alias("root"), F.lit(1).alias("depth"), F.lit(True).alias("open")))
+    while not ways.where("open").isEmpty():
         above = ways.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        longer = saved(ways.join(above, ["conv_id", "root"], "left"))
-        if longer.where("next is not null").isEmpty():
-            return ways
-        ways = longer.select("conv_id", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        further = ways.where("open").join(above, ["conv_id", "root"], "left")
+        further = further.select(
+            "conv_id", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("open")
+        )
+        ways = saved(ways.where("not open").unionByName(further))
+    return ways.drop("open")
 
 
 def ordered_conversations(messages: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from .merging import Neighbours
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 1_500_000
 #: Stretches that no piece reaches beyond: letters, or other characters, with the blanks before them, and line ends.
 _LETTER = r"[^\W\d_¹²³]"
 _STRETCH = re.compile(rf" *{_LETTER}+| *(?:(?!{_LETTER})[^ \n])+|\n| +")
@@ -57,14 +57,15 @@ class Pieces(dict):
         done, window, at = 0, "", 0  # window: the text from place ``done`` on
         way: dict[int, tuple[int, str]] = {0: (0, "")}
         opened: list[int] = []
+        beginnings, ids, fits = self.beginnings, self.ids, self.fits
         for character in characters:
             window += character
             still = []
             for start in (*opened, at):
                 piece = window[start - done :]
-                if piece in self.beginnings:
+                if piece in beginnings:
                     still.append(start)
-                    if piece in self.ids and at + 1 not in way and self.fits[way[start][1], piece]:
+                    if at + 1 not in way and piece in ids and fits[way[start][1], piece]:
                         way[at + 1] = (start, piece)
             at += 1
             way.setdefault(at, (at - 1, ""))
