@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.bands import bonus_malus_band
 from ratebook.functions.numeric import ratio, round_half_away
-from ratebook.operators.joins import bounded_broadcast
 
 # Claim-free bonus-malus rule: each claim-free year multiplies the coefficient
 # by 95%, never going below the floor of 50, for at most 25 years.
@@ -100,26 +99,28 @@ def _bm_prices(bm_mart: DataFrame, year: int) -> DataFrame:
 
 
 def priced_bm_paths(starts: DataFrame, bm_mart: DataFrame, year: int = 2019, **path_args) -> DataFrame:
-    """Price the claim-free path of every start value in ``starts`` (column ``start_bm``).
+    """Price the claim-free path of every row of ``starts`` (from its ``start_bm``), keeping its columns.
 
     A band with no mart row for ``year`` keeps its step with NULL prices.
     """
     paths = starts.select(
-        "start_bm", F.posexplode(bm_path(F.col("start_bm"), **path_args)).alias("claim_free_years", "bm_value")
-    ).withColumn("bm_band", bonus_malus_band("bm_value"))
+        *starts.columns, F.posexplode(bm_path(F.col("start_bm"), **path_args)).alias("claim_free_years", "bm_value")
+    ).withColumns({"bm_band": bonus_malus_band("bm_value"), "_entry_band": bonus_malus_band("start_bm")})
+    # One row per bonus-malus band: a bounded broadcast.
     prices = F.broadcast(_bm_prices(bm_mart, year))
-    priced = paths.join(prices, paths["bm_band"] == prices["_price_band"], "left")
-    entry = Window.partitionBy("start_bm").orderBy("claim_free_years")
-    entry_bc = F.first(F.col("_price_bc"), ignorenulls=False).over(entry)
+    entries = F.broadcast(_bm_prices(bm_mart, year).select(F.col("_price_band").alias("_entry"), F.col("_price_bc").alias("_entry_bc")))
+    priced = paths.join(prices, F.col("bm_band") == F.col("_price_band"), "left").join(
+        entries, F.col("_entry_band") == F.col("_entry"), "left"
+    )
     return priced.select(
-        "start_bm",
+        *starts.columns,
         F.col("claim_free_years").cast("int"),
         F.col("bm_value").cast("int"),
         "bm_band",
         F.col("_price_bc").cast("double").alias("burning_cost_capped"),
         F.col("_price_exposure").cast("double").alias("band_exposure_py"),
         F.col("_price_rel").cast("double").alias("relativity"),
-        round_half_away(F.col("_price_bc") - entry_bc, 2).alias("bc_vs_entry_eur"),
+        round_half_away(F.col("_price_bc") - F.col("_entry_bc"), 2).alias("bc_vs_entry_eur"),
     )
 
 
@@ -134,27 +135,13 @@ def bonus_malus_projection(
 ) -> DataFrame:
     """Claim-free path of every staged policy, priced from the BM mart of ``year``.
 
-    Paths are computed and priced once per distinct starting value, then
-    joined to the policies: the path table has at most 26 rows per distinct
-    coefficient and is broadcast after a size check, so the policy table is
-    never shuffled for it.
+    Each policy row is exploded into its path of at most 26 steps and priced
+    from the few band prices, so the policy table is never shuffled for it.
     """
-    policies = staged.where(F.col("bonus_malus").isNotNull()).select(
-        "idpol", F.col("bonus_malus").cast("int").alias("_bm")
-    )
-    starts = policies.select(F.col("_bm").alias("start_bm")).distinct()
-    paths = bounded_broadcast(priced_bm_paths(starts, bm_mart, year, **path_args))
-    joined = policies.join(paths, policies["_bm"] == paths["start_bm"], "inner")
-    return joined.select(
-        F.col("idpol").cast("long"),
-        "claim_free_years",
-        "bm_value",
-        "bm_band",
-        "burning_cost_capped",
-        "band_exposure_py",
-        "relativity",
-        "bc_vs_entry_eur",
+    starts = staged.where(F.col("bonus_malus").isNotNull()).select(
+        F.col("idpol").cast("long").alias("idpol"), F.col("bonus_malus").cast("int").alias("start_bm")
     )
+    return priced_bm_paths(starts, bm_mart, year, **path_args).drop("start_bm")
 
 
 def years_to_bonus_floor(staged: DataFrame, **path_args) -> DataFrame:

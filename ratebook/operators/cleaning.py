@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.periods import accident_year
 from ratebook.functions.text import strip_blanks
-from ratebook.operators.joins import bounded_broadcast
 from ratebook.sources.schemas import RAW_POLICY_COLUMNS
 
 # Validity ranges applied to the surviving row of each policy id.
@@ -22,7 +21,6 @@ MIN_DRIVER_AGE = 18
 MAX_DRIVER_AGE = 100
 
 # A lookup table larger than this is joined by shuffle instead of broadcast.
-LOOKUP_ROW_LIMIT = 10_000
 
 
 def dedup_by_key(df: DataFrame, key: str, order_by: list[str] | None = None) -> DataFrame:
@@ -57,11 +55,10 @@ def filter_ranges(df: DataFrame, driv_age: str = "DrivAge", exposure: str = "Exp
 
 
 def region_lookup_keys(regions: DataFrame) -> DataFrame:
-    """The lookup as ``(_region_key, _region_label)``, one row per key, size-checked for broadcast."""
-    lk = regions.groupBy(F.col("region_key").alias("_region_key")).agg(
+    """The lookup as ``(_region_key, _region_label)``, one row per key."""
+    return regions.groupBy(F.col("region_key").alias("_region_key")).agg(
         F.min("region_canonical").alias("_region_label")
     )
-    return bounded_broadcast(lk, LOOKUP_ROW_LIMIT)
 
 
 def canonicalize(df: DataFrame, column: str, regions: DataFrame, out: str | None = None) -> DataFrame:
@@ -148,27 +145,31 @@ def rejected_claims(claims: DataFrame) -> DataFrame:
     )
 
 
+#: Copies of one row that a single task writes out.
+COPIES_PER_TASK = 100_000
+
+
 def rejected_policies(policies: DataFrame) -> DataFrame:
     """Raw policy rows that staging does not keep, each with the reason.
 
-    Every raw row gets a row identity from its scan position. The survivor of
-    each id is chosen exactly as in :func:`stage_policies` (ties between
-    identical copies broken by that identity); every other row of the id is a
-    ``duplicate``, and a survivor outside the ranges is ``driver_age`` or
-    ``exposure``. Rows are joined to their survivor by id, a join that AQE
-    splits when one id holds many rows; no group is gathered into one task.
+    Equal rows are counted as one version with its copies. Each id keeps one
+    copy of its first version, as in :func:`stage_policies`; all other copies
+    are ``duplicate``, and a survivor outside the ranges is ``driver_age`` or
+    ``exposure``. An id's first version is a minimum, so no id is gathered in
+    one task, and the copies of a much-repeated row are written out in blocks.
     """
-    raw = policies.select(*RAW_POLICY_COLUMNS).withColumn("_row_id", F.monotonically_increasing_id())
-    order = [c for c in RAW_POLICY_COLUMNS if c != "IDpol"] + ["_row_id"]
-    survivors = dedup_by_key(raw, "IDpol", order).select(
-        F.col("IDpol").alias("_sid"), F.col("_row_id").alias("_survivor_row")
-    )
-    tagged = raw.join(survivors, raw["IDpol"] == survivors["_sid"], "inner")
+    versions = policies.groupBy(*RAW_POLICY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    version = F.struct(*[c for c in RAW_POLICY_COLUMNS if c != "IDpol"])
+    first = versions.groupBy(F.col("IDpol").alias("_id")).agg(F.min(version).alias("_first"))
+    survives = version.eqNullSafe(F.col("_first"))
     age_ok = F.coalesce(F.col("DrivAge").between(MIN_DRIVER_AGE, MAX_DRIVER_AGE), F.lit(False))
-    reason = (
-        F.when(F.col("_row_id") != F.col("_survivor_row"), F.lit("duplicate"))
-        .when(~age_ok, F.lit("driver_age"))
-        .when(~policy_is_valid(), F.lit("exposure"))
+    fault = F.when(~age_ok, F.lit("driver_age")).when(~policy_is_valid(), F.lit("exposure"))
+    removed = F.array(
+        F.struct(F.lit("duplicate").alias("reason"), (F.col("_copies") - survives.cast("long")).alias("rows")),
+        F.struct(fault.alias("reason"), (survives & fault.isNotNull()).cast("long").alias("rows")),
     )
-    out = tagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return out.select(*RAW_POLICY_COLUMNS, "reason")
+    found = versions.join(first, F.col("IDpol").eqNullSafe(F.col("_id"))).select(*RAW_POLICY_COLUMNS, F.inline(removed))
+    starts = F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(COPIES_PER_TASK).cast("long"))
+    blocks = found.where(F.col("rows") > 0).withColumn("_start", F.explode(starts)).repartition("IDpol", "_start")
+    copies = F.least(F.col("rows") - F.col("_start"), F.lit(COPIES_PER_TASK)).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies))).select(*RAW_POLICY_COLUMNS, "reason")

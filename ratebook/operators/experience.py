@@ -194,25 +194,14 @@ def raw_experience_cells(
     """Cells over raw policy rows: ``bands``, ``policy_count``, ``_exposure``, ``_loss``.
 
     Every raw policy row counts, repeats separately, each carrying its id's
-    full claim total (0 when none); orphan claims count nowhere. Policy rows
-    are first collapsed per (id, cell) so that a much-repeated id becomes one
-    row before the join with the per-id claim totals.
+    full claim total (0 when none); orphan claims count nowhere. The narrow
+    policy rows meet the per-id claim totals in one join.
     """
-    band_names = list(bands)
-    per_id = policies.select("IDpol", "Exposure", *[e.alias(n) for n, e in bands.items()]).groupBy(
-        "IDpol", *band_names
-    ).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum("Exposure").cast("double").alias("_exp"),
-    )
-    totals = raw_claim_totals(claims, cap)
-    joined = per_id.join(totals, "IDpol", "left")
-    return joined.groupBy(*band_names).agg(
-        F.sum("_rows").cast("long").alias("policy_count"),
-        F.sum("_exp").cast("double").alias("_exposure"),
-        F.coalesce(
-            F.sum(F.coalesce(F.col("_id_loss"), F.lit(0.0)) * F.col("_rows")), F.lit(0.0)
-        ).cast("double").alias("_loss"),
+    rows = policies.select("IDpol", "Exposure", *[e.alias(n) for n, e in bands.items()])
+    return rows.join(raw_claim_totals(claims, cap), "IDpol", "left").groupBy(*bands).agg(
+        F.count(F.lit(1)).cast("long").alias("policy_count"),
+        F.sum("Exposure").cast("double").alias("_exposure"),
+        F.coalesce(F.sum("_id_loss"), F.lit(0.0)).cast("double").alias("_loss"),
     )
 
 

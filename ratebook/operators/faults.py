@@ -5,10 +5,9 @@ policies in id order, so after staging one can check that exactly those rows
 were repaired or removed. The input is never modified; the result is a new
 DataFrame (and, in the jobs, a new table).
 
-Positions are 0-based ranks of the rows sorted by ``IDpol``. Finding the ids
-at a block of positions never sorts the whole table (see
-:func:`ratebook.operators.joins.ranked_prefix`); the selected ids
-are a bounded set and are broadcast to mark the rows.
+Positions are 0-based ranks of the rows sorted by ``IDpol``, found range by
+range (see :class:`ratebook.operators.positions.SortedValues`). A block of n
+positions holds at most n ids, which are broadcast to mark the rows.
 """
 
 from __future__ import annotations
@@ -16,11 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratebook.operators.joins import ranked_prefix
-from ratebook.sources.warehouse import ensure_checkpoint_dir
+from ratebook.operators.positions import SortedValues
 from ratebook.sources.schemas import RAW_CLAIM_COLUMNS, RAW_POLICY_COLUMNS
 
 
@@ -70,29 +68,10 @@ def inject_policy_faults(
     duplicate block's positions are appended again.
     """
     raw = policies.select(*RAW_POLICY_COLUMNS)
-    blocks = [(r.offset, r.count) for r in rules] + ([duplicate_block] if duplicate_block else [])
-    need = max((o + n for o, n in blocks), default=0)
-    # The first ``need`` rows in id order, ranked once and written to the
-    # checkpoint folder, so every rule (and a re-computation after a lost
-    # executor) sees the same positions.
-    ensure_checkpoint_dir(policies.sparkSession)
-    prefix = ranked_prefix(raw, "IDpol", need).checkpoint(eager=True)
-
-    def block(offset: int, count: int) -> DataFrame:
-        return prefix.where(
-            (F.col("_position") >= offset) & (F.col("_position") < offset + count)
-        ).drop("_position")
-
-    marked = raw
-    for i, rule in enumerate(rules):
-        ids = (
-            block(rule.offset, rule.count)
-            .select("IDpol")
-            .distinct()
-            .select(F.col("IDpol").alias(f"_id{i}"), F.lit(True).alias(f"_hit{i}"))
-        )
-        # At most ``rule.count`` ids: a bounded broadcast.
-        marked = marked.join(F.broadcast(ids), marked["IDpol"] == ids[f"_id{i}"], "left").drop(f"_id{i}")
+    order = SortedValues(raw, "IDpol")
+    hits = [order.covers(r.offset, r.offset + r.count).alias(f"_hit{i}") for i, r in enumerate(rules)]
+    ids = order.holding([(r.offset, r.offset + r.count) for r in rules]).select(F.col("value").alias("_id"), *hits)
+    marked = raw.join(F.broadcast(ids), F.col("IDpol") == F.col("_id"), "left")
     values = {c: F.col(c) for c in RAW_POLICY_COLUMNS}
     for i, rule in enumerate(rules):
         hit = F.coalesce(F.col(f"_hit{i}"), F.lit(False)) & F.col(rule.column).isNotNull()
@@ -101,20 +80,29 @@ def inject_policy_faults(
     faulted = marked.select(*[values[c].cast(types[c]).alias(c) for c in RAW_POLICY_COLUMNS])
     if duplicate_block is None:
         return faulted
-    return faulted.unionByName(block(*duplicate_block))
+    return faulted.unionByName(_rows_at(raw, order, *duplicate_block))
+
+
+def _rows_at(raw: DataFrame, order: SortedValues, offset: int, count: int) -> DataFrame:
+    """The policy rows at positions ``offset .. offset+count-1``.
+
+    An id that reaches beyond the block gives as many of its rows as lie
+    inside, the first in order of the other columns.
+    """
+    inside = F.least(F.col("first") + F.col("rows"), F.lit(offset + count)) - F.greatest("first", F.lit(offset))
+    ids = order.holding([(offset, offset + count)]).select(F.col("value").alias("_id"), inside.alias("_inside"))
+    copies = Window.partitionBy("IDpol").orderBy(*[c for c in RAW_POLICY_COLUMNS if c != "IDpol"])
+    ranked = raw.join(F.broadcast(ids), F.col("IDpol") == F.col("_id")).withColumn("_copy", F.row_number().over(copies))
+    # The fixed limit lets Spark drop most rows of a much-repeated id before the shuffle.
+    return ranked.where(F.col("_copy") <= F.lit(count)).where(F.col("_copy") <= F.col("_inside")).select(*RAW_POLICY_COLUMNS)
 
 
 def inject_claim_faults(claims: DataFrame, positions: int = NULL_AMOUNT_POSITIONS) -> DataFrame:
     """A copy of the claim table where every claim of the ids at the first ``positions``
     positions (claims sorted by id) has a NULL amount. No row is added or removed."""
     raw = claims.select(*RAW_CLAIM_COLUMNS)
-    ids = (
-        ranked_prefix(raw.select("IDpol"), "IDpol", positions)
-        .where(F.col("_position") < positions)
-        .select("IDpol")
-        .distinct()
-        .select(F.col("IDpol").alias("_id"), F.lit(True).alias("_hit"))
-    )
+    first = SortedValues(raw, "IDpol").holding([(0, positions)])
+    ids = first.select(F.col("value").alias("_id"), F.lit(True).alias("_hit"))
     marked = raw.join(F.broadcast(ids), raw["IDpol"] == ids["_id"], "left")
     return marked.select(
         "IDpol",

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.numeric import round_half_away
 from ratebook.functions.text import strip_blanks
-from ratebook.operators.cleaning import LOOKUP_ROW_LIMIT, MAX_DRIVER_AGE, MIN_DRIVER_AGE
-from ratebook.operators.joins import bounded_broadcast
+from ratebook.operators.cleaning import MAX_DRIVER_AGE, MIN_DRIVER_AGE
 from ratebook.sources.schemas import RAW_POLICY_COLUMNS
 
 # Row-count baseline: staged policies of the original full book.
@@ -74,9 +73,7 @@ def check_accepted_values(df: DataFrame, column: str, values: list) -> DataFrame
 
 def invalid_regions(staged: DataFrame, regions: DataFrame) -> DataFrame:
     """Staged policies whose non-NULL region is not exactly one of the canonical names."""
-    canon = bounded_broadcast(
-        regions.select(F.col("region_canonical").alias("_canon")).distinct(), LOOKUP_ROW_LIMIT
-    )
+    canon = regions.select(F.col("region_canonical").alias("_canon")).distinct()
     return (
         staged.where(F.col("region").isNotNull())
         .join(canon, F.col("region") == F.col("_canon"), "left_anti")
@@ -160,13 +157,8 @@ def region_repair_log(policies: DataFrame, regions: DataFrame) -> DataFrame:
     spellings = policies.groupBy(F.col("Region").alias("raw_region")).agg(
         F.count(F.lit(1)).cast("long").alias("rows")
     )
-    by_key = bounded_broadcast(
-        regions.groupBy(F.col("region_key").alias("_key")).agg(F.min("region_canonical").alias("_label")),
-        LOOKUP_ROW_LIMIT,
-    )
-    canon = bounded_broadcast(
-        regions.select(F.col("region_canonical").alias("_canon")).distinct(), LOOKUP_ROW_LIMIT
-    )
+    by_key = regions.groupBy(F.col("region_key").alias("_key")).agg(F.min("region_canonical").alias("_label"))
+    canon = regions.select(F.col("region_canonical").alias("_canon")).distinct()
     j = spellings.join(by_key, F.lower(strip_blanks("raw_region")) == F.col("_key"), "left").join(
         canon, F.col("raw_region") == F.col("_canon"), "left"
     )
@@ -235,10 +227,7 @@ def quality_issue_counts(policies: DataFrame, claims: DataFrame, regions: DataFr
     One aggregate pass over each table (plus a distinct-id pass for duplicates
     and orphans), then unpivoted to ``(issue, rows)``.
     """
-    lk = bounded_broadcast(
-        regions.groupBy(F.col("region_key").alias("_key")).agg(F.min("region_canonical").alias("_label")),
-        LOOKUP_ROW_LIMIT,
-    )
+    lk = regions.groupBy(F.col("region_key").alias("_key")).agg(F.min("region_canonical").alias("_label"))
     trimmed_region = strip_blanks("Region")
     p = policies.join(lk, F.lower(trimmed_region) == F.col("_key"), "left")
     age = F.col("DrivAge")
@@ -474,3 +463,32 @@ def check_report(checks: dict[str, tuple[DataFrame, str | None, float]]) -> Data
         )
         out = row if out is None else out.unionByName(row)
     return out
+
+
+def weighted_relativity_check(marts: dict[str, DataFrame], tolerance: float = 0.01) -> DataFrame:
+    """Whether each mart's relativities, weighted by exposure, average to what its own totals imply.
+
+    Per mart one row for each accident year and one for ``all``, where 1 is
+    expected. A mart without rows or losses has only its ``all`` row, which fails.
+    """
+    out = None
+    for name, mart in marts.items():
+        sums = [
+            F.sum("earned_exposure").alias("_e"),
+            F.sum("total_capped_losses").alias("_l"),
+            F.sum(F.col("earned_exposure") * F.col("relativity")).alias("_er"),
+        ]
+        # A mart has one row per segment and year, so its years and totals are a handful of rows.
+        years = mart.groupBy(F.col("accident_year").cast("string").alias("period")).agg(*sums)
+        part = mart.agg(*sums).select(F.lit("all").alias("period"), "_e", "_l", "_er").unionByName(years)
+        part = part.select(F.lit(name).alias("table_name"), "*")
+        out = part if out is None else out.unionByName(part)
+    book = Window.partitionBy("table_name")
+    whole = F.max(F.when(F.col("period") == "all", F.try_divide(F.col("_l"), F.col("_e")))).over(book)
+    placed = out.withColumn("_whole", whole).where((F.col("period") == "all") | (F.col("_whole") > 0))
+    return placed.select(
+        "table_name",
+        "period",
+        F.when(F.col("_whole") > 0, F.try_divide(F.col("_er"), F.col("_e"))).alias("weighted_relativity"),
+        F.try_divide(F.try_divide(F.col("_l"), F.col("_e")), F.col("_whole")).alias("expected"),
+    ).withColumn("passed", F.coalesce(F.abs(F.col("weighted_relativity") - F.col("expected")) <= tolerance, F.lit(False)))

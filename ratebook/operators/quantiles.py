@@ -1,107 +1,36 @@
 """Exact continuous quantiles without gathering a column into one task.
 
 Spark's exact ``percentile`` keeps a counter per distinct value and merges
-them all in a single final task. Here each quantile is found by selection:
-
-1. one pass computes the count ``m`` and, from a mergeable sketch
-   (``percentile_approx``), a value bracket around each target rank;
-2. one pass counts, per bracket, the values below it and inside it, and
-   checks that the target ranks fall inside (else the bracket is widened);
-3. only the values inside the brackets are grouped by value (so a repeated
-   amount is one row with its multiplicity) and ranked; the two values around
-   each target rank are interpolated linearly.
-
-The rows that reach step 3 are bounded by the sketch accuracy (about
-``4 m / accuracy`` per level, fewer distinct values), not by the table.
+them all in a single final task. Here the distinct values are range-partitioned
+once, and the values at the wanted positions are read from their ranges. The
+number of passes does not depend on the number of levels.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _accuracy_for(m: int) -> int:
-    # Keep each bracket to roughly 40k rows at most, within the sketch's practical sizes.
-    return int(min(10_000_000, max(10_000, m // 10_000)))
+from ratebook.operators.positions import SortedValues
 
 
-def exact_quantiles(df: DataFrame, column: str, levels: list[float], max_rounds: int = 4) -> list[float | None]:
+def exact_quantiles(df: DataFrame, column: str, levels: list[float]) -> list[float | None]:
     """Continuous quantiles of the non-NULL values of ``column`` at ``levels``.
 
     With the m values sorted as x0..x(m-1) and h = (m-1)p, the quantile is
     x(floor h) + (h - floor h)(x(ceil h) - x(floor h)). Returns ``None`` for
     every level when there is no non-NULL value.
     """
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    m = values.count()
-    if m == 0:
+    values = SortedValues(df.select(F.col(column).cast("double").alias("_v")), "_v")
+    if not values.total:
         return [None] * len(levels)
-    targets = []
-    for p in levels:
-        h = (m - 1) * p
-        targets.append((math.floor(h), math.ceil(h), h - math.floor(h)))
-    accuracy = _accuracy_for(m)
-    spread = 2.0 / accuracy
-    brackets: list[tuple[float, float] | None] = [None] * len(levels)
-    below: list[int] = [0] * len(levels)
-    pending = list(range(len(levels)))
-    for _ in range(max_rounds):
-        if not pending:
-            break
-        lows = [max(0.0, levels[i] - spread) for i in pending]
-        highs = [min(1.0, levels[i] + spread) for i in pending]
-        row = values.agg(
-            F.percentile_approx("_v", lows, accuracy).alias("lo"),
-            F.percentile_approx("_v", highs, accuracy).alias("hi"),
-        ).first()
-        candidates = {i: (row["lo"][k], row["hi"][k]) for k, i in enumerate(pending)}
-        for i, (a, b) in candidates.items():
-            if levels[i] - spread <= 0:
-                candidates[i] = (-math.inf, b)
-            if levels[i] + spread >= 1:
-                candidates[i] = (candidates[i][0], math.inf)
-        counts = values.agg(
-            *[F.count_if(F.col("_v") < F.lit(a)).alias(f"b{i}") for i, (a, _b) in candidates.items()],
-            *[F.count_if(F.col("_v") <= F.lit(b)).alias(f"u{i}") for i, (_a, b) in candidates.items()],
-        ).first()
-        still = []
-        for i, (a, b) in candidates.items():
-            lo_rank, hi_rank, _frac = targets[i]
-            n_below, n_upto = counts[f"b{i}"], counts[f"u{i}"]
-            if n_below <= lo_rank and n_upto > hi_rank:
-                brackets[i], below[i] = (a, b), n_below
-            else:
-                still.append(i)
-        pending = still
-        spread *= 8
-    for i in pending:
-        brackets[i], below[i] = (-math.inf, math.inf), 0
-    # Values inside each bracket, collapsed to (value, multiplicity), ranked per level.
-    parts = None
-    for i, (a, b) in enumerate(brackets):
-        inside = values.where((F.col("_v") >= F.lit(a)) & (F.col("_v") <= F.lit(b)))
-        part = inside.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_level", F.lit(i))
-        parts = part if parts is None else parts.unionByName(part)
-    w = Window.partitionBy("_level").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = parts.withColumn("_upto", F.sum("_n").over(w)).withColumn("_from", F.col("_upto") - F.col("_n"))
-    # Keep, per level, the values holding the two target ranks.
-    wanted = None
-    for i, (lo_rank, hi_rank, _frac) in enumerate(targets):
-        lo_local, hi_local = lo_rank - below[i], hi_rank - below[i]
-        cond = (F.col("_level") == i) & (
-            ((F.col("_from") <= lo_local) & (F.col("_upto") > lo_local))
-            | ((F.col("_from") <= hi_local) & (F.col("_upto") > hi_local))
-        )
-        wanted = cond if wanted is None else (wanted | cond)
-    picked = ranked.where(wanted).select("_level", "_v", "_from", "_upto").collect()
-    out = []
-    for i, (lo_rank, hi_rank, frac) in enumerate(targets):
-        lo_local, hi_local = lo_rank - below[i], hi_rank - below[i]
-        rows = [r for r in picked if r["_level"] == i]
-        x_lo = next(r["_v"] for r in rows if r["_from"] <= lo_local < r["_upto"])
-        x_hi = next(r["_v"] for r in rows if r["_from"] <= hi_local < r["_upto"])
-        out.append(x_lo + frac * (x_hi - x_lo))
-    return out
+    places = [(values.total - 1) * p for p in levels]
+    # At most two values per level.
+    found = values.holding([(math.floor(h), math.ceil(h) + 1) for h in places]).collect()
+
+    def at(position: int) -> float:
+        return next(r["value"] for r in found if r["first"] <= position < r["first"] + r["rows"])
+
+    return [at(math.floor(h)) + (h - math.floor(h)) * (at(math.ceil(h)) - at(math.floor(h))) for h in places]

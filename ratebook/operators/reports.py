@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.bands import BONUS_MALUS_SUBBANDS, VEHICLE_AGE_BANDS, band_column, band_labels
 from ratebook.functions.numeric import ratio, round_half_away
-from ratebook.operators.experience import segment_experience, with_rating_bands
+from ratebook.operators.experience import MART_SCALES, experience_cells, rollup_cells, segment_experience, with_rating_bands
 
 
 def _top_label(label: str, value: str) -> F.Column:
@@ -227,3 +227,102 @@ def large_loss_excess(base: DataFrame, capped_claims: DataFrame, cap: float) ->
         excess.alias("excess_over_cap"),
         (F.lit(100.0) * F.try_divide(excess, F.col("total_raw_losses"))).alias("excess_share_pct"),
     ).orderBy("accident_year")
+
+
+def region_by_bonus_malus(base: DataFrame) -> DataFrame:
+    """Mart measures per accident year, region and bonus-malus band.
+
+    ``relativity`` is against the whole book; ``relativity_in_region`` is
+    against the same region and year, so it shows how steep the malus loading
+    is where overall costs differ. NULL where the region had no losses.
+    """
+    keys = ["accident_year", "region", "bm_band"]
+    cells = experience_cells(base, keys)
+    # One row per year and region; joined, so that a region's cells need not meet in one task.
+    regions = rollup_cells(cells, keys[:2]).select(
+        F.col("accident_year").alias("_year"), F.col("region").alias("_region"), ratio("_loss", "_exposure").alias("_region_bc")
+    )
+    same = F.col("accident_year").eqNullSafe(F.col("_year")) & F.col("region").eqNullSafe(F.col("_region"))
+    book_cost = cells.agg(ratio(F.sum("_loss"), F.sum("_exposure"))).scalar()
+    cost = ratio("_loss", "_exposure")
+    return cells.join(regions, same).select(
+        F.col("accident_year").cast("int").alias("accident_year"),
+        "region",
+        "bm_band",
+        "policy_count",
+        round_half_away("_exposure", MART_SCALES["earned_exposure"]).alias("earned_exposure"),
+        round_half_away("_loss", MART_SCALES["total_capped_losses"]).alias("total_capped_losses"),
+        round_half_away(cost, MART_SCALES["burning_cost_capped"]).alias("burning_cost_capped"),
+        round_half_away(F.try_divide(cost, book_cost), MART_SCALES["relativity"]).alias("relativity"),
+        round_half_away(F.try_divide(cost, F.col("_region_bc")), MART_SCALES["relativity"]).alias("relativity_in_region"),
+    )
+
+
+def claim_size_bands(base: DataFrame, capped_claims: DataFrame, cap: float) -> DataFrame:
+    """Claims, amounts and frequency per accident year and claim size, measured in large-loss caps.
+
+    Claims without a policy in ``base`` are left out; every year of the base
+    has all three bands, also when empty. Sums are unrounded.
+    """
+    amount = F.col("claim_amount_raw")
+    top = round(5 * cap, 2)
+    bands = {"1_below_cap": amount < cap, "2_at_cap": (amount >= cap) & (amount <= top), "3_above_5x_cap": amount > top}
+    sums = [
+        total
+        for i, hit in enumerate(bands.values())
+        for total in (
+            F.count_if(hit).alias(f"n{i}"),
+            F.sum(F.when(hit, amount)).alias(f"raw{i}"),
+            F.sum(F.when(hit, F.col("claim_amount_capped"))).alias(f"capped{i}"),
+        )
+    ]
+    # Claims are summed per policy first, so an id with very many claims joins as one row.
+    per_policy = capped_claims.groupBy(F.col("idpol").alias("_id")).agg(*sums)
+    years = (
+        base.select("idpol", "accident_year", "exposure")
+        .join(per_policy, F.col("idpol") == F.col("_id"), "left")
+        .groupBy("accident_year")
+        .agg(F.sum("exposure").alias("_py"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_policy.columns[1:]])
+    )
+    rows = [
+        F.struct(
+            F.lit(band).alias("size_band"),
+            F.col(f"n{i}").cast("long").alias("claim_count"),
+            F.col(f"raw{i}").cast("double").alias("total_raw"),
+            F.col(f"capped{i}").cast("double").alias("total_capped"),
+        )
+        for i, band in enumerate(bands)
+    ]
+    return years.select("accident_year", "_py", F.inline(F.array(*rows))).select(
+        "accident_year", "size_band", "claim_count", "total_raw", "total_capped",
+        ratio(F.col("claim_count") * 1000, "_py").alias("claims_per_1000_py"),
+    )
+
+
+def burning_cost_intervals(base: DataFrame, z: float = 1.96) -> DataFrame:
+    """Each age by vehicle-age cell's burning cost with its confidence interval, all years pooled; unrounded.
+
+    The standard error is that of a ratio of sums, from the policies' losses
+    beyond what their exposure explains. A cell of one policy has no interval.
+    """
+    keys = ["age_band", "veh_age_band"]
+    loss, exposure = F.col("policy_loss_capped"), F.col("exposure")
+    cells = with_rating_bands(base, keys).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("policy_count"),
+        F.sum(loss).alias("_l"),
+        F.sum(exposure).alias("_e"),
+        F.sum(loss * loss).alias("_ll"),
+        F.sum(loss * exposure).alias("_le"),
+        F.sum(exposure * exposure).alias("_ee"),
+    )
+    book = Window.partitionBy()  # a cell per pair of bands: at most a few dozen rows
+    cost, n = F.col("burning_cost_capped"), F.col("policy_count")
+    squares = F.greatest(F.col("_ll") - 2 * cost * F.col("_le") + cost * cost * F.col("_ee"), F.lit(0.0))
+    error = F.when(n > 1, F.sqrt(n / (n - 1) * squares) / F.col("_e"))
+    return (
+        cells.withColumns({"burning_cost_capped": ratio("_l", "_e"), "_book": ratio(F.sum("_l").over(book), F.sum("_e").over(book))})
+        .withColumn("standard_error", error)
+        .withColumns({"lower": cost - z * F.col("standard_error"), "upper": cost + z * F.col("standard_error")})
+        .withColumn("differs_from_book", ~F.col("_book").between(F.col("lower"), F.col("upper")))
+        .select(*keys, "policy_count", "burning_cost_capped", "standard_error", "lower", "upper", "differs_from_book")
+    )

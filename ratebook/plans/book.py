@@ -48,18 +48,15 @@ class PricingBook:
         return other
 
     def hold(self) -> tuple["PricingBook", list[DataFrame]]:
-        """A copy whose staged policies, base and rating cells are persisted (memory, then disk).
+        """A copy whose staged policies and rating cells are persisted (memory, then disk).
 
         For jobs that read them several times without writing them: one
         staging pass feeds every consumer, and lost blocks are recomputed from
         lineage. Returns the copy and the frames to unpersist when done.
         """
         staged = self.staged_policies.persist(StorageLevel.MEMORY_AND_DISK)
-        held = self.with_tables(staged_policies=staged)
-        base = held.base.persist(StorageLevel.MEMORY_AND_DISK)
-        held = held.with_tables(staged_policies=staged, base=base)
-        cells = held.rating_cells.persist(StorageLevel.MEMORY_AND_DISK)
-        return held.with_tables(staged_policies=staged, base=base, rating_cells=cells), [cells, base, staged]
+        cells = self.with_tables(staged_policies=staged).rating_cells.persist(StorageLevel.MEMORY_AND_DISK)
+        return self.with_tables(staged_policies=staged, rating_cells=cells), [cells, staged]
 
     @staticmethod
     def release(frames: list[DataFrame]) -> None:

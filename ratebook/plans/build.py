@@ -9,12 +9,14 @@ tables. Jobs return the stored result read back from the warehouse.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratebook.operators import cleaning, experience, faults, quality
+from ratebook.operators import cleaning, experience, faults, quality, reports
 from ratebook.plans.book import PricingBook
 from ratebook.sources.files import write_sorted_csv
 from ratebook.sources.schemas import MART_KEYS
@@ -130,10 +132,21 @@ def mart_age_by_vehicle_age(spark: SparkSession, folder: str, warehouse=None) ->
     return _mart_job(spark, folder, "mart_age_by_vehicle_age", warehouse)
 
 
+def mart_by_region_x_bonus_malus(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
+    """Build the region by bonus-malus mart and store it partitioned by accident year."""
+    mart = reports.region_by_bonus_malus(PricingBook.open(spark, folder).base)
+    return _publish(_warehouse(spark, folder, warehouse), mart, "mart_region_x_bonus_malus", [YEAR])
+
+
+def _with_stored_cells(wh: Warehouse, book: PricingBook) -> PricingBook:
+    """The book with its rating cells (a few hundred rows) written once, so that all marts share one staging pass."""
+    return book.with_tables(rating_cells=_publish(wh, book.rating_cells, "rating_cells"))
+
+
 def mart_key_check(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
     """Build and store the three marts, then check that no stored mart repeats a key."""
     wh = _warehouse(spark, folder, warehouse)
-    book = PricingBook.open(spark, folder)
+    book = _with_stored_cells(wh, PricingBook.open(spark, folder))
     stored = {}
     for result, (mart, keys) in book.marts_with_keys().items():
         stored[result] = (_publish(wh, mart, MART_TABLES[result], [YEAR]), keys)
@@ -207,11 +220,9 @@ def _evaluate(report: DataFrame) -> tuple[list[Row], bool]:
     return rows, bool(rows) and all(bool(r["passed"]) for r in rows)
 
 
-def _resolve_baseline(wh: Warehouse, staged: DataFrame, baseline: int | None) -> int:
-    if baseline is not None:
-        return int(baseline)
-    stored = stored_row_baseline(wh)
-    return stored if stored is not None else staged.count()
+def _resolve_baseline(wh: Warehouse, baseline: int | None) -> int:
+    """The given baseline, else that of earlier builds; without either any count passes, so the floor is 0."""
+    return int(baseline) if baseline is not None else stored_row_baseline(wh) or 0
 
 
 def _stored_book(wh: Warehouse, book: PricingBook) -> PricingBook:
@@ -297,7 +308,7 @@ def full_build(
     wh.replace(
         quality.run_quality_tests(staged, claims, book.raw.regions, by_result), "quality_test_report"
     )
-    baseline = _resolve_baseline(wh, staged, row_baseline)
+    baseline = _resolve_baseline(wh, row_baseline)
     rows, ok = _evaluate(
         blocking_checks(
             staged, candidates["mart_burning_cost_by_age"], candidates["mart_burning_cost_by_bonus_malus"], baseline
@@ -343,7 +354,7 @@ def backfill_years(
     book, held = PricingBook.open(spark, folder).hold()
     try:
         _check_year_has_policies(book.staged_policies, years)
-        baseline = _resolve_baseline(wh, book.staged_policies, row_baseline)
+        baseline = _resolve_baseline(wh, row_baseline)
         rows, ok = _evaluate(
             blocking_checks(book.staged_policies, book.mart_by_age, book.mart_by_bonus_malus, baseline)
         )
@@ -382,9 +393,9 @@ def export_marts_csv(spark: SparkSession, folder: str, warehouse=None) -> DataFr
     export) with numbers in plain decimal notation.
     """
     wh = _warehouse(spark, folder, warehouse)
-    marts = PricingBook.open(spark, folder).marts()
+    marts = _with_stored_cells(wh, PricingBook.open(spark, folder)).marts()
     _export(wh, marts)
-    return mart_audit(spark, marts)
+    return mart_audit(spark, {name: read_exported_mart(spark, wh.path(f"exports/{name}"), mart) for name, mart in marts.items()})
 
 
 def read_exported_mart(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -433,7 +444,8 @@ def upsert_staged_policies(
     Each policy id belongs to exactly one accident year, so every id arrives in
     one batch, and staging the table once then slicing it by year gives the
     same batches as staging each year's raw rows on its own. The staged table
-    is held in memory (spilling to disk) while the batches are merged.
+    is held in memory (spilling to disk) while the batches are merged. Each run
+    starts over with batch ids of its own, so what a stopped run left is not used.
     Returns the stored table after the last merge; it equals the staged policies.
     """
     wh = _warehouse(spark, folder, warehouse)
@@ -443,9 +455,10 @@ def upsert_staged_policies(
         schema = staged.schema
         empty = spark.createDataFrame([], T.StructType(list(schema.fields) + [T.StructField(BUCKET, T.IntegerType())]))
         wh.replace(empty, UPSERT_TABLE, [BUCKET])
+        run = uuid.uuid4().hex
         for year in years:
             batch = staged.where(F.col(YEAR) == F.lit(int(year)))
-            merge_by_key(wh, UPSERT_TABLE, batch, "idpol", f"year{int(year)}", buckets)
+            merge_by_key(wh, UPSERT_TABLE, batch, "idpol", f"{run}-{int(year)}", buckets)
     finally:
         staged.unpersist()
-    return read_merged(wh, UPSERT_TABLE, schema).orderBy("idpol")
+    return read_merged(wh, UPSERT_TABLE, schema)

@@ -105,6 +105,17 @@ def large_loss_excess(spark: SparkSession, folder: str) -> DataFrame:
     return reports.large_loss_excess(book.base, book.capped_claims, book.claim_cap)
 
 
+def claim_size_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims below the large-loss cap, at it and above five times it, per accident year."""
+    book = PricingBook.open(spark, folder)
+    return reports.claim_size_bands(book.base, book.capped_claims, book.claim_cap)
+
+
+def burning_cost_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95% confidence interval of each heatmap cell's burning cost, and whether the cell differs from the book."""
+    return reports.burning_cost_intervals(PricingBook.open(spark, folder).base)
+
+
 def portfolio_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and capped burning cost, exposure and claim counts per accident year."""
     return reports.portfolio_trend_by_year(PricingBook.open(spark, folder).base)
@@ -256,6 +267,12 @@ def marts_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.marts_reconcile(book.mart_by_age, book.mart_by_bonus_malus, book.mart_age_by_vehicle_age)
 
 
+def exposure_weighted_relativity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the relativities of each mart average, by exposure, to what its totals imply."""
+    marts = PricingBook.open(spark, folder).marts_with_keys()
+    return quality.weighted_relativity_check({name: mart for name, (mart, _) in marts.items()})
+
+
 def row_count_check(
     spark: SparkSession, folder: str, baseline: int = quality.DEFAULT_ROW_BASELINE
 ) -> DataFrame:

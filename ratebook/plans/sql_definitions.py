@@ -531,6 +531,65 @@ SELECT CAST(s.start_bm AS INTEGER) AS start_bm, s.policies,
 FROM starts s ORDER BY start_bm
 """
 
+_REGION_BM = ["accident_year", "region", "bm_band"]
+MART_BY_REGION_X_BONUS_MALUS = _with(STAGING_CTES, _mart_sql(_REGION_BM)[0]) + """
+SELECT accident_year, region, bm_band, policy_count, round(e, 1) AS earned_exposure, round(l, 0) AS total_capped_losses,
+       round(l / e, 2) AS burning_cost_capped,
+       round((l / e) / (sum(l) OVER () / sum(e) OVER ()), 3) AS relativity,
+       round((l / e) / (nullif(sum(l) OVER same, 0) / sum(e) OVER same), 3) AS relativity_in_region
+FROM cells WINDOW same AS (PARTITION BY accident_year, region)
+"""
+
+CLAIM_SIZE_BANDS = _with(STAGING_CTES, """
+sized AS (
+  SELECT accident_year, claim_amount_raw AS r, claim_amount_capped AS c,
+         CASE WHEN claim_amount_raw < CAST(16793.70 AS DOUBLE) THEN '1_below_cap'
+              WHEN claim_amount_raw <= CAST(83968.50 AS DOUBLE) THEN '2_at_cap' ELSE '3_above_5x_cap' END AS size_band
+  FROM capped_claims JOIN policy_base USING (idpol)
+),
+years AS (SELECT accident_year, sum(exposure) AS py FROM policy_base GROUP BY accident_year),
+names AS (SELECT unnest(['1_below_cap', '2_at_cap', '3_above_5x_cap']) AS size_band)
+""") + """
+SELECT y.accident_year, n.size_band, count(r) AS claim_count, coalesce(sum(r), 0) AS total_raw,
+       coalesce(sum(c), 0) AS total_capped, 1000 * count(r) / any_value(py) AS claims_per_1000_py
+FROM years y CROSS JOIN names n LEFT JOIN sized s ON s.accident_year = y.accident_year AND s.size_band = n.size_band
+GROUP BY y.accident_year, n.size_band
+"""
+
+BURNING_COST_INTERVALS = _with(STAGING_CTES, """
+costs AS (
+  SELECT *, sum(policy_loss_capped) OVER cell / sum(exposure) OVER cell AS b,
+         sum(policy_loss_capped) OVER () / sum(exposure) OVER () AS book
+  FROM banded WINDOW cell AS (PARTITION BY age_band, veh_age_band)
+),
+errors AS (
+  SELECT age_band, veh_age_band, count(*) AS n, any_value(b) AS b, any_value(book) AS book,
+         CASE WHEN count(*) > 1
+              THEN sqrt(count(*) / (count(*) - 1) * sum((policy_loss_capped - b * exposure) ** 2)) / sum(exposure) END AS se
+  FROM costs GROUP BY age_band, veh_age_band
+)
+""") + """
+SELECT age_band, veh_age_band, n AS policy_count, b AS burning_cost_capped, se AS standard_error,
+       b - 1.96 * se AS lower, b + 1.96 * se AS upper, book NOT BETWEEN b - 1.96 * se AND b + 1.96 * se AS differs_from_book
+FROM errors
+"""
+
+EXPOSURE_WEIGHTED_RELATIVITY_CHECK = _on_marts("exposure_weighted_relativity_check", ("""
+cells AS (
+  SELECT 'mart_by_age' AS table_name, accident_year, earned_exposure AS e, total_capped_losses AS l, relativity AS r FROM age_mart
+  UNION ALL SELECT 'mart_by_bonus_malus', accident_year, earned_exposure, total_capped_losses, relativity FROM bm_mart
+  UNION ALL SELECT 'mart_age_by_vehicle_age', accident_year, earned_exposure, total_capped_losses, relativity FROM heatmap_mart
+),
+whole AS (SELECT table_name, sum(l) / sum(e) AS cost FROM cells GROUP BY table_name),
+periods AS (
+  SELECT table_name, coalesce(CAST(accident_year AS VARCHAR), 'all') AS period, sum(e * r) / sum(e) AS weighted, sum(l) / sum(e) AS cost
+  FROM cells GROUP BY GROUPING SETS ((table_name), (table_name, accident_year))
+)
+""",), """
+SELECT table_name, period, weighted AS weighted_relativity, p.cost / w.cost AS expected, abs(weighted - p.cost / w.cost) <= 0.01 AS passed
+FROM periods p JOIN whole w USING (table_name)
+""")
+
 # Results that SQL can state, by name.
 SQL_BY_RESULT = {
     "load_policy_records": LOAD_POLICY_RECORDS,
@@ -585,4 +644,8 @@ SQL_BY_RESULT = {
     "duplicate_policy_ids": DUPLICATE_POLICY_IDS,
     "claim_count_mismatch": CLAIM_COUNT_MISMATCH,
     "region_repair_log": REGION_REPAIR_LOG,
+    "mart_by_region_x_bonus_malus": MART_BY_REGION_X_BONUS_MALUS,
+    "claim_size_bands": CLAIM_SIZE_BANDS,
+    "burning_cost_intervals": BURNING_COST_INTERVALS,
+    "exposure_weighted_relativity_check": EXPOSURE_WEIGHTED_RELATIVITY_CHECK,
 }

@@ -77,6 +77,14 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def note(self, step: str, value: str) -> None:
+        """Record that ``step`` is complete, with a value for the runs that come later."""
+        self.append(self.spark.createDataFrame([(value,)], "value string").coalesce(1), f"_notes/{step}")
+
+    def noted(self, step: str) -> str | None:
+        """The value recorded for a complete step."""
+        return self.read(f"_notes/{step}").first()["value"] if self.exists(f"_notes/{step}") else None
+
     def replace_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions that ``df`` has rows for; keep the others."""
         (

@@ -66,6 +66,10 @@ SPARK_JOBS = {
     "duplicate_policy_ids": jobs.duplicate_policy_ids,
     "claim_count_mismatch": jobs.claim_count_mismatch,
     "region_repair_log": jobs.region_repair_log,
+    "mart_by_region_x_bonus_malus": build.mart_by_region_x_bonus_malus,
+    "claim_size_bands": jobs.claim_size_bands,
+    "burning_cost_intervals": jobs.burning_cost_intervals,
+    "exposure_weighted_relativity_check": jobs.exposure_weighted_relativity_check,
 }
 
 BOOKS = ["sf0.01", "odd"]
