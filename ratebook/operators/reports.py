@@ -320,7 +320,8 @@ def burning_cost_intervals(base: DataFrame, z: float = 1.96) -> DataFrame:
     squares = F.greatest(F.col("_ll") - 2 * cost * F.col("_le") + cost * cost * F.col("_ee"), F.lit(0.0))
     error = F.when(n > 1, F.sqrt(n / (n - 1) * squares) / F.col("_e"))
     return (
-        cells.withColumns({"burning_cost_capped": ratio("_l", "_e"), "_book": ratio(F.sum("_l").over(book), F.sum("_e").over(book))})
+        cells.withColumns({"_book_l": F.sum("_l").over(book), "_book_e": F.sum("_e").over(book)})
+        .withColumns({"burning_cost_capped": ratio("_l", "_e"), "_book": ratio("_book_l", "_book_e")})
         .withColumn("standard_error", error)
         .withColumns({"lower": cost - z * F.col("standard_error"), "upper": cost + z * F.col("standard_error")})
         .withColumn("differs_from_book", ~F.col("_book").between(F.col("lower"), F.col("upper")))
