@@ -18,6 +18,7 @@ from ratebook.functions.numeric import ratio, round_half_away
 # Claim-free bonus-malus rule: each claim-free year multiplies the coefficient
 # by 95%, never going below the floor of 50, for at most 25 years.
 BM_STEP_PERCENT = 95
+BM_CEILING = 350
 BM_FLOOR = 50
 BM_MAX_YEARS = 25
 
@@ -144,6 +145,24 @@ def bonus_malus_projection(
     return priced_bm_paths(starts, bm_mart, year, **path_args).drop("start_bm")
 
 
+def renew_bonus_malus(base: DataFrame) -> DataFrame:
+    """Each policy's bonus-malus after one more year: 5% off without claims, a quarter more for each claim.
+
+    The exact result is rounded once, halves up, and held between 50 and 350.
+    A missing coefficient stays missing.
+    """
+    # 40 claims take any coefficient from 1 up to the ceiling; further claims change nothing.
+    loadings = F.array(*[F.lit(1.25**n) for n in range(41)])
+    claims = F.least(F.col("claim_count"), F.lit(40)).cast("int")
+    old = F.col("bonus_malus")
+    loaded = F.floor(old * F.element_at(loadings, claims + 1) + 0.5)
+    new = F.when(claims > 0, loaded).otherwise(F.floor((old * BM_STEP_PERCENT + 50) / 100))
+    held = F.when(old.isNotNull(), F.least(F.greatest(new, F.lit(BM_FLOOR)), F.lit(BM_CEILING))).cast("int")
+    return base.select("idpol", F.col("claim_count").cast("long"), "bonus_malus", held.alias("next_bonus_malus")).withColumns(
+        {"bm_band": bonus_malus_band("bonus_malus"), "next_bm_band": bonus_malus_band("next_bonus_malus")}
+    )
+
+
 def years_to_bonus_floor(staged: DataFrame, **path_args) -> DataFrame:
     """Claim-free years each starting coefficient in the book needs to reach the floor.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratebook.operators import cleaning, experience, faults, quality, reports
+from ratebook.operators import analysis, cleaning, experience, faults, quality, reports
 from ratebook.plans.book import PricingBook
 from ratebook.sources.files import write_sorted_csv
 from ratebook.sources.schemas import MART_KEYS
@@ -138,6 +138,12 @@ def mart_by_region_x_bonus_malus(spark: SparkSession, folder: str, warehouse=Non
     return _publish(_warehouse(spark, folder, warehouse), mart, "mart_region_x_bonus_malus", [YEAR])
 
 
+def renew_bonus_malus(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
+    """Move every policy's bonus-malus on by one year from its claims, and store the renewed book."""
+    renewed = analysis.renew_bonus_malus(PricingBook.open(spark, folder).base)
+    return _publish(_warehouse(spark, folder, warehouse), renewed, "renewed_policies")
+
+
 def _with_stored_cells(wh: Warehouse, book: PricingBook) -> PricingBook:
     """The book with its rating cells (a few hundred rows) written once, so that all marts share one staging pass."""
     return book.with_tables(rating_cells=_publish(wh, book.rating_cells, "rating_cells"))
@@ -186,6 +192,27 @@ def record_row_baseline(wh: Warehouse, staged_rows: int) -> None:
     wh.replace(wh.spark.createDataFrame([(int(staged_rows),)], "baseline bigint"), BASELINE_TABLE)
 
 
+MONITOR_TABLE = "monitor_row_counts"
+
+
+def monitor_row_count(wh: Warehouse, staged: DataFrame, delivery: int) -> DataFrame:
+    """Judge a delivery's staged row count, log the outcome, and return the log.
+
+    The baseline is the largest count of the earlier deliveries that passed, so
+    small losses add up to a failure. Below 90% of it a delivery fails; without
+    a baseline it passes. Judging a delivery again replaces its own entry.
+    """
+    schema = "delivery int, row_count long, baseline long, floor long, passed boolean"
+    log = wh.spark.read.schema(schema).parquet(wh.path(MONITOR_TABLE)) if wh.exists(MONITOR_TABLE) else None
+    earlier = log.where((F.col("delivery") < delivery) & F.col("passed")) if log else None
+    baseline = earlier.agg(F.max("row_count")).first()[0] if earlier else None
+    floor = None if baseline is None else baseline * 9 // 10
+    rows = staged.count()
+    entry = wh.spark.createDataFrame([(delivery, rows, baseline, floor, floor is None or rows >= floor)], schema)
+    wh.replace_partitions(entry.coalesce(1), MONITOR_TABLE, ["delivery"])
+    return wh.read_like(MONITOR_TABLE, entry)
+
+
 def blocking_checks(
     staged_policies: DataFrame,
     age_mart: DataFrame,

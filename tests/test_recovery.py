@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from ratebook.operators import cleaning, faults
+from ratebook.operators import analysis, cleaning, faults
 from ratebook.operators.positions import SortedValues
 from ratebook.plans import build
 from ratebook.plans.book import PricingBook
@@ -115,3 +117,19 @@ def test_every_policy_row_is_staged_or_rejected_once(spark, monkeypatch):
     assert found.columns == [*RAW_POLICY_COLUMNS, "reason"]
     counts = {(r["IDpol"], r["reason"]): r["count"] for r in found.groupBy("IDpol", "reason").count().collect()}
     assert counts == {(1, "duplicate"): 50, (2, "duplicate"): 1, (4, "duplicate"): 1, (4, "driver_age"): 1}
+
+
+def test_small_losses_add_up_to_a_failed_delivery(spark, wh):
+    for number, rows_ in enumerate([80, 100, 94, 88, 100], 1):
+        log = build.monitor_row_count(wh, spark.range(rows_), number)
+    expected = [(1, 80, None, None, True), (2, 100, 80, 72, True), (3, 94, 100, 90, True), (4, 88, 100, 90, False), (5, 100, 100, 90, True)]
+    assert sorted(rows(log)) == expected
+    assert sorted(rows(build.monitor_row_count(wh, spark.range(94), 3))) == expected
+
+
+def test_renewed_bonus_malus_equals_exact_fractions(spark):
+    made = [(i, n, bm) for i, (n, bm) in enumerate(itertools.product([0, 1, 2, 3, 5, 9000], [None, 49, 50, 54, 56, 70, 100, 130, 350, 400]))]
+    base = spark.createDataFrame(made, "idpol long, claim_count long, bonus_malus int")
+    for idpol, n, old, new, _, _ in analysis.renew_bonus_malus(base).collect():
+        exact = old and old * (Fraction(5, 4) ** min(n, 50) if n else Fraction(19, 20))
+        assert new == (exact and min(350, max(50, math.floor(exact + Fraction(1, 2))))), (n, old)
