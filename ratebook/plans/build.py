@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratebook.operators import analysis, cleaning, experience, faults, quality, reports
+from ratebook.operators import analysis, cleaning, experience, faults, quality, reports, tariff
 from ratebook.plans.book import PricingBook
 from ratebook.sources.files import write_sorted_csv
 from ratebook.sources.schemas import MART_KEYS
@@ -138,6 +138,19 @@ def mart_by_region_x_bonus_malus(spark: SparkSession, folder: str, warehouse=Non
     return _publish(_warehouse(spark, folder, warehouse), mart, "mart_region_x_bonus_malus", [YEAR])
 
 
+def policy_risk_premium(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
+    """Fit the tariff on the whole book, price every staged policy with it and store the priced book.
+
+    The staged policies are held while the tariff is fitted, so pricing does not stage them again.
+    """
+    held, frames = PricingBook.open(spark, folder).hold()
+    try:
+        priced = tariff.price_policies(held.base, tariff.fit_tariff(held.rating_cells))
+        return _publish(_warehouse(spark, folder, warehouse), priced, "priced_policies")
+    finally:
+        PricingBook.release(frames)
+
+
 def renew_bonus_malus(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
     """Move every policy's bonus-malus on by one year from its claims, and store the renewed book."""
     renewed = analysis.renew_bonus_malus(PricingBook.open(spark, folder).base)

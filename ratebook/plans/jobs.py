@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import analysis, cleaning, experience, losses, quality, reports
+from ratebook.operators import analysis, cleaning, experience, losses, quality, reports, tariff
 from ratebook.plans.book import PricingBook
 
 # ---------------------------------------------------------------------------
@@ -116,6 +116,23 @@ def burning_cost_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.burning_cost_intervals(PricingBook.open(spark, folder).base)
 
 
+def rating_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver-age, vehicle-age and bonus-malus relativities, fitted jointly, beside the one-way ones."""
+    return tariff.rating_factors(PricingBook.open(spark, folder).rating_cells)
+
+
+def tariff_backtest(
+    spark: SparkSession, folder: str, fit_years: tuple[int, ...] = (2017, 2018), test_year: int = 2019
+) -> DataFrame:
+    """Expected against actual losses of the latest year under a tariff fitted on the years before."""
+    return tariff.tariff_backtest(PricingBook.open(spark, folder).rating_cells, fit_years, test_year)
+
+
+def factor_interaction_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of all pairs of rating factors that cost more or less than the two factors alone imply."""
+    return tariff.factor_interactions(PricingBook.open(spark, folder).base)
+
+
 def portfolio_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Raw and capped burning cost, exposure and claim counts per accident year."""
     return reports.portfolio_trend_by_year(PricingBook.open(spark, folder).base)
