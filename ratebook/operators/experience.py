@@ -91,11 +91,15 @@ def rollup_cells(cells: DataFrame, dims: list[str]) -> DataFrame:
     )
 
 
-def cell_measures(cells: DataFrame, dims: list[str], rounded: bool = True) -> DataFrame:
-    """Mart measures from unrounded cells; relativity against the totals over all cells."""
-    cells = _with_book_totals(cells, {"_book_loss": "_loss", "_book_exposure": "_exposure"})
+def cell_measures(
+    cells: DataFrame, dims: list[str], rounded: bool = True, book_cost: Column | None = None
+) -> DataFrame:
+    """Mart measures from unrounded cells; relativity against ``book_cost``, else the totals over all cells."""
+    if book_cost is None:
+        cells = _with_book_totals(cells, {"_book_loss": "_loss", "_book_exposure": "_exposure"})
+        book_cost = ratio("_book_loss", "_book_exposure")
     bc = ratio("_loss", "_exposure")
-    rel = F.try_divide(bc, ratio("_book_loss", "_book_exposure"))
+    rel = F.try_divide(bc, book_cost)
     measures = {
         "earned_exposure": F.col("_exposure"),
         "total_capped_losses": F.col("_loss"),
@@ -125,10 +129,10 @@ def segment_experience(
     """
     dims = list(dims)
     if set(dims) <= set(RATING_GRID):
-        cells = rollup_cells(rating_cells(base, loss), dims)
-    else:
-        cells = experience_cells(base, dims, loss)
-    return cell_measures(cells, dims, rounded)
+        return cell_measures(rollup_cells(rating_cells(base, loss), dims), dims, rounded)
+    # Free dimensions can have very many cells: they take the book's cost from a subquery and never meet in one task.
+    book_cost = base.agg(ratio(F.sum(loss), F.sum("exposure"))).scalar()
+    return cell_measures(experience_cells(base, dims, loss), dims, rounded, book_cost)
 
 
 def _typed_mart(df: DataFrame, keys: list[str]) -> DataFrame:

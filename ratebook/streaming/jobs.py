@@ -51,17 +51,23 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def _run(agg: DataFrame, wh: Warehouse, name: str, handler, available_now: bool = True):
     spark = agg.sparkSession
-    if not spark.conf.get(STATE_STORE_CONF, None) or spark.conf.get(STATE_STORE_CONF).endswith(
-        "HDFSBackedStateStoreProvider"
-    ):
-        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", wh.progress_path(name))
         .foreachBatch(handler)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    # A query copies the session's settings when it starts, so the caller's own can be put back at once.
+    chosen = spark.conf.get(STATE_STORE_CONF, None)
+    if not chosen or chosen.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        query = writer.start()
+    finally:
+        if chosen:
+            spark.conf.set(STATE_STORE_CONF, chosen)
+        else:
+            spark.conf.unset(STATE_STORE_CONF)
     if available_now:
         query.awaitTermination()
     return query
