@@ -12,7 +12,8 @@
 
 Sets of up to 48 shingles are searched exactly. For larger ones the sketch holds 21 common shingles of any two similar
 sets but for a chance below 1e-11. Similarity itself is always taken from the whole sets. Null texts and texts without
-words have an empty set and are linked with nothing.
+words have an empty set and are linked with nothing. Ids name documents: rows that share one are one document, which stays
+or goes as a whole, and rows without one always stay.
 """
 
 from __future__ import annotations

@@ -64,6 +64,6 @@ def ordered_conversations(messages: DataFrame) -> DataFrame:
     """
     parents = saved(replies(messages))
     placed = parents.join(threads(parents), ["conv_id", "turn"])
-    return messages.join(placed, ["conv_id", "turn"], "left").select(
+    return messages.select("conv_id", "turn", "role", "text").join(placed, ["conv_id", "turn"], "left").select(
         "conv_id", "turn", "role", own_text(F.coalesce("text", F.lit(""))).alias("text"), "reply_to", F.coalesce("root", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth")
     )
