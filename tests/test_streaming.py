@@ -75,6 +75,8 @@ def test_streams_catch_up_with_late_files_and_restarts(spark, scratch, arriving_
     # A restart with nothing new leaves the stored results as they are.
     again = streaming.streaming_mart_by_age(spark, folder, warehouse=wh)
     assert_same_rows(rows(again), rows(mart))
+    # The state store that these streams choose is theirs alone.
+    assert spark.conf.get(streaming.STATE_STORE_CONF, None) is None
 
 
 @pytest.mark.parametrize("book", ["sf0.001", "odd"])
