@@ -28,8 +28,16 @@ CLASSES = (
     ("^[0-9a-z]+$|^[0-9A-Z]+$", "[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", 3.6),
     ("^[A-Za-z0-9+/_=-]+$", "(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", 3.7),
 )
-#: Strings that look random but are known: identifiers with dashes, counting alphabets, documentation examples.
-ALLOWED = "^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|(?i:example|0123456789|abcdefghij)|/.*/.*/"
+#: Whole strings that look random but are known: identifiers with dashes, counting alphabets, a documentation example.
+ALLOWED = (
+    "^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$"
+    "|^(?i:0123456789|abcdef(?:ghij(?:klmnopqrstuvwxyz)?)?|[+/_=-])++$"
+    "|^wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY$"
+)
+#: Strings with this many slashes are paths, unless a part is no name.
+PATH = "/[^/]*+/[^/]*+/"
+#: What names of words and numbers (``v2``, ``2nd``, ``LongName``) do not have, but random strings do.
+NO_NAME = "[0-9][A-Za-z]+[0-9]|[0-9][A-Za-z]{3}|[a-z][A-Z](?![a-z])"
 
 
 def _spans(text: Column, pattern: str, kind: int, wanted) -> Column:
@@ -69,12 +77,19 @@ def highest_entropy(text: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), first, step, lambda x: F.log2(F.lit(window)) - x["least"] / window)
 
 
+def reaches(text: Column, least: float, block: int = 200) -> Column:
+    """Whether a window of the string has ``least`` bits; long strings are read in blocks, up to the first that has."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)), F.lit(block))
+    return F.exists(F.transform(starts, lambda at: F.substring(text, at, F.lit(block + WINDOW - 1))), lambda part: highest_entropy(part) >= least)
+
+
 def looks_random(text: Column) -> Column:
     """Whether an unbroken string reaches the entropy of its character class and is not on the allow list."""
     verdict = F.lit(False)
     for alphabet, needs, least in reversed(CLASSES):
-        verdict = F.when(text.rlike(alphabet), F.when(text.rlike(needs), highest_entropy(text) >= least).otherwise(False)).otherwise(verdict)
-    return F.when(text.rlike("[0-9]"), F.when(text.rlike(ALLOWED), False).otherwise(verdict)).otherwise(False)
+        verdict = F.when(text.rlike(alphabet), F.when(text.rlike(needs), reaches(text, least)).otherwise(False)).otherwise(verdict)
+    known = text.rlike(ALLOWED) | (text.rlike(PATH) & ~text.rlike(NO_NAME))
+    return F.when(text.rlike("[0-9]"), F.when(known, False).otherwise(verdict)).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:

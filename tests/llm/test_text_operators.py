@@ -101,6 +101,23 @@ def test_secrets_and_redaction(spark):
     assert clean[1] == 'é [SECRET]" [SECRET]' and clean[3] is None and clean[6] == "plain words only"
 
 
+def entropy_finds(spark, strings: list[str]) -> list[str]:
+    """The strings, each a text of its own, that the entropy scan finds whole."""
+    rows = spark.createDataFrame([(i, f"see {x} here") for i, x in enumerate(strings)], "doc_id long, text string")
+    found = {row["doc_id"]: [(x["start"], x["kind"], x["end"]) for x in row["secrets"]] for row in secret_scan.find_secrets(rows).collect()}
+    return [x for i, x in enumerate(strings) if (4, 3, 4 + len(x)) in found[i]]
+
+
+def test_random_keys_may_have_slashes_and_known_words(spark):
+    r = random.Random(8)
+    base64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    made = ["".join(r.choices(base64, k=n)) for n in (40, 64, 88, 344) for _ in range(50)]  # made-up keys
+    made += [made[0][:20] + word + made[0][20:] for word in ("example", "0123456789")]
+    assert entropy_finds(spark, made) == made
+    harmless = ["/src/main/java/LongName2/v2/2nd_Part", "/en/Travel/guides-2024/Summer/", base64, "123e4567-e89b-12d3-a456-426614174000"]
+    assert entropy_finds(spark, harmless) == []
+
+
 def test_fingerprints(docs, texts):
     rows = {row["doc_id"] // 3: row for row in fingerprints.compared_with_edit(docs).collect()}
     assert len(rows) == len(texts)
