@@ -34,6 +34,8 @@ ALLOWED = (
     "|^(?i:0123456789|abcdef(?:ghij(?:klmnopqrstuvwxyz)?)?|[+/_=-])++$"
     "|^wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY$"
 )
+#: Characters that join the parts of a string; a key may have them before, between or after its own characters.
+JOINTS = "[+/_=-]+"
 #: Strings with this many slashes are paths, unless a part is no name.
 PATH = "/[^/]*+/[^/]*+/"
 #: What names of words and numbers (``v2``, ``2nd``, ``LongName``) do not have, but random strings do.
@@ -84,12 +86,22 @@ def reaches(text: Column, least: float, block: int = 200) -> Column:
 
 
 def looks_random(text: Column) -> Column:
-    """Whether an unbroken string reaches the entropy of its character class and is not on the allow list."""
-    verdict = F.lit(False)
-    for alphabet, needs, least in reversed(CLASSES):
-        verdict = F.when(text.rlike(alphabet), F.when(text.rlike(needs), reaches(text, least)).otherwise(False)).otherwise(verdict)
-    known = text.rlike(ALLOWED) | (text.rlike(PATH) & ~text.rlike(NO_NAME))
-    return F.when(text.rlike("[0-9]"), F.when(known, False).otherwise(verdict)).otherwise(False)
+    """Whether an unbroken string reaches the entropy of its character class and is not on the allow list.
+
+    Unless it consists of names, a string with joints also counts if it does so without them, or if one of its parts does.
+    """
+
+    def verdict(string: Column) -> Column:
+        out = F.lit(False)
+        for alphabet, needs, least in reversed(CLASSES):
+            out = F.when(string.rlike(alphabet), F.when(string.rlike(needs), reaches(string, least)).otherwise(False)).otherwise(out)
+        return out
+
+    named = ~text.rlike(NO_NAME)
+    parts = F.concat(F.array(F.regexp_replace(text, JOINTS, "")), F.split(text, JOINTS))
+    inside = F.when(named | ~text.rlike(JOINTS), False).otherwise(F.exists(parts, verdict))
+    known = text.rlike(ALLOWED) | (text.rlike(PATH) & named)
+    return F.when(text.rlike("[0-9]"), F.when(known, False).otherwise(verdict(text) | inside)).otherwise(False)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:

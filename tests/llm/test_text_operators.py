@@ -118,6 +118,16 @@ def test_random_keys_may_have_slashes_and_known_words(spark):
     assert entropy_finds(spark, harmless) == []
 
 
+def test_random_keys_of_one_case_may_have_joints(spark):
+    r = random.Random(9)
+    small, large, hexadecimal = "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "abcdef0123456789"
+    made = [start + "".join(r.choices(letters, k=32)) for start, letters in (("key-", small), ("KEY_", large), ("id=", small)) for _ in range(50)]  # made-up keys
+    made += ["key-" + "".join(r.choices(hexadecimal, k=28)) for _ in range(50)]
+    made += ["-".join("".join(r.choices(small, k=8)) for _ in range(4)) for _ in range(50)]
+    assert len(entropy_finds(spark, made)) >= 0.97 * len(made)  # a few random strings stay below the limits by chance
+    assert entropy_finds(spark, ["guide-to-the-quiet-gardens-2024", "the_2nd_edition_of_our_handbook_v2", "2024-01-15_12-30-45_backup"]) == []
+
+
 def test_fingerprints(docs, texts):
     rows = {row["doc_id"] // 3: row for row in fingerprints.compared_with_edit(docs).collect()}
     assert len(rows) == len(texts)
