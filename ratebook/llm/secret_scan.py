@@ -3,7 +3,7 @@
 The first three kinds are patterns. The fourth slides a window over long unbroken strings and keeps those whose window
 reaches the Shannon entropy that random strings of the same character class have; the entropy is carried from window
 to window by the counts of the character that enters and of the one that leaves. Known harmless strings are passed
-over. Only strings not already found by a pattern are added.
+over. What a pattern has found is left out of the strings; what stands beside it is scored by itself.
 
 Spans are in code points, the end exclusive. Null and empty texts have none. Everything runs as SQL expressions.
 """
@@ -104,6 +104,19 @@ def looks_random(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.when(known, False).otherwise(verdict(text) | inside)).otherwise(False)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of the spans, which are in order of their starts and may overlap."""
+
+    def step(state: Column, span: Column) -> Column:
+        first = F.greatest(state["at"], span["start"])
+        last = F.greatest(state["at"], span["end"])
+        return F.struct(last.alias("at"), F.concat(state["text"], F.substring(text, state["at"] + 1, first - state["at"]), F.repeat(F.lit(" "), last - first)).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    rest = lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+
+
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
     """Add an array of spans (start, kind as a place in ``KINDS``, end), ordered by start and kind."""
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
@@ -112,9 +125,9 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
         _spans(whole, ACCESS, 1, lambda found: F.lit(True)),
         _spans(whole, HEX, 2, lambda found: F.lit(True)),
     )
-    found = docs.withColumn(into, F.struct(base.alias("base"), _spans(whole, UNBROKEN, 3, looks_random).alias("more")))
-    apart = lambda span: ~F.exists(F.col(into)["base"], lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
-    return found.withColumn(into, F.array_sort(F.concat(F.col(into)["base"], F.filter(F.col(into)["more"], apart))))
+    found = docs.withColumn(into, F.array_sort(base))
+    found = found.withColumn(into, F.struct(F.col(into).alias("base"), _blanked(whole, F.col(into)).alias("rest")))
+    return found.withColumn(into, F.array_sort(F.concat(F.col(into)["base"], _spans(F.col(into)["rest"], UNBROKEN, 3, looks_random))))
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:

@@ -128,6 +128,15 @@ def test_random_keys_of_one_case_may_have_joints(spark):
     assert entropy_finds(spark, ["guide-to-the-quiet-gardens-2024", "the_2nd_edition_of_our_handbook_v2", "2024-01-15_12-30-45_backup"]) == []
 
 
+def test_secret_key_beside_an_access_key(spark):
+    access, secret = "AKIA" + "ABCDEFGH12345678", "q8Zr2LkV9pTn4WsY7bHd3mXc6JfG1aQe5RtU0iOz"  # made up for the test
+    rows = spark.createDataFrame([(i, f"é {access}{joint}{secret} end") for i, joint in enumerate("/=+_-")] + [(9, f"{secret}/{access} password={secret}")], "doc_id long, text string")
+    found = {row["doc_id"]: [(x["start"], x["kind"], x["end"]) for x in row["secrets"]] for row in secret_scan.find_secrets(rows).collect()}
+    assert all(found[i] == [(2, 1, 22), (22, 3, 63)] for i in range(5))
+    assert found[9] == [(0, 3, 41), (41, 1, 61), (62, 0, 111)]
+    assert all(secret not in row["text"] for row in secret_scan.redact(rows).collect())
+
+
 def test_fingerprints(docs, texts):
     rows = {row["doc_id"] // 3: row for row in fingerprints.compared_with_edit(docs).collect()}
     assert len(rows) == len(texts)
