@@ -1,9 +1,10 @@
 """Conversations put in reply order, without the quotations in their messages.
 
-Lines that begin with ``>`` quote; the number of marks is the level. Quoted lines are normalised and hashed and joined
-to the first message of the conversation that has the line as its own. The message that most lines of the first level
-come from is the one replied to (of equals, the latest). Replies form threads; a message's thread and depth give the
-reading order.
+Lines that begin with ``>`` quote; the number of marks is the level. The lines of all levels are normalised and hashed
+and joined to the first message of the conversation that has the line as its own. The message that most lines of the
+shallowest level with any such message come from is the one replied to (of equals, the latest). If several messages have
+the line, the first that quotes what the deeper levels quote is taken. Replies form threads; a message's thread and depth
+give the reading order.
 
 Messages without quotations begin threads of their own. Null texts count as empty, repeated messages are kept, and rows
 without a conversation or turn are linked with nothing. Everything runs as SQL expressions.
@@ -34,14 +35,31 @@ def own_text(text: Column) -> Column:
     return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.startswith(line, F.lit(">"))), "\n"))
 
 
+def _most_quoted(lines: DataFrame, *by: str) -> DataFrame:
+    """``origin``, the earlier message that most of the quoted lines come from (of equals, the latest)."""
+    votes = lines.where("origin < turn").groupBy("conv_id", "turn", *by, "origin").agg(F.sum("times").alias("votes"))
+    return votes.groupBy("conv_id", "turn", *by).agg(F.max(F.struct("votes", "origin"))["origin"].alias("origin"))
+
+
 def replies(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``reply_to`` of the messages that quote an earlier one."""
     lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line")).select("conv_id", "turn", level(F.col("line")).alias("level"), line_key(F.col("line")).alias("key"))
-    lines = lines.where(F.col("key") != F.xxhash64(F.lit("")))
-    first = lines.where("level = 0").groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
-    quoted = lines.where("level = 1").groupBy("conv_id", "turn", "key").agg(F.count("*").alias("times"))
-    votes = quoted.join(first, ["conv_id", "key"]).where("origin < turn").groupBy("conv_id", "turn", "origin").agg(F.sum("times").alias("votes"))
-    return votes.groupBy("conv_id", "turn").agg(F.max(F.struct("votes", "origin"))["origin"].alias("reply_to"))
+    lines = saved(lines.where(F.col("key") != F.xxhash64(F.lit(""))).groupBy("conv_id", "turn", "level", "key").agg(F.count("*").alias("times")))
+    own = lines.where("level = 0")
+    first = own.groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
+    quoted = lines.where("level > 0").join(first, ["conv_id", "key"])
+    levels = F.sort_array(F.collect_list(F.struct("level", "origin")))
+    sources = _most_quoted(quoted, "level").groupBy("conv_id", "turn").agg(levels.alias("levels"))
+    sources = saved(sources.select("conv_id", "turn", F.col("levels")[0]["level"].alias("level"), F.col("levels")["origin"].alias("origins")))
+
+    # A message's quotations are one level deeper where it is quoted, and the deepest may be missing there.
+    beginnings = F.transform(F.sequence(F.lit(1), F.size("origins")), lambda n: F.slice("origins", F.lit(1), n))
+    quoting = own.join(sources.select("conv_id", "turn", F.explode(beginnings).alias("deeper")), ["conv_id", "turn"])
+    quoting = quoting.groupBy("conv_id", "key", "deeper").agg(F.min("turn").alias("fitting"))
+    nearest = quoted.join(sources.withColumn("deeper", F.expr("slice(origins, 2, size(origins))")), ["conv_id", "turn", "level"])
+    fitted = nearest.join(quoting, ["conv_id", "key", "deeper"], "left")
+    origin = F.when(F.col("fitting") < F.col("turn"), F.col("fitting")).otherwise(F.col("origin"))
+    return _most_quoted(fitted.withColumn("origin", origin)).withColumnRenamed("origin", "reply_to")
 
 
 def threads(parents: DataFrame) -> DataFrame:

@@ -244,6 +244,17 @@ def test_replies_follow_quotations(spark):
     assert found == {0: ("Hello there\nHow are  you?", None, 0, 0), 1: ("Fine", 0, 0, 1), 2: ("Good", 1, 0, 2), 3: ("Again", 0, 0, 1), 4: ("", None, 4, 0)}
 
 
+def test_replies_follow_deeper_quotations(spark):
+    # Made-up exchanges: in the first, the message in between has no text of its own; in the second, two have the same text.
+    talks = [
+        ["Any news?", "> Any news?", ">\n>> Any news?\nNone yet"],
+        ["Red?", "> Red?\nyes", "Blue?", "> Blue?\nyes", "> yes\n>> Red?\nhm", "> yes\n>> Blue?\nhm", "> hm\n>> yes\n>>> Blue?\nwell", "> hm\n>> yes\nso", "> yes\nfine"],
+    ]
+    rows = [(conversation, turn, "user", text) for conversation, texts in enumerate(talks) for turn, text in enumerate(texts)]
+    found = {(row["conv_id"], row["turn"]): row["reply_to"] for row in quotations.replies(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    assert found == {(0, 1): 0, (0, 2): 0, (1, 1): 0, (1, 3): 2, (1, 4): 1, (1, 5): 3, (1, 6): 5, (1, 7): 4, (1, 8): 1}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for result in (quality_rules.ledger(none), jaccard_join.similar_documents(none), secret_scan.redact(none), fingerprints.compared_with_edit(none), quality_rules.keep_good(none)):
