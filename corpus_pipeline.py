@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 from ratebook.llm import jaccard_join, packing, quality_rules, secret_scan, storage, toxicity
 
 
+#: Number of each row's own, which tells rows apart that share an id or have none.
+ROW = "_row"
+
+
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
     return quality_rules.keep_good(docs)
 
 
 def civil(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are not toxic."""
-    return toxicity.keep_civil(docs, toxicity.fit_on(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    """Documents that are not toxic, with their rows numbered for the next stage."""
+    kept = toxicity.keep_civil(docs, toxicity.fit_on(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return jaccard_join.keep_first_of_similar(docs)
+    return jaccard_join.keep_one_row_of_similar(docs, ROW)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@
 Sets of up to 48 shingles are searched exactly. For larger ones the sketch holds 21 common shingles of any two similar
 sets but for a chance below 1e-11. Similarity itself is always taken from the whole sets. Null texts and texts without
 words have an empty set and are linked with nothing. Ids name documents: rows that share one are one document, which stays
-or goes as a whole, and rows without one always stay.
+or goes as a whole, and rows without one always stay. ``keep_one_row_of_similar`` decides row by row instead.
 """
 
 from __future__ import annotations
@@ -179,6 +179,17 @@ def keep_first_of_similar(docs: DataFrame) -> DataFrame:
     return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
 
 
+def keep_one_row_of_similar(docs: DataFrame, row: str) -> DataFrame:
+    """Exactly one row of each group of similar ones, the first by id, also where ids are repeated or missing.
+
+    ``row`` is a column with a stored number of each row's own; it is left out of the result.
+    """
+    found = similar_documents(docs.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    first = docs.select(row, "doc_id").join(found, row).groupBy("component_id").agg(F.min(order)["row"].alias(row))
+    return docs.join(first.select(row), row, "left_semi").drop(row)
+
+
 def document_links(spark: SparkSession, folder: str) -> DataFrame:
     """Class id of every document."""
     return similar_documents(spark.read.parquet(f"{folder}/documents.parquet"))

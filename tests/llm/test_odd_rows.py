@@ -44,6 +44,13 @@ def test_repeated_rows_are_one_document_to_the_join(docs):
     assert kept[2] == 0 and kept[1] == 2 and all(kept[i] == 1 for i in (3, 4, 5, 6))
 
 
+def test_one_row_of_similar_ones_stays(spark):
+    other = " ".join(f"other{i}" for i in range(60))
+    rows = [(0, 1, LONG), (1, 1, LONG), (2, None, LONG), (3, 2, LONG + " more"), (4, 2, other), (5, None, other), (6, None, None), (7, None, None)]
+    kept = jaccard_join.keep_one_row_of_similar(spark.createDataFrame(rows, "row long, doc_id long, text string"), "row")
+    assert Counter(map(tuple, kept.collect())) == {(1, LONG): 1, (2, other): 1, (None, None): 2}
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
 def test_tokenizing_operators_keep_every_row(docs):
     every = Counter(row[0] for row in ROWS)
@@ -74,4 +81,4 @@ def test_pipeline_on_odd_and_empty_tables(spark, scratch, docs, rows):
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(1, None, 0), (2, None, None), (None, None, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     packed = ids(corpus_pipeline.run(spark, folder))
-    assert packed == ({None: 1, 1: 2} if rows == "odd" else {})
+    assert packed == ({1: 1} if rows == "odd" else {})
