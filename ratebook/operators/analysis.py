@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.bands import bonus_malus_band
 from ratebook.functions.numeric import ratio, round_half_away
+from ratebook.operators.experience import rollup_cells
 
 # Claim-free bonus-malus rule: each claim-free year multiplies the coefficient
 # by 95%, never going below the floor of 50, for at most 25 years.
@@ -252,3 +253,64 @@ def outlier_cells(
         "policy_count",
         F.col("earned_exposure").alias("earned_exposure_py"),
     ).orderBy(F.col("ratio_to_band_avg").desc(), "accident_year", "age_band", "veh_age_band")
+
+
+def credibility_burning_cost(cells: DataFrame, dims: tuple[str, ...] = ("age_band", "veh_age_band")) -> DataFrame:
+    """Pull each segment's burning cost towards the book's as far as its own experience is unreliable; unrounded.
+
+    ``cells`` are unrounded rating-grid cells. How much a segment's cost varies from year to year, against how much the
+    segments differ, gives the weight of its own experience (Buhlmann-Straub). The weight is 0 where the segments do not
+    differ or that cannot be computed. The windows run over the segments, a few dozen.
+    """
+    dims, book = list(dims), Window.partitionBy()
+    exposure, cost = F.col("_exposure"), ratio("_loss", "_exposure")
+    yearly = rollup_cells(cells, ["accident_year", *dims])
+    own_cost = ratio(F.sum("_loss").over(Window.partitionBy(*dims)), F.sum("_exposure").over(Window.partitionBy(*dims)))
+    yearly = yearly.withColumn("_apart", exposure * F.pow(cost - own_cost, F.lit(2)))
+    segments = yearly.groupBy(*dims).agg(*[F.sum(x).alias(x) for x in ("policy_count", "_exposure", "_loss", "_apart")], F.count(F.lit(1)).alias("_years"))
+    total = lambda x: F.sum(x).over(book)
+    n = F.count(F.lit(1)).over(book)
+    segments = segments.withColumns({"_cost": cost, "_book_cost": ratio(total("_loss"), total("_exposure")), "_within": F.try_divide(total("_apart"), total("_years") - n)})
+    between = F.try_divide(
+        total(exposure * F.pow(F.col("_cost") - F.col("_book_cost"), F.lit(2))) - (n - 1) * F.col("_within"),
+        F.when(n > 1, total("_exposure") - F.try_divide(total(exposure * exposure), total("_exposure"))),
+    )
+    segments = segments.withColumn("_between", F.greatest(F.coalesce(between, F.lit(0.0)), F.lit(0.0)))
+    weight = F.when(F.col("_between") > 0, F.col("_between") * exposure / (F.col("_between") * exposure + F.col("_within"))).otherwise(0.0)
+    return segments.withColumn("credibility", weight).select(
+        *dims,
+        F.col("policy_count").cast("long").alias("policy_count"),
+        exposure.alias("earned_exposure"),
+        F.col("_cost").alias("burning_cost_capped"),
+        "credibility",
+        (F.col("credibility") * F.col("_cost") + (1 - F.col("credibility")) * F.col("_book_cost")).alias("credibility_cost"),
+    )
+
+
+def movement_drivers(
+    cells: DataFrame, base_year: int = 2017, current_year: int = 2019, dims: tuple[str, ...] = ("age_band", "veh_age_band", "bm_band")
+) -> DataFrame:
+    """Split the change in the book's burning cost between two years into mix and cost, segment by segment; unrounded.
+
+    A segment adds to the mix effect when more of the book moves where costs are above average, and to the cost effect
+    when its own cost changes. A segment absent in one year keeps its cost of the other. All effects add up to the book's
+    change; without policies in either year there are no rows. The window runs over the segments, 140 at most.
+    """
+    years, book = (base_year, current_year), Window.partitionBy()
+    of = lambda column, year: F.sum(F.when(F.col("accident_year") == year, F.col(column)))
+    sums = [of(column, year).alias(f"{column}_{year}") for column in ("_exposure", "_loss") for year in years]
+    segments = cells.where(F.col("accident_year").isin(*years)).groupBy(*dims).agg(*sums)
+    for year in years:
+        exposure, loss = F.col(f"_exposure_{year}"), F.col(f"_loss_{year}")
+        whole = F.sum(exposure).over(book)
+        segments = segments.withColumns(
+            {f"share_{year}": F.coalesce(exposure / whole, F.lit(0.0)), f"bc_{year}": ratio(loss, exposure), f"_book_{year}": F.sum(loss).over(book) / whole}
+        )
+    (share_old, share_new), (old, new), (book_old, book_new) = ([F.col(f"{name}_{year}") for year in years] for name in ("share", "bc", "_book"))
+    filled_old, filled_new = F.coalesce(old, new), F.coalesce(new, old)
+    mix = (share_new - share_old) * ((filled_old + filled_new) / 2 - (book_old + book_new) / 2)
+    return (
+        segments.where(book_old.isNotNull() & book_new.isNotNull())
+        .withColumns({"mix_effect": mix, "cost_effect": (share_old + share_new) / 2 * (filled_new - filled_old)})
+        .select(*dims, *[f"{name}_{year}" for name in ("share", "bc") for year in years], "mix_effect", "cost_effect")
+    )

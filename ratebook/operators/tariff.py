@@ -153,6 +153,31 @@ def price_policies(base: DataFrame, tariff: Tariff) -> DataFrame:
     )
 
 
+def rate_change_impact(base: DataFrame, cells: DataFrame, latest_year: int, tolerance: float = 0.20) -> DataFrame:
+    """Every policy of ``latest_year`` under the tariff fitted on earlier years and under one fitted on all; unrounded.
+
+    Without a ratio of the premiums (the current one is 0), any new premium calls for an increase. Without earlier
+    policies there is no current tariff, and only the new premium is given.
+    """
+    cells = gathered(cells)
+    earlier = cells.where(F.col("accident_year") < latest_year)
+    current = F.lit(None).cast("double") if earlier.isEmpty() else fit_tariff(earlier).premium()
+    new = fit_tariff(cells).premium()
+    change = F.col("premium_ratio")
+    action = (
+        F.when(F.col("current_premium").isNull(), F.lit(None))
+        .when(F.coalesce(change > 1 + tolerance, F.col("new_premium") > 0), F.lit("rate increase indicated"))
+        .when(change < 1 - tolerance, F.lit("rate reduction opportunity"))
+        .otherwise(F.lit("within tolerance"))
+    )
+    return (
+        with_rating_bands(base.where(F.col("accident_year") == latest_year))
+        .select("idpol", *FACTORS, current.alias("current_premium"), new.alias("new_premium"))
+        .withColumn("premium_ratio", F.try_divide("new_premium", "current_premium"))
+        .withColumn("pricing_action", action)
+    )
+
+
 def tariff_backtest(cells: DataFrame, fit_years: tuple[int, ...], test_year: int, groups: int = 10) -> DataFrame:
     """Expected against actual losses of ``test_year``, priced by a tariff fitted on ``fit_years`` alone.
 

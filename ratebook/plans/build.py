@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ratebook.operators import analysis, cleaning, experience, faults, quality, reports, tariff
+from ratebook.operators import analysis, cleaning, drift, experience, faults, quality, reports, tariff
 from ratebook.plans.book import PricingBook
 from ratebook.sources.files import write_sorted_csv
 from ratebook.sources.schemas import MART_KEYS
@@ -38,6 +38,10 @@ MART_TABLES = {
 BASELINE_TABLE = "_monitor_row_baseline"
 
 
+# Profiles of deliveries, and the value counts of their text columns.
+PROFILE_TABLES = {"delivery_profiles": drift.PROFILE, "delivery_values": drift.VALUES}
+
+
 def _warehouse(spark: SparkSession, folder: str, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse.for_book(spark, folder)
 
@@ -151,6 +155,28 @@ def policy_risk_premium(spark: SparkSession, folder: str, warehouse=None) -> Dat
         PricingBook.release(frames)
 
 
+def rate_change_impact(spark: SparkSession, folder: str, latest_year: int = 2019, warehouse=None) -> DataFrame:
+    """Price the latest year's policies under the current tariff and a refitted one, and store the repriced policies."""
+    held, frames = PricingBook.open(spark, folder).hold()
+    try:
+        repriced = tariff.rate_change_impact(held.base, held.rating_cells, latest_year)
+        return _publish(_warehouse(spark, folder, warehouse), repriced, "repriced_policies")
+    finally:
+        PricingBook.release(frames)
+
+
+def profile_delivery(wh: Warehouse, rows: DataFrame, delivery: int) -> None:
+    """Store the profile of a delivery's columns; profiling a delivery again replaces its own."""
+    for name, part in zip(PROFILE_TABLES, drift.profile(rows), strict=True):
+        wh.replace_partitions(part.withColumn("delivery", F.lit(delivery)), name, ["delivery"])
+
+
+def delivery_drift(wh: Warehouse, baseline: int = 1) -> DataFrame:
+    """Compare the stored profiles of all later deliveries with that of delivery ``baseline``."""
+    stored = [wh.spark.read.schema(f"{schema}, delivery int").parquet(wh.path(name)) for name, schema in PROFILE_TABLES.items()]
+    return drift.drift(*stored, baseline)
+
+
 def renew_bonus_malus(spark: SparkSession, folder: str, warehouse=None) -> DataFrame:
     """Move every policy's bonus-malus on by one year from its claims, and store the renewed book."""
     renewed = analysis.renew_bonus_malus(PricingBook.open(spark, folder).base)

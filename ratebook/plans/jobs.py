@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import analysis, cleaning, experience, losses, quality, reports, tariff
+from ratebook.operators import analysis, cleaning, exact_values, experience, frequency, losses, quality, reports, spelling, tariff
 from ratebook.plans.book import PricingBook
 
 # ---------------------------------------------------------------------------
@@ -267,11 +267,42 @@ def factor_spread(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def credibility_burning_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each heatmap cell's burning cost, pulled towards the book as far as its own experience is unreliable."""
+    return analysis.credibility_burning_cost(PricingBook.open(spark, folder).rating_cells)
+
+
+def movement_drivers(spark: SparkSession, folder: str, base_year: int = 2017, current_year: int = 2019) -> DataFrame:
+    """The change in the book's burning cost between two years, split into mix and cost per segment."""
+    return analysis.movement_drivers(PricingBook.open(spark, folder).rating_cells, base_year, current_year)
+
+
+def optimal_rating_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Driver age, vehicle age and bonus-malus cut into the bands that separate burning cost best."""
+    return exact_values.optimal_bands(PricingBook.open(spark, folder).base)
+
+
+def bonus_malus_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Burning cost of every exact bonus-malus coefficient, fitted so that a higher one never costs less."""
+    return exact_values.bonus_malus_curve(PricingBook.open(spark, folder).base)
+
+
+def claim_frequency_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of a Poisson model of claim counts on exact ages, bonus-malus and density."""
+    return frequency.claim_frequency_model(PricingBook.open(spark, folder).base)
+
+
 # ---------------------------------------------------------------------------
 # Data quality
 # ---------------------------------------------------------------------------
 
 
+def misspelt_regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Region spellings that the lookup does not know, with the name each most likely means."""
+    book = PricingBook.open(spark, folder)
+    return spelling.misspelt_regions(book.raw.policies, book.raw.regions)
+
+
 def invalid_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Staged policies whose region is not a canonical name."""
     book = PricingBook.open(spark, folder)
