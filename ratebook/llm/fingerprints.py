@@ -1,13 +1,16 @@
-"""Fingerprints of documents that add up over their passages.
+"""Fingerprints of documents that add up over their paragraphs and sentences.
 
-A text is cut into passages at line and sentence ends. Each passage hashes to a wide vector of zeros and ones, and a
-document's fingerprint is the sum of its passages' vectors, each component modulo a power of two. Sums do not depend on
-order, and a passage is inserted or deleted by adding or subtracting its vector. Equal multisets of passages have equal
-fingerprints. Likeness is the cosine of two fingerprints around their expected values: near 1 for texts that share
-nearly all passages, near 0 for texts that share none.
+Each paragraph hashes to a vector of numbers, and a document's fingerprint begins with the sum of its paragraphs' vectors,
+each component modulo a power of two. Sums do not depend on order, and a paragraph is inserted or deleted by adding or
+subtracting its vector. Equal multisets of paragraphs have equal fingerprints, and others differ.
 
-Two components lie in each 62-bit number, so that one sum serves both. Null and empty texts have no passages: their
-fingerprint is all zeros, and alike only to itself. Everything runs as SQL expressions.
+An edit inside a paragraph changes all of its vector, so likeness is taken from a second part: the sum over the sentences,
+each a wide vector of zeros and ones. It is the cosine of two such sums around their expected values: near 1 for texts
+that share nearly all sentences, near 0 for texts that share none. Two components lie in each 62-bit number, so that one
+sum serves both.
+
+Null and empty texts have no paragraphs: their fingerprint is all zeros, and alike only to itself. Everything runs as SQL
+expressions.
 """
 
 from __future__ import annotations
@@ -19,20 +22,30 @@ from pyspark.sql import functions as F
 BITS = 31
 _PAIR = 1 | 1 << BITS
 _LOW = (1 << BITS) - 1
-PASSAGE_END = "[.!?\n]"
-#: Documents are followed by their neighbours within ranges of ids, of which there are at most this many.
-RANGES = 65_536
+SENTENCE_END = "[.!?\n]"
+PARAGRAPH_END = "\n"
+#: Documents are followed by their neighbours within ranges of ids of about this many rows; at most 2 ** 16 ranges.
+RANGE_ROWS = 1024
+
+
+def _hashes(text: Column, present: Column) -> list[Column]:
+    """Two hashes of a text, zero where it does not count."""
+    return [F.when(present, h).otherwise(F.lit(0).cast("long")) for h in (F.xxhash64(text), F.xxhash64(text, F.lit("second")))]
 
 
-def vector_sums(passage: Column) -> list[Column]:
-    """Aggregates that add up the vectors of a group's passages; the first is the number of passages."""
-    present = F.length(passage) > 0
-    hashes = [F.when(present, h).otherwise(F.lit(0).cast("long")) for h in (F.xxhash64(passage), F.xxhash64(passage, F.lit("second")))]
-    return [F.sum(present.cast("long")), *(F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_PAIR))) for h in hashes for k in range(BITS))]
+def vector_sums(passage: Column, whole: Column) -> list[Column]:
+    """Aggregates that add up the vectors of a group's passages, which are paragraphs where ``whole`` is set, else sentences.
+
+    First comes the number of sentences, then their sums, then the number of paragraphs and theirs.
+    """
+    sentence, paragraph = ~whole & (F.length(F.trim(passage)) > 0), whole & (F.length(passage) > 0)
+    shared = [F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_PAIR))) for h in _hashes(F.trim(passage), sentence) for k in range(BITS)]
+    own = [F.sum(F.shiftrightunsigned(h, k).bitwiseAND(F.lit(_LOW))) for h in _hashes(passage, paragraph) for k in (0, 64 - BITS)]
+    return [F.sum(sentence.cast("long")), *shared, F.sum(paragraph.cast("long")), *own]
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """Likeness (0 to 1) of two fingerprints as arrays of sums."""
+    """Likeness (0 to 1) of two fingerprints as arrays of sums, by their sentences."""
 
     def dot(a: Column, b: Column) -> Column:
         apart = lambda x, n: (2 * x.bitwiseAND(F.lit(_LOW)) - n, 2 * F.shiftright(x, BITS) - n)
@@ -55,20 +68,34 @@ def written(vector: Column) -> Column:
 
 def fingerprint(rows: DataFrame, keys: list[str], text: str) -> DataFrame:
     """One row per combination of ``keys``, with the sums over the passages of its texts as array ``vector``."""
-    passages = rows.select(*keys, F.explode_outer(F.split(F.coalesce(F.col(text), F.lit("")), PASSAGE_END)).alias("_passage"))
-    sums = [x.alias(f"_{i}") for i, x in enumerate(vector_sums(F.trim("_passage")))]
+
+    def parts(end: str, whole: bool) -> Column:
+        return F.transform(F.split(F.coalesce(F.col(text), F.lit("")), end), lambda x: F.struct(x.alias("_passage"), F.lit(whole).alias("_whole")))
+
+    passages = rows.select(*keys, F.inline(F.concat(parts(SENTENCE_END, False), parts(PARAGRAPH_END, True))))
+    sums = [x.alias(f"_{i}") for i, x in enumerate(vector_sums(F.col("_passage"), F.col("_whole")))]
     return passages.groupBy(*keys).agg(*sums).select(*keys, F.array(*(f"_{i}" for i in range(len(sums)))).alias("vector"))
 
 
+def range_of(doc_id: Column, bounds: list[int], depth: int) -> Column:
+    """Number of the sorted ``bounds`` (2 ** depth - 1 of them) up to an id, found by halving; 0 without an id."""
+    known = F.array(*(F.lit(x).cast("long") for x in bounds))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(depth))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step - 1) <= doc_id, at + step).otherwise(at))
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """Add the next document in id order (after the last: the first), as ``next_text``.
 
-    Documents are dealt out by ranges of ids. The first one of the following range is added to each range as a last row
-    with ``borrowed`` set, for the caller to drop. ``place`` numbers the rows of a range.
+    Documents are dealt out by ranges of ids with about the same number of rows, however the ids lie. The first one of the
+    following range is added to each range as a last row with ``borrowed`` set, for the caller to drop. ``place`` numbers
+    the rows of a range.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1024, ((high or 0) - (low or 0)) // RANGES + 1)
-    ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.expr(f"(doc_id - {low or 0}L) div {width}L").alias("range"))
+    depth = min(16, (docs.count() // RANGE_ROWS).bit_length())
+    levels = [k / (1 << depth) for k in range(1, 1 << depth)]
+    bounds = docs.agg(F.percentile_approx("doc_id", levels, 10 << depth)).first()[0] if levels else []
+    number = range_of(F.col("doc_id"), bounds, depth) if bounds else F.lit(0)
+    ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), number.alias("range"))
     firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id"))  # a row per range
     order = Window.orderBy("range")
     last = firsts.agg(F.max("range")).first()[0]

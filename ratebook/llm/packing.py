@@ -12,6 +12,7 @@ A null text counts as empty. Repeated documents are packed as often as they occu
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -21,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .merging import byte_letters
-from .storage import saved
+from .storage import kept, saved
 
 #: Words, and parts of words, whose ids a worker remembers before it starts afresh.
 REMEMBERED = 700_000
+#: Separators that ``str.split`` takes for white space, but the tokenizer does not, and what the words of such texts are.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_WORDS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 #: Ranks among pieces of one length are dealt out in this many parts.
 PARTS = 256
 
@@ -72,7 +76,8 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        words = _WORDS.findall(text) if _SEPARATORS.search(text) else text.split()
+        return b"".join(map(self.__getitem__, words))
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -82,7 +87,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: i
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids = WordIds(tokenizer_path)
+        ids = kept(WordIds, tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)

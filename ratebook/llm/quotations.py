@@ -6,7 +6,8 @@ shallowest level with any such message come from is the one replied to (of equal
 the line, the first that quotes what the deeper levels quote is taken. Replies form threads; a message's thread and depth
 give the reading order.
 
-Messages without quotations begin threads of their own. Null texts count as empty, repeated messages are kept, and rows
+Only lines that an earlier message has as its own are quotations. Others that begin with ``>`` (examples, say) stay in the
+text. Messages without quotations begin threads of their own. Null texts count as empty, repeated messages are kept, and rows
 without a conversation or turn are linked with nothing. Everything runs as SQL expressions.
 """
 
@@ -30,9 +31,26 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, _MARKS, "")), r"\s+", " ")))
 
 
-def own_text(text: Column) -> Column:
-    """A message without its quoted lines."""
-    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: ~F.startswith(line, F.lit(">"))), "\n"))
+def own_text(text: Column, linked: Column) -> Column:
+    """A message without its quotations: lines with marks and a key in ``linked``, and empty ones beside such lines."""
+
+    def stays(line: Column) -> Column:
+        quoted = F.array_contains(linked, line_key(line)) | (line_key(line) == F.xxhash64(F.lit("")))
+        return ~F.startswith(line, F.lit(">")) | ~quoted
+
+    return F.trim(F.when(F.size(linked) > 0, F.array_join(F.filter(F.split(text, "\n"), stays), "\n")).otherwise(text))
+
+
+def message_lines(messages: DataFrame) -> DataFrame:
+    """``conv_id``, ``turn``, ``level`` and ``key`` of all lines that are not empty, and how often they occur there."""
+    lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line")).select("conv_id", "turn", level(F.col("line")).alias("level"), line_key(F.col("line")).alias("key"))
+    return saved(lines.where(F.col("key") != F.xxhash64(F.lit(""))).groupBy("conv_id", "turn", "level", "key").agg(F.count("*").alias("times")))
+
+
+def quoted_lines(lines: DataFrame) -> DataFrame:
+    """The lines with marks that some message has as its own, with the first such message as ``origin``."""
+    first = lines.where("level = 0").groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
+    return lines.where("level > 0").join(first, ["conv_id", "key"])
 
 
 def _most_quoted(lines: DataFrame, *by: str) -> DataFrame:
@@ -43,11 +61,12 @@ def _most_quoted(lines: DataFrame, *by: str) -> DataFrame:
 
 def replies(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn`` and ``reply_to`` of the messages that quote an earlier one."""
-    lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n")).alias("line")).select("conv_id", "turn", level(F.col("line")).alias("level"), line_key(F.col("line")).alias("key"))
-    lines = saved(lines.where(F.col("key") != F.xxhash64(F.lit(""))).groupBy("conv_id", "turn", "level", "key").agg(F.count("*").alias("times")))
-    own = lines.where("level = 0")
-    first = own.groupBy("conv_id", "key").agg(F.min("turn").alias("origin"))
-    quoted = lines.where("level > 0").join(first, ["conv_id", "key"])
+    return quoted_messages(message_lines(messages))
+
+
+def quoted_messages(lines: DataFrame) -> DataFrame:
+    """As :func:`replies`, from the messages' lines."""
+    own, quoted = lines.where("level = 0"), quoted_lines(lines)
     levels = F.sort_array(F.collect_list(F.struct("level", "origin")))
     sources = _most_quoted(quoted, "level").groupBy("conv_id", "turn").agg(levels.alias("levels"))
     sources = saved(sources.select("conv_id", "turn", F.col("levels")[0]["level"].alias("level"), F.col("levels")["origin"].alias("origins")))
@@ -80,8 +99,12 @@ def ordered_conversations(messages: DataFrame) -> DataFrame:
 
     Read a conversation in the order of ``thread``, ``depth`` and ``turn``.
     """
-    parents = saved(replies(messages))
+    lines = message_lines(messages)
+    parents = saved(quoted_messages(lines))
     placed = parents.join(threads(parents), ["conv_id", "turn"])
-    return messages.select("conv_id", "turn", "role", "text").join(placed, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", "role", own_text(F.coalesce("text", F.lit(""))).alias("text"), "reply_to", F.coalesce("root", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth")
+    linked = quoted_lines(lines).where("origin < turn").groupBy("conv_id", "turn").agg(F.collect_set("key").alias("linked"))  # lines of one message
+    rows = messages.select("conv_id", "turn", "role", "text").join(placed.join(linked, ["conv_id", "turn"]), ["conv_id", "turn"], "left")
+    text = own_text(F.coalesce("text", F.lit("")), F.coalesce("linked", F.array().cast("array<long>")))
+    return rows.select(
+        "conv_id", "turn", "role", text.alias("text"), "reply_to", F.coalesce("root", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth")
     )

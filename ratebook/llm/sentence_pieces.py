@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .merging import Neighbours
+from .storage import kept
 
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED = 1_500_000
@@ -114,11 +115,15 @@ def model_bytes(path: str) -> bytes:
         return file.read()
 
 
+def pieces_of(path: str) -> Pieces:
+    return Pieces(model_bytes(path))
+
+
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id``, the ids, and whether decoding them gives the text back."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_bytes(model_path))
+        pieces = kept(pieces_of, model_path)
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
@@ -138,7 +143,7 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and the text of each list of ids."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model_bytes(model_path))
+        pieces = kept(pieces_of, model_path)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([pieces.decode(x or []) for x in batch.column(1).to_pylist()], pa.string())], ["doc_id", "text"])
 

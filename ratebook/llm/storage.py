@@ -1,9 +1,27 @@
-"""Intermediate results that outlive a lost executor."""
+"""What outlives a task: intermediate results on shared storage, and tables that a Python worker keeps for its next tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+_KEPT: dict[str, object] = {}
+
+
+def kept(make: Callable[[str], T], path: str) -> T:
+    """``make(path)``, made once per worker: Spark reuses its workers, so what one task has looked up serves the next.
+
+    Only the latest is kept.
+    """
+    name = f"{make.__module__}.{make.__qualname__} {path}"
+    if name not in _KEPT:
+        _KEPT.clear()
+        _KEPT[name] = make(path)
+    return _KEPT[name]
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """The frame, computed once and written to the session's shared checkpoint folder.

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .merging import Neighbours, byte_letters
+from .storage import kept
 from .words import blocks, hash_runs
 
 #: States, and pretokens with known counts, that a worker keeps before it starts afresh.
@@ -189,7 +190,7 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, UTF-8 length and number of tokens of every document."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = Counter(tokenizer_path)
+        counter = kept(Counter, tokenizer_path)
         for batch in batches:
             texts = batch.column(1).fill_null("")
             arrays = [batch.column(0), pc.binary_length(texts).cast(pa.int64()), pa.array(counter.count(texts))]

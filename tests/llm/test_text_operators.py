@@ -6,12 +6,14 @@ import hashlib
 import os
 import random
 import re
+import unicodedata
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from ratebook.llm import components, fingerprints, jaccard_join, packing, quality_rules, quotations, secret_scan, sentence_pieces, token_counts, toxicity, url_filters
@@ -149,10 +151,43 @@ def test_fingerprints(docs, texts):
     assert rows[6]["fingerprint"] == rows[7]["fingerprint"] != rows[8]["fingerprint"]
 
 
-def test_fingerprint_of_passages_adds_up(spark):
-    rows = [("a", "One. Two. Three."), ("b", "Three. One. Two."), ("c", "One. Two."), ("d", "Three.")]
-    found = {row["name"]: np.array(row["vector"]) for row in fingerprints.fingerprint(spark.createDataFrame(rows, "name string, text string"), ["name"], "text").collect()}
-    assert (found["a"] == found["b"]).all() and (found["c"] + found["d"] == found["a"]).all()
+def fingerprint_by_hand(text: str) -> list[int]:
+    """The sums of a text's passages, each hashed twice."""
+
+    def sums(passages: list[str], shifts: range | tuple[int, int], mask: int) -> list[int]:
+        hashes = [(first := xxhash.xxh64_intdigest(x.encode(), 42), xxhash.xxh64_intdigest(b"second", first)) for x in passages]
+        return [len(passages), *(sum(pair[k] >> shift & mask for pair in hashes) for k in range(2) for shift in shifts)]
+
+    sentences = [x.strip(" ") for x in re.split("[.!?\n]", text) if x.strip(" ")]
+    return [*sums(sentences, range(31), 1 | 1 << 31), *sums([x for x in text.split("\n") if x], (0, 33), 2**31 - 1)]
+
+
+def test_fingerprints_are_sums_over_passages(spark, texts):
+    made = {"a": "One. Two.\nThree.\n\nFour", "b": "Four\nThree.\nOne. Two.", "c": "One. Two.\nFour", "d": "Three.", "e": "Two. One.\nThree.\nFour", **{str(i): x or "" for i, x in enumerate(texts[:20])}}
+    found = {row["name"]: row["vector"] for row in fingerprints.fingerprint(spark.createDataFrame(list(made.items()), "name string, text string"), ["name"], "text").collect()}
+    assert found == {name: fingerprint_by_hand(text) for name, text in made.items()}
+    assert found["a"] == found["b"] != found["e"]  # paragraphs in another order, and another paragraph
+    assert (np.array(found["c"]) + np.array(found["d"]) == np.array(found["a"])).all()
+
+
+def test_neighbours_of_ids_that_lie_anywhere(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 8)
+    ids = [-(2**63), *range(100, 160), 10**12, *range(2**60, 2**60 + 9), 2**63 - 1]
+    rows = fingerprints.with_next_text(spark.createDataFrame([(x, str(x)) for x in reversed(ids)], "doc_id long, text string")).where("not borrowed").collect()
+    assert {row["doc_id"]: row["next_text"] for row in rows} == {a: str(b) for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
+    sizes = Counter(row["range"] for row in rows)
+    assert len(sizes) > 4 and max(sizes.values()) <= 24
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
+def test_packing_separates_words_where_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
+    library, ids = Tokenizer.from_file(path), packing.WordIds(path)
+    separators = [chr(code) for code in range(0x3100) if unicodedata.category(chr(code))[0] in "CZ"]
+    made = [form.format(x) for x in separators for form in ("one{0}two", "one {0} Two!", "{0}", "a{0}\x1cb")]
+    assert [np.frombuffer(ids.encode(x), dtype="<u4").tolist() for x in made] == [library.encode(x, add_special_tokens=False).ids for x in made]
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="no tokenizer files")
@@ -232,11 +267,45 @@ def test_toxicity_on_held_out_texts():
 def test_block_decisions_reach_aliases(spark):
     page = lambda n, url, to=None: (n, url, f'<head><link rel="canonical" href="{to}"></head>' if to else None)
     rows = [page(1, "https://a.net/es/1"), page(2, "http://b.org/1", "https://a.net/es/1"), page(3, "http://c.org/x?y"), page(4, None), page(5, "nonsense"), page(6, "http://d.org/", "http://e.com/")]
-    redirects = spark.createDataFrame([("http://c.org/x", "http://b.org/1"), ("http://d.org/", "http://a.net/fr/")], "source string, target string")
+    redirects = spark.createDataFrame([("http://c.org/x?y", "http://b.org/1"), ("http://d.org/", "http://a.net/fr/")], "source string, target string")
     found = {row["page_id"]: (row["rule"], row["verdict"]) for row in url_filters.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), redirects).collect()}
     assert found == {1: ("net/es/", "block"), 2: (None, "block"), 3: (None, "block"), 4: (None, "allow"), 5: (None, "allow"), 6: (None, "allow")}
 
 
+def test_aliases_have_queries_and_relative_links(spark):
+    page = lambda n, url, to: (n, url, f'<link href="{to}" rel=canonical>')
+    rows = [page(1, "http://a.org/view?id=1", "http://a.net/fr/1"), page(2, "http://a.org/view?id=2", ""), page(3, "http://b.net/x/y?z#top", "/es/p"), page(4, "http://b.net/other", "//c.org/q?a=1&amp;b=2")]
+    rows += [page(5, "http://c.org/q?a=1&b=2", "http://b.net/es/"), page(6, "http://b.net/es2/x", "../y"), page(7, "http://d.org", "p?q"), page(8, "http://d.org/p?q", "mailto:x"), page(9, "http://d.org/p", "?q"), (10, "http://a.org/view?id=1#part", None)]
+    redirects = spark.createDataFrame([("http://d.org/p?q", "http://b.net/es/")], "source string, target string")
+    found = {row["page_id"]: row["verdict"] for row in url_filters.judge(spark.createDataFrame(rows, "page_id long, url string, html string"), redirects).collect()}
+    assert [n for n, verdict in sorted(found.items()) if verdict == "block"] == [1, 3, 4, 5, 7, 8, 9, 10]
+
+
+def test_only_lines_of_other_messages_are_taken_out(spark):
+    # Made-up messages that quote each other, an example and a document.
+    talks = ["Why does this fail?\n>>> int('x')\n> The docs say: use int.\nThanks", "> Why does  this fail?\n>\n> The docs say: use int.\nIt has no digits", "> nobody said this\nHm", ">> Why does this fail?\n> It has no digits\n>>> int('x')\nI see"]
+    rows = spark.createDataFrame([(1, turn, "user", text) for turn, text in enumerate(talks)], "conv_id long, turn int, role string, text string")
+    found = {row["turn"]: row["text"] for row in quotations.ordered_conversations(rows).collect()}
+    assert found == {0: talks[0], 1: "> The docs say: use int.\nIt has no digits", 2: talks[2], 3: ">>> int('x')\nI see"}
+
+
+def test_texts_without_quotations_equal_brute_force(spark):
+    r = random.Random(12)
+    lines = ["yes", "no", "Why  not?", "why not?", "", "so it is"]  # made-up lines
+    marked = lambda: "".join(r.choices(["", "> ", ">> ", ">"], [5, 3, 1, 1])) + r.choice(lines)
+    talks = {(conversation, turn): "\n".join(marked() for _ in range(r.randint(1, 5))) for conversation in range(12) for turn in range(6)}
+    plain = lambda line: " ".join(re.sub("^(?:>[ \t]?)+", "", line).lower().split())
+    expected = {}
+    for (conversation, turn), text in talks.items():
+        earlier = {plain(x) for before in range(turn) for x in talks[conversation, before].split("\n") if not x.startswith(">")} - {""}
+        own = text.split("\n")
+        if any(x.startswith(">") and plain(x) in earlier for x in own):
+            own = [x for x in own if not x.startswith(">") or plain(x) not in earlier | {""}]
+        expected[conversation, turn] = "\n".join(own).strip(" ")
+    rows = spark.createDataFrame([(*key, "user", text) for key, text in talks.items()], "conv_id long, turn int, role string, text string")
+    assert {(row["conv_id"], row["turn"]): row["text"] for row in quotations.ordered_conversations(rows).collect()} == expected
+
+
 def test_replies_follow_quotations(spark):
     # A made-up exchange in which turn 3 answers turn 0.
     rows = [(1, 0, "user", "Hello there\nHow are  you?"), (1, 1, "assistant", "> how are you?\nFine"), (1, 2, "user", ">> how are you?\n> Fine\nGood"), (1, 3, "user", "> Hello there\nAgain"), (1, 4, None, None)]
