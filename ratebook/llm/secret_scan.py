@@ -10,6 +10,8 @@ Spans are in code points, the end exclusive. Null and empty texts have none. Eve
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,14 @@ UNBROKEN = "[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Least entropy in bits of a 20-character window, by character class; each class needs the characters that it names.
 CLASSES = (
+    ("^[a-z]+$|^[A-Z]+$", "", 3.8),
+    ("^[A-Za-z]+$", "[a-z][A-Z](?![a-z])", 3.9),
     ("^[0-9a-fA-F]+$", "[a-fA-F].*[0-9]|[0-9].*[a-fA-F]", 3.1),
     ("^[0-9a-z]+$|^[0-9A-Z]+$", "[A-Za-z].*[0-9]|[0-9].*[A-Za-z]", 3.6),
     ("^[A-Za-z0-9+/_=-]+$", "(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])", 3.7),
 )
+#: Matches that are gone through together, so that time grows in proportion to their number.
+TOGETHER = 200
 #: Whole strings that look random but are known: identifiers with dashes, counting alphabets, a documentation example.
 ALLOWED = (
     "^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$"
@@ -42,20 +48,55 @@ PATH = "/[^/]*+/[^/]*+/"
 NO_NAME = "[0-9][A-Za-z]+[0-9]|[0-9][A-Za-z]{3}|[a-z][A-Z](?![a-z])"
 
 
-def _spans(text: Column, pattern: str, kind: int, wanted) -> Column:
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _parts(items: Column) -> Column:
+    """The places in an array at which its parts of ``TOGETHER`` items begin."""
+    return F.filter(F.sequence(F.lit(0), F.size(items), F.lit(TOGETHER)), lambda at: at < F.size(items))
+
+
+def _in_turn(items: Column, kind: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Go through ``items`` with a place in the text that each hands on; an array of what ``step`` gives for them.
+
+    ``step`` takes the place and an item, and returns the next place and an array of type ``kind``.
+    """
+
+    def one(state: Column, item: Column) -> Column:
+        at, found = step(state["at"], item)
+        return F.struct(at.alias("at"), F.concat(state["found"], found).alias("found"))
+
+    def all_of(items: Column) -> Column:
+        nothing = F.array().cast(kind)
+        first = F.array(F.struct(F.lit(0).alias("at"), nothing.alias("found")))
+
+        def part(states: Column, at: Column) -> Column:
+            start = F.struct(F.element_at(states, -1)["at"].alias("at"), nothing.alias("found"))
+            return F.concat(states, F.array(F.aggregate(F.slice(items, at + 1, F.lit(TOGETHER)), start, one)))
+
+        return F.flatten(F.transform(F.aggregate(_parts(items), first, part), lambda state: state["found"]))
+
+    return _bound(items, all_of)
+
+
+SPANS = "array<struct<start:int,kind:int,end:int>>"
+
+
+def _spans(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column]) -> Column:
     """Spans of the matches that ``wanted`` accepts; match and gap lengths in turn give the places."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"))
+    nothing = F.array().cast(SPANS)
 
-    def step(state: Column, pair: Column) -> Column:
-        first = state["at"] + F.length(pair["gap"])
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        first = at + F.length(pair["gap"])
         last = first + F.coalesce(F.length(pair["found"]), F.lit(0))
         span = F.array(F.struct(first.alias("start"), F.lit(kind).alias("kind"), last.alias("end")))
-        keep = pair["found"].isNotNull() & wanted(pair["found"])
-        return F.struct(last.alias("at"), F.when(keep, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
+        return last, F.when(pair["found"].isNotNull() & wanted(pair["found"]), span).otherwise(nothing)
 
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda x: x["spans"])).otherwise(start["spans"])
+    return F.when(text.rlike(pattern), _in_turn(pairs, SPANS, step)).otherwise(nothing)
 
 
 def _weight(count: Column) -> Column:
@@ -101,20 +142,30 @@ def looks_random(text: Column) -> Column:
     parts = F.concat(F.array(F.regexp_replace(text, JOINTS, "")), F.split(text, JOINTS))
     inside = F.when(named | ~text.rlike(JOINTS), False).otherwise(F.exists(parts, verdict))
     known = text.rlike(ALLOWED) | (text.rlike(PATH) & named)
-    return F.when(text.rlike("[0-9]"), F.when(known, False).otherwise(verdict(text) | inside)).otherwise(False)
+    return F.when(text.rlike("[0-9]|^[A-Za-z]+$"), F.when(known, False).otherwise(verdict(text) | inside)).otherwise(False)
+
+
+def _replaced(text: Column, spans: Column, by: Callable[[Column], Column]) -> Column:
+    """The text with ``by(span)`` in place of the spans, which are in order of their starts and may overlap.
+
+    What a span shares with an earlier one is cut off it; ``first`` tells whether it begins with characters of its own.
+    """
 
+    def cut(at: Column, span: Column) -> tuple[Column, Column]:
+        start, end = F.greatest(at, span["start"]), F.greatest(at, span["end"])
+        return end, F.array(F.struct(at.alias("since"), start.alias("start"), end.alias("end"), (span["start"] >= at).alias("first")))
 
-def _blanked(text: Column, spans: Column) -> Column:
-    """The text with blanks in place of the spans, which are in order of their starts and may overlap."""
+    def joined(apart: Column) -> Column:
+        def part(at: Column) -> Column:
+            own = F.slice(apart, at + 1, F.lit(TOGETHER))
+            begin = F.get(apart, at)["since"]
+            piece = F.substring(text, begin + 1, F.element_at(own, -1)["end"] - begin)
+            write = lambda piece: F.array_join(F.transform(own, lambda x: F.concat(F.substring(piece, x["since"] - begin + 1, x["start"] - x["since"]), by(x))), "")
+            return _bound(piece, write)
 
-    def step(state: Column, span: Column) -> Column:
-        first = F.greatest(state["at"], span["start"])
-        last = F.greatest(state["at"], span["end"])
-        return F.struct(last.alias("at"), F.concat(state["text"], F.substring(text, state["at"] + 1, first - state["at"]), F.repeat(F.lit(" "), last - first)).alias("text"))
+        return F.concat(F.array_join(F.transform(_parts(apart), part), ""), F.substring(text, F.element_at(apart, -1)["end"] + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    rest = lambda x: F.concat(x["text"], F.substring(text, x["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, _bound(_in_turn(spans, "array<struct<since:int,start:int,end:int,first:boolean>>", cut), joined)).otherwise(text)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
@@ -126,25 +177,15 @@ def find_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
         _spans(whole, HEX, 2, lambda found: F.lit(True)),
     )
     found = docs.withColumn(into, F.array_sort(base))
-    found = found.withColumn(into, F.struct(F.col(into).alias("base"), _blanked(whole, F.col(into)).alias("rest")))
+    found = found.withColumn(into, F.struct(F.col(into).alias("base"), _replaced(whole, F.col(into), lambda x: F.repeat(F.lit(" "), x["end"] - x["start"])).alias("rest")))
     return found.withColumn(into, F.array_sort(F.concat(F.col(into)["base"], _spans(F.col(into)["rest"], UNBROKEN, 3, looks_random))))
 
 
 def redact(docs: DataFrame, text: str = "text", mark: str = "[SECRET]") -> DataFrame:
     """Replace every secret in the texts by ``mark``; documents without any stay as they are."""
     spans = "_spans_" + "_".join(docs.columns)
-    whole = F.col(text)
-
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(whole, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], F.concat(state["text"], before, F.lit(mark))).otherwise(state["text"]).alias("text"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = F.aggregate(spans, start, step, lambda x: F.concat(x["text"], F.substring(whole, x["at"] + 1, F.length(whole))))
-    return find_secrets(docs, text, spans).withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(whole)).drop(spans)
+    clean = _replaced(F.col(text), F.col(spans), lambda x: F.when(x["first"], mark).otherwise(""))
+    return find_secrets(docs, text, spans).withColumn(text, clean).drop(spans)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,6 +130,40 @@ def test_random_keys_of_one_case_may_have_joints(spark):
     assert entropy_finds(spark, ["guide-to-the-quiet-gardens-2024", "the_2nd_edition_of_our_handbook_v2", "2024-01-15_12-30-45_backup"]) == []
 
 
+def base_spans_by_hand(text: str) -> list[tuple[int, int, int]]:
+    """Matches of the three patterns, each searched from left to right."""
+    assign = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
+    found = [(x.start(), 0, x.end()) for x in assign.finditer(text) if len(x[1]) >= 8]
+    found += [(x.start(), 1, x.end()) for x in re.finditer("AKIA[A-Z0-9]+", text) if len(x[0]) >= 16]
+    return sorted(found + [(x.start(), 2, x.end()) for x in re.finditer("[0-9a-f]+", text) if len(x[0]) >= 32])
+
+
+def test_texts_with_many_secrets_equal_brute_force(spark):
+    r = random.Random(10)
+    parts = ["é ", "token=", "abcdef0123456789" * 2, "AKIA" + "A1" * 8, 'PassWord": "', "hunter2hunter2", " ", "\n", "中", "apikey:short ", "secret = "]  # made-up values
+    texts = ["".join(r.choices(parts, k=n)) for n in (0, 3, 20, 200, 1999, 6000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: [tuple(x) for x in row["secrets"]] for row in secret_scan.find_secrets(rows).collect()}
+    clean = {row["doc_id"]: row["text"] for row in secret_scan.redact(rows, mark="#").collect()}
+    for i, text in enumerate(texts):
+        assert [x for x in found[i] if x[1] < 3] == base_spans_by_hand(text)
+        expected, at = "", 0
+        for start, _, end in found[i]:
+            expected += text[at:start] + "#" if start >= at else ""
+            at = max(at, end)
+        assert clean[i] == expected + text[at:]
+
+
+def test_random_keys_of_letters_alone(spark):
+    r = random.Random(11)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mixed = ["".join(r.choices(letters + letters.upper(), k=40)) for _ in range(100)]  # made-up keys
+    small = ["".join(r.choices(letters, k=64)) for _ in range(100)]
+    assert len(entropy_finds(spark, mixed)) >= 95 and len(entropy_finds(spark, small)) >= 80
+    words = ["getElementsByTagNameAndClassName", "Donaudampfschifffahrtsgesellschaft", "internationalizationandlocalization", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "AbstractSingletonProxyFactoryBean", "a" * 50]
+    assert entropy_finds(spark, words) == []
+
+
 def test_secret_key_beside_an_access_key(spark):
     access, secret = "AKIA" + "ABCDEFGH12345678", "q8Zr2LkV9pTn4WsY7bHd3mXc6JfG1aQe5RtU0iOz"  # made up for the test
     rows = spark.createDataFrame([(i, f"é {access}{joint}{secret} end") for i, joint in enumerate("/=+_-")] + [(9, f"{secret}/{access} password={secret}")], "doc_id long, text string")
