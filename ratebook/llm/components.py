@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .lookups import look_up
-from .storage import saved
+from .storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     smallest node near it, until each component is a star. Rounds grow with the logarithm of the number of nodes. Nodes
     with a large part of all edges do not gather in one task.
     """
-    links = saved(edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = stored(edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     size, before = links.count(), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = links.unionByName(least.where(F.col("least") < F.col("a")).select("a", F.col("least").alias("b"))).distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         near = links.join(least, "a")
-        links = saved(near.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b"))).distinct())
+        links = stored(near.where(F.col("b") != F.col("least")).select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(least.select("a", F.col("least").alias("b"))).distinct())
         now = tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
         if now == before:
             break

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import saved
+from .storage import saved, stored
 
 #: Long conversations are read in blocks of 2 to this power turn numbers.
 TURN_BITS = 10
@@ -67,12 +67,17 @@ def beginnings(messages: DataFrame) -> DataFrame:
     )
 
 
+def packed(frame: DataFrame) -> DataFrame:
+    """The frame, saved in as few parts as its size needs, so that many rounds over a small rest stay small."""
+    return stored(frame.hint("rebalance"))
+
+
 def followed(ways: DataFrame) -> DataFrame:
     """Follow each open way ``arc``, ``to``, ``steps``, ``open`` to one that is not; rounds double the distance."""
     done, active = [ways.where("not open")], ways.where("open")
     while not active.isEmpty():
         ahead = reduce(DataFrame.unionByName, [*done, active]).select(F.col("arc").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"), F.col("open").alias("still"))
-        further = saved(active.join(ahead, "to").select("arc", F.col("next").alias("to"), (F.col("steps") + F.col("more")).alias("steps"), F.col("still").alias("open")))
+        further = packed(active.join(ahead, "to").select("arc", F.col("next").alias("to"), (F.col("steps") + F.col("more")).alias("steps"), F.col("still").alias("open")))
         done, active = [*done, further.where("not open")], further.where("open")
     return reduce(DataFrame.unionByName, done).drop("open")
 
@@ -81,8 +86,8 @@ def list_ranks(links: DataFrame) -> DataFrame:
     """``arc`` and its number of ``steps`` to the end of the list; ``links`` has each arc and the ``next`` one."""
     sampled = lambda arc: F.pmod(F.xxhash64(F.col(arc), F.lit("sampled")), F.lit(SAMPLED)) == 0
     ways = links.select("arc", F.col("next").alias("to"), F.col("next").isNotNull().cast("long").alias("steps"), (F.col("next").isNotNull() & ~sampled("next")).alias("open"))
-    ways = saved(followed(saved(ways)))
-    marks = saved(followed(ways.where(sampled("arc")).withColumn("open", F.col("to").isNotNull()))).select("arc", "steps")
+    ways = packed(followed(packed(ways)))
+    marks = packed(followed(ways.where(sampled("arc")).withColumn("open", F.col("to").isNotNull()))).select("arc", "steps")
     rest = ways.where(~sampled("arc")).join(marks.select(F.col("arc").alias("to"), F.col("steps").alias("more")), "to", "left")
     return marks.unionByName(rest.select("arc", (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")))
 
@@ -106,7 +111,7 @@ def tour(tree: DataFrame) -> DataFrame:
 
 def subtree_sums(tree: DataFrame, *values: str) -> DataFrame:
     """``node`` and the sums of the columns ``values`` over its subtree, its own included."""
-    arcs = list_ranks(saved(tour(tree))).select(F.shiftright("arc", 1).alias("node"), (F.col("arc") % 2 == 0).alias("entered"), "steps")
+    arcs = list_ranks(tour(tree)).select(F.shiftright("arc", 1).alias("node"), (F.col("arc") % 2 == 0).alias("entered"), "steps")
     worth = [F.when(F.col("entered"), F.col(x)).otherwise(0).alias(x) for x in values]
     line = arcs.join(tree.select("node", *values), "node").select("node", "entered", "steps", F.expr(f"steps div {STRETCH}L").alias("stretch"), *worth)
     stretches = line.groupBy("stretch").agg(*(F.sum(x).alias(x) for x in values))  # one row for STRETCH arcs
@@ -174,7 +179,7 @@ def shared_beginnings(messages: DataFrame, conversations: DataFrame | None = Non
         every = ends.select("conv_id")
     root = every.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
     root = root.select(*(F.lit(0).cast("long").alias(x) for x in keys), "conv_id", "n_convs", F.lit(0).alias("n_chars"), *(F.lit(None).cast("long").alias(x) for x in ("above_a", "above_b")))
-    nodes = saved(nodes.unionByName(root).withColumn("node", F.monotonically_increasing_id()))
+    nodes = saved(nodes.unionByName(root).hint("rebalance").withColumn("node", F.monotonically_increasing_id()))
 
     above = nodes.select((F.col("depth") + 1).alias("depth"), F.col("key_a").alias("above_a"), F.col("key_b").alias("above_b"), F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
     tree = saved(nodes.join(above, ["depth", "above_a", "above_b"], "left").select("node", "parent", "depth", "conv_id", "parent_conv_id", "n_convs", "n_chars"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -32,6 +33,18 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """The frame, written as a table to the same folder and read again.
+
+    Its size is then known. Size estimates of checkpoints multiply with every join, which long loops can't afford.
+    """
+    spark = frame.sparkSession
+    ready(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/stored-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def ready(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from .storage import saved
 
-#: Vectors in a stored block.
+#: Vectors in a stored block, and about how many a task reads in one pass.
 BLOCK = 4096
+READ = 64 * BLOCK
 
 
 def matrix(vectors: pa.Array) -> np.ndarray:
@@ -139,6 +140,7 @@ def fit(vectors: DataFrame, width: int, components: int = 16, steps: int | None
     found = summed(blocks, width, lambda x: np.concatenate(([len(x)], x.sum(axis=0))), "long")
     if not len(found):
         return None
+    blocks = blocks.coalesce(int(found[0]) // READ + 1)
     model = Whitening(int(found[0]), found[1:].astype(np.int64), np.zeros((width, 0)), np.zeros(0), 0.0)
     model.total_variance = float(summed(blocks, width, lambda x, fitted=model: np.array([(fitted.centred(x) ** 2).sum()]))[0]) / model.n
     right, small = bidiagonalised(blocks, model.centred, width, min(width, steps or width))
