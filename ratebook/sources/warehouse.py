@@ -1,9 +1,10 @@
 """The warehouse: a folder of Parquet tables that jobs publish and re-read.
 
-Every write goes through Spark's file commit protocol, so a job that dies
-part-way leaves the previous committed files in place and a re-run replaces
-them. Year-partitioned tables are refreshed with dynamic partition
-overwrite: only the partitions present in the written DataFrame change.
+A table that is replaced as a whole has two slots. The new version is written,
+once, to the slot that is not in use; only when it is complete does a mark make
+it the current one. A job that stops on the way leaves the old version as it
+was. Year-partitioned tables are refreshed with dynamic partition overwrite:
+only the partitions present in the written DataFrame change.
 
 The root is taken from the session (``ratebook.warehouse.dir``, else
 ``spark.sql.warehouse.dir``), which on a cluster names shared storage.
@@ -13,6 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +45,23 @@ class Warehouse:
         return cls(spark, f"{base.rstrip('/')}/ratebook/{_book_tag(book_folder)}")
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        """The folder with the current version of a table."""
+        return self._slot(name, self._version(name))
+
+    def _slot(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/slot_{version % 2}" if version else f"{self.root}/{name}"
+
+    def _version(self, name: str) -> int:
+        """Number of the latest complete replacement, 0 before the first; it stands in the names of the marks."""
+        try:
+            marks = self.spark.read.schema("name string, version long").parquet(f"{self.root}/_versions/{name}").inputFiles()
+        except AnalysisException:
+            return 0
+        return max((int(x) for mark in marks for x in re.findall(r"/version=(\d+)/", unquote(mark))), default=0)
+
+    def _make_current(self, name: str, version: int) -> None:
+        mark = self.spark.createDataFrame([(name, version)], "name string, version long").coalesce(1)
+        mark.write.mode("append").partitionBy("version").parquet(f"{self.root}/_versions/{name}")
 
     def progress_path(self, name: str) -> str:
         """Where a streaming query keeps its offsets and state."""
@@ -70,12 +89,13 @@ class Warehouse:
         )
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Replace the whole table with ``df``, which is computed before the old table goes."""
-        ensure_checkpoint_dir(self.spark)
-        writer = df.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "static")
+        """Replace the whole table with ``df``, which may read the table itself."""
+        version = self._version(name) + 1
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(self._slot(name, version))
+        self._make_current(name, version)
 
     def note(self, step: str, value: str) -> None:
         """Record that ``step`` is complete, with a value for the runs that come later."""

@@ -183,14 +183,16 @@ def _base_rows(state: DataFrame, regions: DataFrame) -> DataFrame:
 
     A state row carries both the surviving raw policy row and the policy's
     valued-claim totals, so the base row is a projection of it (plus the
-    broadcast region lookup); no join back to the batch is needed.
+    broadcast region lookup); no join back to the batch is needed. Claims without
+    a policy id belong to no policy, also not to one without an id.
     """
+    own = lambda value, none: F.when(F.col("IDpol").isNotNull(), F.coalesce(F.col(value), none)).otherwise(none)
     raw = state.where(F.col("pol").isNotNull()).select(
         "IDpol",
         *[F.col(f"pol.{c}").alias(c) for c in SURVIVOR_FIELDS],
-        F.col("valued_claims").cast("long").alias("claim_count"),
-        F.coalesce(F.col("loss_raw"), F.lit(0.0)).alias("policy_loss_raw"),
-        F.coalesce(F.col("loss_capped"), F.lit(0.0)).alias("policy_loss_capped"),
+        own("valued_claims", F.lit(0).cast("long")).alias("claim_count"),
+        own("loss_raw", F.lit(0.0)).alias("policy_loss_raw"),
+        own("loss_capped", F.lit(0.0)).alias("policy_loss_capped"),
     )
     carried = ("claim_count", "policy_loss_raw", "policy_loss_capped")
     conformed = cleaning.conform_policies(cleaning.filter_ranges(raw), carry=carried)
@@ -283,14 +285,18 @@ ISSUE_SCHEMA = T.StructType(
 
 
 def _issue_rows(state: DataFrame, sign: int) -> DataFrame:
-    """Issue counts contributed by per-id state rows (multiplied by ``sign``)."""
+    """Issue counts contributed by per-id state rows (multiplied by ``sign``).
+
+    Rows without an id have none to be the first of, and no policy to belong to.
+    """
+    first = F.col("IDpol").isNotNull().cast("long")
     wide = state.agg(
-        F.coalesce(F.sum(F.greatest(F.col("policy_rows") - 1, F.lit(0))), F.lit(0)).alias("duplicate_policy_rows"),
+        F.coalesce(F.sum(F.greatest(F.col("policy_rows") - first, F.lit(0))), F.lit(0)).alias("duplicate_policy_rows"),
         *[
             F.coalesce(F.sum(c), F.lit(0)).alias(c)
             for c in ["region_case", "region_padding", "brand_padding", "bad_driver_age", "bad_exposure", "null_claim_amount"]
         ],
-        F.coalesce(F.sum(F.when(F.col("policy_rows") == 0, F.col("claim_rows"))), F.lit(0)).alias("orphan_claims"),
+        F.coalesce(F.sum(F.when((F.col("policy_rows") == 0) | F.col("IDpol").isNull(), F.col("claim_rows"))), F.lit(0)).alias("orphan_claims"),
     )
     stack = ", ".join(f"'{n}', `{n}`" for n in quality.ISSUES)
     return wide.selectExpr(f"stack({len(quality.ISSUES)}, {stack}) as (issue, rows)").select(

@@ -133,3 +133,25 @@ def test_renewed_bonus_malus_equals_exact_fractions(spark):
     for idpol, n, old, new, _, _ in analysis.renew_bonus_malus(base).collect():
         exact = old and old * (Fraction(5, 4) ** min(n, 50) if n else Fraction(19, 20))
         assert new == (exact and min(350, max(50, math.floor(exact + Fraction(1, 2))))), (n, old)
+
+
+def test_the_old_table_stays_until_the_new_one_is_complete(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, f"{scratch}/wh-slots")
+    wh.replace(spark.range(3), "numbers")
+    wh.replace(wh.read("numbers").selectExpr("id + 10 as id"), "numbers")  # a table may be made from itself
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Warehouse, "_make_current", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            wh.replace(spark.range(5), "numbers")
+    with pytest.raises(Exception, match="(?i)divi"):
+        wh.replace(spark.range(5).selectExpr("1 div (id - id) as id"), "numbers")
+    assert sorted(rows(wh.read("numbers"))) == [(10,), (11,), (12,)]
+    wh.replace(spark.range(1), "numbers")
+    assert rows(wh.read("numbers")) == [(0,)]
+
+
+def test_merging_rows_without_an_id_again_changes_nothing(spark, scratch):
+    wh, schema = Warehouse(spark, f"{scratch}/wh-null-keys"), "id long, value string"
+    for batch, value in (("a", "old"), ("b", "new"), ("c", "new")):
+        merge_by_key(wh, "kept", spark.createDataFrame([(None, value), (1, value)], schema), "id", batch)
+    assert sorted(rows(wh.read("kept", ["id", "value"])), key=str) == [(1, "new"), (None, "new")]

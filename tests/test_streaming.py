@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ratebook.operators import quality
 from ratebook.plans import jobs
 from ratebook.plans.book import PricingBook
 from ratebook.sources.schemas import RAW_CLAIM_SCHEMA, RAW_POLICY_SCHEMA, REGION_LOOKUP_SCHEMA
@@ -92,6 +93,24 @@ def test_streams_equal_batch_on_whole_books(spark, scratch, book):
     )
 
 
+def test_rows_without_an_id_count_as_in_the_batch_results(spark, scratch):
+    folder, wh = f"{scratch}/no-ids", Warehouse(spark, f"{scratch}/wh-no-ids")
+    source = PricingBook.open(spark, data_dir("sf0.001")).raw
+    source.regions.coalesce(1).write.parquet(f"{folder}/region_lookup.parquet")
+    valid = source.policies.where("DrivAge between 18 and 100 and Exposure > 0 and Exposure <= 1").limit(4)
+    policies = valid.unionByName(valid.withColumn("IDpol", valid["IDpol"] * None)).coalesce(1)
+    claims = spark.createDataFrame([(None, 100.0), (None, 70.0), (None, None), (-7, 5.0)], RAW_CLAIM_SCHEMA)
+    for part in "ab":  # two deliveries, both with such rows
+        _land(policies, folder, "policy_records", part)
+        _land(claims, folder, "claim_records", part)
+        streamed = [job(spark, folder, warehouse=wh) for job in (streaming.streaming_policy_losses, streaming.streaming_mart_by_age, streaming.streaming_quality_counts)]
+        raw = RawBook(*(spark.read.schema(schema).parquet(f"{folder}/{name}_*.parquet") for name, schema in (("policy_records", RAW_POLICY_SCHEMA), ("claim_records", RAW_CLAIM_SCHEMA))), source.regions)
+        book = PricingBook(raw)
+        batch = [book.policy_losses, book.mart_by_age, quality.quality_issue_counts(raw.policies, raw.claims, raw.regions)]
+        for found, expected in zip(streamed, batch, strict=True):
+            assert sorted(rows(found.select(*expected.columns)), key=str) == sorted(rows(expected), key=str)
+
+
 def test_a_replayed_batch_changes_nothing(spark, scratch):
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
