@@ -25,7 +25,7 @@ from .merging import byte_letters
 from .storage import kept, saved
 
 #: Words, and parts of words, whose ids a worker remembers before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
 #: Separators that ``str.split`` takes for white space, but the tokenizer does not, and what the words of such texts are.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _WORDS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
