@@ -20,8 +20,6 @@ from ratebook.sources.schemas import RAW_POLICY_COLUMNS
 MIN_DRIVER_AGE = 18
 MAX_DRIVER_AGE = 100
 
-# A lookup table larger than this is joined by shuffle instead of broadcast.
-
 
 def dedup_by_key(df: DataFrame, key: str, order_by: list[str] | None = None) -> DataFrame:
     """Keep one row per ``key``: the first in ascending order of ``order_by``.
@@ -148,6 +146,22 @@ def rejected_claims(claims: DataFrame) -> DataFrame:
 #: Copies of one row that a single task writes out.
 COPIES_PER_TASK = 100_000
 
+#: Most ids sent to every task, about 20 MB.
+BROADCAST_IDS = 1_000_000
+
+
+def removable_policies(policies: DataFrame) -> DataFrame:
+    """At least the raw rows that staging may remove: those outside the ranges, and all rows of repeated ids.
+
+    An id with one valid row is kept for certain, so such rows are passed over where they are read, and only the few
+    others are shuffled with all their columns. If too many ids repeat to send them to every task, all rows go on.
+    """
+    repeated = policies.groupBy(F.col("IDpol").alias("_id")).agg((F.count(F.lit(1)) > 1).alias("_repeated")).where("_repeated")
+    if repeated.count() > BROADCAST_IDS:
+        return policies
+    marked = policies.join(F.broadcast(repeated), F.col("IDpol").eqNullSafe(F.col("_id")), "left")
+    return marked.where(F.col("_repeated") | ~policy_is_valid()).select(*policies.columns)
+
 
 def rejected_policies(policies: DataFrame) -> DataFrame:
     """Raw policy rows that staging does not keep, each with the reason.
@@ -158,7 +172,7 @@ def rejected_policies(policies: DataFrame) -> DataFrame:
     ``exposure``. An id's first version is a minimum, so no id is gathered in
     one task, and the copies of a much-repeated row are written out in blocks.
     """
-    versions = policies.groupBy(*RAW_POLICY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = removable_policies(policies).groupBy(*RAW_POLICY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     version = F.struct(*[c for c in RAW_POLICY_COLUMNS if c != "IDpol"])
     first = versions.groupBy(F.col("IDpol").alias("_id")).agg(F.min(version).alias("_first"))
     survives = version.eqNullSafe(F.col("_first"))

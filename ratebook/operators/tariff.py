@@ -210,19 +210,24 @@ def tariff_backtest(cells: DataFrame, fit_years: tuple[int, ...], test_year: int
 def factor_interactions(base: DataFrame, factors: tuple[str, ...] = SCANNED_FACTORS, thin_below: int = 500) -> DataFrame:
     """Cells of every pair of factors against what the two factors' own burning costs imply; unrounded.
 
-    All pairs come from one aggregation with a grouping set per pair, so only
-    cells are shuffled. NULL is a level of its own. ``interaction`` above 1
-    means that the combination costs more than its factors alone explain.
+    Policies are first summed to cells of all factors together. All pairs then
+    come from one aggregation of these with a grouping set per pair. NULL is a
+    level of its own. ``interaction`` above 1 means that the combination costs
+    more than its factors alone explain.
     """
-    levels = with_rating_bands(base, factors).select(*[F.col(f).cast("string").alias(f) for f in factors], "exposure", "policy_loss_capped")
+    levels = (
+        with_rating_bands(base, factors)
+        .groupBy(*[F.col(f).cast("string").alias(f) for f in factors])
+        .agg(F.count(F.lit(1)).alias("policies"), F.sum("exposure").alias("exposure"), F.sum("policy_loss_capped").alias("loss"))
+    )
     pairs = [[F.col(a), F.col(b)] for a, b in combinations(factors, 2)]
     named = F.array(*[F.when(F.col(f"_without_{f}") == 0, F.struct(F.lit(f).alias("factor"), F.col(f).alias("level"))) for f in factors])
     cells = (
         levels.groupingSets(pairs, *factors)
         .agg(
-            F.count(F.lit(1)).alias("policy_count"),
+            F.sum("policies").alias("policy_count"),
             F.sum("exposure").alias("earned_exposure"),
-            F.sum("policy_loss_capped").alias("_loss"),
+            F.sum("loss").alias("_loss"),
             *[F.grouping(f).alias(f"_without_{f}") for f in factors],
         )
         .withColumn("_pair", F.array_compact(named))
@@ -238,7 +243,7 @@ def factor_interactions(base: DataFrame, factors: tuple[str, ...] = SCANNED_FACT
         own = Window.partitionBy("factor_1", "factor_2", level)
         return ratio(F.sum("_loss").over(own), F.sum("earned_exposure").over(own))
 
-    book_cost = levels.agg(ratio(F.sum("policy_loss_capped"), F.sum("exposure"))).scalar()
+    book_cost = levels.agg(ratio(F.sum("loss"), F.sum("exposure"))).scalar()
     cost, implied = F.col("burning_cost_capped"), F.col("expected_burning_cost")
     return (
         cells.withColumns({"_cost_1": level_cost("level_1"), "_cost_2": level_cost("level_2"), "burning_cost_capped": ratio("_loss", "earned_exposure")})
