@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratebook.operators import analysis, cleaning, exact_values, experience, frequency, losses, quality, reports, spelling, tariff
+from ratebook.operators import analysis, cleaning, exact_values, experience, frequency, losses, quality, reports, spelling, tails, tariff
 from ratebook.plans.book import PricingBook
 
 # ---------------------------------------------------------------------------
@@ -29,6 +29,11 @@ def recompute_claim_cap(spark: SparkSession, folder: str, level: float = 0.99) -
     return losses.cap_claims_at_quantile(book.staged_claims, level)
 
 
+def tail_claim_cap(spark: SparkSession, folder: str, level: float = 0.999) -> DataFrame:
+    """Large-loss cap at ``level`` from distributions fitted to the largest claims, one row per start of the tail."""
+    return tails.tail_claim_cap(PricingBook.open(spark, folder).staged_claims, level)
+
+
 def policy_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per policy id with valued claims: claim count, raw and capped loss totals."""
     return PricingBook.open(spark, folder).policy_losses
