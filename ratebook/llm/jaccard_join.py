@@ -1,8 +1,10 @@
 """Documents whose sets of word 5-grams have a Jaccard similarity of 0.75 or more.
 
 1. Every text becomes its set of shingle hashes. Documents with equal sets form a class, of which one member goes on.
-2. A sketch, the 64 smallest hashes, stands for each set. Shingles that no other class has cannot link anything; of the
-   others, only the rarest are kept, as many as two similar sets need to be sure of sharing one.
+2. All sets are put in one order: shingles that many documents have come last, the others by hash. Two similar sets then
+   share shingles among the first quarter or so of each, whatever their size, so only these are searched. Passages
+   that are common to many documents hardly ever lie there. Shingles that no other class has cannot link anything; of
+   the others, only the rarest are kept, as many as two similar sets need to be sure of sharing one.
 3. Classes with the same smallest shared shingle form a group, so that similar documents meet; large groups are split.
    The token-group matrix has a row for each kept shingle of a group, and two groups are opened only if it holds a
    shingle of both.
@@ -10,32 +12,34 @@
    below the threshold. The rest are compared set by set. Links that join what is already joined are left out.
 5. Connected components over the links give each document its class id.
 
-Sets of up to 48 shingles are searched exactly. For larger ones the sketch holds 21 common shingles of any two similar
-sets but for a chance below 1e-11. Similarity itself is always taken from the whole sets. Null texts and texts without
-words have an empty set and are linked with nothing. Ids name documents: rows that share one are one document, which stays
-or goes as a whole, and rows without one always stay. ``keep_one_row_of_similar`` decides row by row instead.
+No link is lost: the search is exact for sets of every size, and similarity is taken from the whole sets. Null texts and
+texts without words have an empty set and are linked with nothing. Ids name documents: rows that share one are one
+document, which stays or goes as a whole, and rows without one always stay. ``keep_one_row_of_similar`` decides row by
+row instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .storage import saved
+from .storage import saved, stored
 from .words import blocks, mix, shingles, split_words
 
 SHINGLE = 5
 PERCENT = 75
-SKETCH = 64
-#: Sets up to this size are, like all that are similar to them, held whole by the sketch.
-WHOLE = SKETCH * PERCENT // 100
-#: Common shingles that the sketches of two larger similar sets hold.
-COMMON = 21
+#: Shingles that the searched parts of two similar sets share at least (all that they share, if fewer).
+COMMON = 16
+#: A shingle is common if more than one in this many documents have it, so common ones are at most this many average sets.
+SHARES = 256
+#: Common shingles are looked for in this many shingles at a time, and have to occur there this often.
+COUNTED = 1 << 20
+OFTEN = 8
 #: Shingles in a group, about.
 GROUP_SHINGLES = 1 << 15
 
@@ -49,35 +53,87 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
             yield own[np.concatenate(([True], own[1:] != own[:-1]))] if len(own) else own
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """Size, two sums that identify the set, and the sketch of every document."""
+def parts(sets: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """The sets in lists of about ``COUNTED`` shingles."""
+    held, size = [], 0
+    for own in sets:
+        held.append(own)
+        size += len(own)
+        if size >= COUNTED:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def common_shingles(docs: DataFrame) -> np.ndarray:
+    """The sorted hashes of shingles that more than one in ``SHARES`` documents have.
+
+    They only decide where the search for links begins, so one that is missed costs time but no link.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets in parts(own for batch in batches for own in shingle_sets(batch.column(0))):
+            values, times = np.unique(np.concatenate(sets), return_counts=True)
+            often = times >= max(OFTEN, len(sets) / SHARES)
+            tokens = pa.array([None, *values[often].view(np.int64).tolist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([tokens, pa.array([len(sets), *times[often].tolist()], pa.int64())], ["token", "n"])
+
+    counts = saved(docs.select(F.col("text").cast("string")).mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
+    total = counts.where("token is null").first()
+    found = counts.where((F.col("n") * SHARES > total["n"]) & F.col("token").isNotNull()).select("token").toPandas()["token"] if total else []
+    return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
+
+
+def searched(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first shingles of a set, those that are not common and those that are.
+
+    A similar set has all but ``len(own) - least`` of its shingles, so it has ``COMMON`` of those returned.
+    """
+    least = -(-len(own) * PERCENT // 100)
+    length = len(own) - least + min(least, COMMON)
+    often = np.zeros(len(own), dtype=bool)
+    if len(common):
+        often = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
+    rare = own[~often][:length]
+    return rare, own[often][: length - len(rare)]
+
+
+def read_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """Size, two sums that identify the set, and the searched shingles of every document."""
+
+    def lists(values: list[np.ndarray]) -> pa.Array:
+        ends = np.concatenate(([0], np.cumsum([len(x) for x in values]))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, firsts = [], [], []
+            sizes, sums, rare, often = [], [], [], []
             for own in shingle_sets(batch.column(1)):
                 sizes.append(len(own))
                 sums.append((own.sum(), mix(own).sum()))
-                firsts.append(own[:SKETCH])
+                first = searched(own, common)
+                rare.append(first[0])
+                often.append(first[1])
             sums = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
-            values = np.concatenate(firsts or [np.zeros(0, np.uint64)]).view(np.int64)
-            sketch = pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), sketch], ["doc_id", "n_shingles", "sum", "mixed", "sketch"])
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), lists(rare), lists(often)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum", "mixed", "rare", "often"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(read, "doc_id long, n_shingles long, sum long, mixed long, sketch array<long>")
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(read, "doc_id long, n_shingles long, sum long, mixed long, rare array<long>, often array<long>")
 
 
 def grouped(classes: DataFrame) -> DataFrame:
-    """The group and the kept shingles of each class that shares any; ``classes`` has doc_id, n_shingles and sketch."""
-    tokens = classes.select("doc_id", "n_shingles", F.explode("sketch").alias("token"))
-    shared = tokens.groupBy("token").agg(F.count("*").alias("classes")).where("classes > 1")
-    needed = F.when(F.col("n_shingles") <= WHOLE, F.ceil(F.col("n_shingles") * PERCENT / 100)).otherwise(COMMON)
-    rare = F.sort_array(F.collect_list(F.struct("classes", "token")))  # at most SKETCH
+    """The group and the kept shingles of each class that shares any; ``classes`` has doc_id, n_shingles, rare and often.
+
+    Common shingles count as shared by more classes than any other, so that no task has to gather and count them.
+    """
+    tokens = lambda name: classes.select("doc_id", "n_shingles", F.explode(name).alias("token"))
+    rare = tokens("rare").withColumn("classes", F.count("*").over(Window.partitionBy("token"))).where("classes > 1")
+    shared = rare.unionByName(tokens("often").withColumn("classes", F.lit(1 << 62)))
+    needed = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), F.lit(COMMON))
     kept = (
-        tokens.join(shared, "token")
-        .groupBy("doc_id", "n_shingles")
-        .agg(rare.alias("shared"), F.min("token").alias("home"))
+        shared.groupBy("doc_id", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("classes", "token"))).alias("shared"), F.min("token").alias("home"))
         .withColumn("keep", (F.size("shared") - needed + 1).cast("int"))
         .where("keep > 0")
         .select("doc_id", "n_shingles", "home", F.slice("shared", F.lit(1), F.col("keep"))["token"].alias("tokens"))
@@ -153,7 +209,8 @@ def links(docs: DataFrame, groups: DataFrame) -> DataFrame:
                 found += linked(*sides)
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["a", "b"])
 
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(groups.select("doc_id", "group"), "doc_id").select("group", "doc_id", "text")
+    ids = stored(groups.select("doc_id", "group"))  # a table of known size: Spark sends a small one to the texts
+    texts = docs.select("doc_id", F.col("text").cast("string")).join(ids, "doc_id").select("group", "doc_id", "text")
     members = saved(texts.mapInArrow(read, "group long, doc_id long, set binary").groupBy("group").agg(F.collect_list(F.struct("doc_id", "set")).alias("members")))
     side = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
     across = group_pairs(groups).join(side("left"), "left").join(side("right"), "right").select("left_members", "right_members")
@@ -163,11 +220,11 @@ def links(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    read = saved(sketches(docs))
+    read = saved(read_sets(docs, common_shingles(docs)))
     keys = ["sum", "mixed", "n_shingles"]
     classes = read.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
     first = read.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    groups = saved(grouped(first.select("doc_id", "n_shingles", "sketch")))
+    groups = saved(grouped(first.select("doc_id", "n_shingles", "rare", "often")))
     found = connected_components(links(docs, groups))
     named = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(*keys, F.coalesce("component", "class_id").alias("component_id"))
     return read.select("doc_id", *keys).join(named, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
