@@ -33,8 +33,11 @@ from .words import blocks, mix, shingles, split_words
 
 SHINGLE = 5
 PERCENT = 75
-#: Shingles that the searched parts of two similar sets share at least (all that they share, if fewer).
+#: Shingles that the searched parts of two similar sets share at least (all that they share, if fewer): this many, or in
+#: large sets one for each so many of the smaller set.
 COMMON = 16
+#: Candidates' texts are told from the others by one of this many numbers, which bounds what is sent to all tasks.
+SLOTS = 1 << 20
 #: A shingle is common if more than one in this many documents have it, so common ones are at most this many average sets.
 SHARES = 256
 #: Common shingles are looked for in this many shingles at a time, and have to occur there this often.
@@ -88,10 +91,10 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 def searched(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first shingles of a set, those that are not common and those that are.
 
-    A similar set has all but ``len(own) - least`` of its shingles, so it has ``COMMON`` of those returned.
+    A similar set lacks at most ``len(own) - least`` of its shingles, so it has the others of those returned.
     """
     least = -(-len(own) * PERCENT // 100)
-    length = len(own) - least + min(least, COMMON)
+    length = len(own) - least + min(least, max(COMMON, len(own) // COMMON))
     often = np.zeros(len(own), dtype=bool)
     if len(common):
         often = common[np.minimum(np.searchsorted(common, own), len(common) - 1)] == own
@@ -99,46 +102,63 @@ def searched(own: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rare, own[often][: length - len(rare)]
 
 
-def read_sets(docs: DataFrame, common: np.ndarray) -> DataFrame:
-    """Size, two sums that identify the set, and the searched shingles of every document."""
+def read_sets(docs: DataFrame) -> DataFrame:
+    """Size of every document's set, and two sums that identify it."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(own), own.sum(), mix(own).sum()) for own in shingle_sets(batch.column(1))]
+            columns = np.array(rows, dtype=np.uint64).reshape(-1, 3).view(np.int64).T
+            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x) for x in columns)], ["doc_id", "n_shingles", "sum", "mixed"])
+
+    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(read, "doc_id long, n_shingles long, sum long, mixed long")
+
+
+def searched_shingles(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """The searched shingles of every set; a set that a task meets again is left out."""
 
     def lists(values: list[np.ndarray]) -> pa.Array:
         ends = np.concatenate(([0], np.cumsum([len(x) for x in values]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.uint64), *values]).view(np.int64)))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            sizes, sums, rare, often = [], [], [], []
-            for own in shingle_sets(batch.column(1)):
-                sizes.append(len(own))
-                sums.append((own.sum(), mix(own).sum()))
-                first = searched(own, common)
-                rare.append(first[0])
-                often.append(first[1])
-            sums = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums[:, 0]), pa.array(sums[:, 1]), lists(rare), lists(often)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "sum", "mixed", "rare", "often"])
+            if len(seen) > COUNTED:
+                seen.clear()
+            found = {}
+            for own in shingle_sets(batch.column(0)):
+                key = (int(mix(own).sum().view(np.int64)), len(own))
+                if key not in seen:
+                    seen.add(key)
+                    found[key] = searched(own, common)
+            columns = [pa.array([key[k] for key in found], pa.int64()) for k in range(2)] + [lists([x[k] for x in found.values()]) for k in range(2)]
+            yield pa.RecordBatch.from_arrays(columns, ["mixed", "n_shingles", "rare", "often"])
 
-    return docs.select("doc_id", F.col("text").cast("string")).mapInArrow(read, "doc_id long, n_shingles long, sum long, mixed long, rare array<long>, often array<long>")
+    return docs.select(F.col("text").cast("string")).mapInArrow(read, "mixed long, n_shingles long, rare array<long>, often array<long>")
 
 
-def grouped(classes: DataFrame) -> DataFrame:
-    """The group and the kept shingles of each class that shares any; ``classes`` has doc_id, n_shingles, rare and often.
+def grouped(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The group and the kept shingles of each class that shares any.
 
-    Common shingles count as shared by more classes than any other, so that no task has to gather and count them.
+    ``classes`` has class_id, mixed and n_shingles, ``sets`` the searched shingles. Common shingles count as shared by
+    more classes than any other, so that no task has to gather and count them.
     """
-    tokens = lambda name: classes.select("doc_id", "n_shingles", F.explode(name).alias("token"))
-    rare = tokens("rare").withColumn("classes", F.count("*").over(Window.partitionBy("token"))).where("classes > 1")
-    shared = rare.unionByName(tokens("often").withColumn("classes", F.lit(1 << 62)))
-    needed = F.least(F.ceil(F.col("n_shingles") * PERCENT / 100), F.lit(COMMON))
+    key = ["mixed", "n_shingles"]
+    tokens = lambda name: sets.select(*key, F.explode(name).alias("token"))
+    same = Window.partitionBy("token")
+    rare = tokens("rare").select("*", F.count("*").over(same).alias("classes"), F.min("mixed").over(same).alias("low"), F.max("mixed").over(same).alias("high"))
+    shared = rare.where("low < high").drop("low", "high").unionByName(tokens("often").withColumn("classes", F.lit(1 << 62)))
+    least = F.ceil(F.col("n_shingles") * PERCENT / 100)
+    needed = F.least(least, F.greatest(F.lit(COMMON), F.floor(least / COMMON)))  # a similar set has at least ``least`` shingles
     kept = (
-        shared.groupBy("doc_id", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("classes", "token"))).alias("shared"), F.min("token").alias("home"))
+        shared.groupBy(*key)
+        .agg(F.sort_array(F.collect_set(F.struct("classes", "token"))).alias("shared"), F.min("token").alias("home"))
         .withColumn("keep", (F.size("shared") - needed + 1).cast("int"))
         .where("keep > 0")
-        .select("doc_id", "n_shingles", "home", F.slice("shared", F.lit(1), F.col("keep"))["token"].alias("tokens"))
+        .select(*key, "home", F.slice("shared", F.lit(1), F.col("keep"))["token"].alias("tokens"))
     )
-    kept = saved(kept)
+    kept = saved(kept.join(classes.select(F.col("class_id").alias("doc_id"), *key), key).drop("mixed"))
     homes = kept.groupBy("home").agg(F.ceil(F.sum("n_shingles") / GROUP_SHINGLES).alias("parts"))
     return kept.join(homes, "home").withColumn("group", F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))).drop("home", "parts")
 
@@ -195,23 +215,19 @@ def linked(left: list[tuple[int, np.ndarray]], right: list[tuple[int, np.ndarray
 def links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the grouped documents."""
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(2))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sets], ["group", "doc_id", "set"])
-
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row in range(len(batch)):
-                sides = [batch.column(k)[row].as_py() for k in range(2)]
-                sides = [side and [(x["doc_id"], np.frombuffer(x["set"], dtype=np.uint64)) for x in side] for side in sides]
+                sides = [batch.column(k)[row].values for k in range(2)]
+                sides = [side and list(zip(side.field("doc_id").to_pylist(), shingle_sets(side.field("text")), strict=True)) for side in sides]
                 found += linked(*sides)
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["a", "b"])
 
-    ids = stored(groups.select("doc_id", "group"))  # a table of known size: Spark sends a small one to the texts
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(ids, "doc_id").select("group", "doc_id", "text")
-    members = saved(texts.mapInArrow(read, "group long, doc_id long, set binary").groupBy("group").agg(F.collect_list(F.struct("doc_id", "set")).alias("members")))
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    ids = stored(groups.select("group", "doc_id"))
+    texts = docs.select("doc_id", F.col("text").cast("string"), slot).join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi")
+    members = stored(texts.join(ids, "doc_id").groupBy("group").agg(F.collect_list(F.struct("doc_id", "text")).alias("members")))
     side = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
     across = group_pairs(groups).join(side("left"), "left").join(side("right"), "right").select("left_members", "right_members")
     within = members.where(F.size("members") > 1).select(F.col("members").alias("left_members"), F.lit(None).cast(members.schema["members"].dataType).alias("right_members"))
@@ -220,11 +236,10 @@ def links(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
-    read = saved(read_sets(docs, common_shingles(docs)))
+    read = saved(read_sets(docs))
     keys = ["sum", "mixed", "n_shingles"]
     classes = read.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
-    first = read.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    groups = saved(grouped(first.select("doc_id", "n_shingles", "rare", "often")))
+    groups = saved(grouped(classes, searched_shingles(docs, common_shingles(docs))))
     found = connected_components(links(docs, groups))
     named = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(*keys, F.coalesce("component", "class_id").alias("component_id"))
     return read.select("doc_id", *keys).join(named, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -95,7 +95,7 @@ def test_large_similar_sets_meet_among_their_searched_shingles():
             order = np.concatenate((own[~np.isin(own, common)], own[np.isin(own, common)]))
             part = np.sort(order[size - -(-size * 3 // 4) :])
             both = np.intersect1d(*(np.concatenate(jaccard_join.searched(x, common)) for x in (own, part)))
-            assert len(both) >= min(jaccard_join.COMMON, len(part))
+            assert len(both) >= min(len(part), max(jaccard_join.COMMON, len(part) // jaccard_join.COMMON))
 
 
 def test_shared_boilerplate_opens_no_groups(spark):
@@ -106,7 +106,8 @@ def test_shared_boilerplate_opens_no_groups(spark):
     docs = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
     common = jaccard_join.common_shingles(docs)
     assert len(common) == 146
-    groups = jaccard_join.grouped(jaccard_join.read_sets(docs, common))
+    classes = jaccard_join.read_sets(docs).withColumnRenamed("doc_id", "class_id")
+    groups = jaccard_join.grouped(classes, jaccard_join.searched_shingles(docs, common))
     assert {row["doc_id"] for row in groups.collect()} == {*range(5), *range(600, 605)}
     found = {row["doc_id"]: row["component_id"] for row in jaccard_join.similar_documents(docs).collect()}
     assert found == {i: i % 600 for i in range(605)}
