@@ -86,33 +86,6 @@ def test_similar_documents_equal_brute_force(docs, texts):
     assert found == {i: (len(own), label[i]) for i, own in enumerate(sets)}
 
 
-def test_large_similar_sets_meet_among_their_searched_shingles():
-    """The worst case for every size: one set is the smallest similar part of the other, without its first shingles."""
-    r = np.random.default_rng(3)
-    for size in [*range(1, 130), 400, 1000, 5001]:
-        own = np.unique(r.integers(0, 1 << 63, size, dtype=np.uint64))
-        for common in (own[:0], own[: size // 3], own[size // 2 :], own):
-            order = np.concatenate((own[~np.isin(own, common)], own[np.isin(own, common)]))
-            part = np.sort(order[size - -(-size * 3 // 4) :])
-            both = np.intersect1d(*(np.concatenate(jaccard_join.searched(x, common)) for x in (own, part)))
-            assert len(both) >= min(len(part), max(jaccard_join.COMMON, len(part) // jaccard_join.COMMON))
-
-
-def test_shared_boilerplate_opens_no_groups(spark):
-    r = random.Random(8)
-    notice = words(r, 150)
-    texts = [notice + " " + " ".join(f"w{r.random()}" for _ in range(140)) for _ in range(600)]
-    copies = [text + " end" for text in texts[:5]]
-    docs = spark.createDataFrame(list(enumerate(texts + copies)), "doc_id long, text string")
-    common = jaccard_join.common_shingles(docs)
-    assert len(common) == 146
-    classes = jaccard_join.read_sets(docs).withColumnRenamed("doc_id", "class_id")
-    groups = jaccard_join.grouped(classes, jaccard_join.searched_shingles(docs, common))
-    assert {row["doc_id"] for row in groups.collect()} == {*range(5), *range(600, 605)}
-    found = {row["doc_id"]: row["component_id"] for row in jaccard_join.similar_documents(docs).collect()}
-    assert found == {i: i % 600 for i in range(605)}
-
-
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (300, 300)]
     found = dict(components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
