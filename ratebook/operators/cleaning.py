@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ratebook.functions.periods import accident_year
 from ratebook.functions.text import strip_blanks
+from ratebook.operators.shared_keys import repeated_keys, split_by_noted
 from ratebook.sources.schemas import RAW_POLICY_COLUMNS
 
 # Validity ranges applied to the surviving row of each policy id.
@@ -26,13 +27,17 @@ def dedup_by_key(df: DataFrame, key: str, order_by: list[str] | None = None) ->
 
     ``order_by`` defaults to every other column (NULLs first), so the survivor
     is a deterministic function of the rows, whatever their arrival order.
-    Spark plans ``row_number() == 1`` with a partial group limit before the
-    shuffle, so a key that holds a large share of the rows is cut down to one
-    row per input partition map-side and cannot overload one task.
+    A row that is alone with its key is kept where it is read; only the others
+    are shuffled and sorted. For these, Spark plans ``row_number() == 1`` with a
+    partial group limit before the shuffle, so a key that holds a large share of
+    the rows is cut down to one row per input partition map-side and cannot
+    overload one task.
     """
     order = order_by if order_by is not None else [c for c in df.columns if c != key]
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn("_keep", F.row_number().over(w)).where(F.col("_keep") == 1).drop("_keep")
+    repeated, alone = split_by_noted(df, key, repeated_keys(df, key))
+    first = repeated.withColumn("_keep", F.row_number().over(w)).where(F.col("_keep") == 1).drop("_keep")
+    return alone.unionByName(first)
 
 
 def policy_is_valid(driv_age: Column | str = "DrivAge", exposure: Column | str = "Exposure") -> Column:
@@ -100,7 +105,7 @@ def stage_policies(
 ) -> DataFrame:
     """One valid, typed row per policy id, with canonical region and accident year.
 
-    Steps: dedup by ``IDpol`` (one shuffle, on the key), range filter on the
+    Steps: dedup by ``IDpol`` (only repeated ids are shuffled), range filter on the
     survivor, conform types, canonicalise the region against the broadcast
     lookup, and derive the accident year from a hash of the id.
     """
