@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratebook.operators.shared_keys import note_keys, split_by_noted
+
 # Large-loss cap: the 99th percentile of the raw claims of the original book, in euros.
 DEFAULT_CLAIM_CAP = 16793.70
 
@@ -84,7 +86,9 @@ def policy_base(staged_policies: DataFrame, losses: DataFrame) -> DataFrame:
         F.col("policy_loss_raw").alias("_lr"),
         F.col("policy_loss_capped").alias("_lc"),
     )
-    joined = staged_policies.join(l, staged_policies["idpol"] == l["_lid"], "left")
+    # Few policies have claims: only those that may have some are shuffled for the join.
+    claiming, free = split_by_noted(staged_policies, "idpol", note_keys(l, "_lid"))
+    joined = claiming.join(l, F.col("idpol") == F.col("_lid"), "left").unionByName(free, allowMissingColumns=True)
     return joined.select(
         *[F.col(c) for c in staged_policies.columns],
         F.coalesce(F.col("_cc"), F.lit(0)).cast("long").alias("claim_count"),
