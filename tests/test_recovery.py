@@ -155,3 +155,23 @@ def test_merging_rows_without_an_id_again_changes_nothing(spark, scratch):
     for batch, value in (("a", "old"), ("b", "new"), ("c", "new")):
         merge_by_key(wh, "kept", spark.createDataFrame([(None, value), (1, value)], schema), "id", batch)
     assert sorted(rows(wh.read("kept", ["id", "value"])), key=str) == [(1, "new"), (None, "new")]
+
+
+def test_new_keys_are_added_without_rewriting_the_table(spark, wh, monkeypatch):
+    batch = lambda first: spark.range(first, first + 100).withColumn("v", F.lit(f"from {first}"))
+    merge_by_key(wh, "t", batch(0), "id", "first", buckets=4)
+    before = set(wh.read("t").inputFiles())
+    append = Warehouse.append
+
+    def stop_half_way(self, df, name, partition_by=None):
+        append(self, df.where("id < 130") if name == "t" else df, name, partition_by)
+        if name == "t":
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(Warehouse, "append", stop_half_way)
+    with pytest.raises(RuntimeError):
+        merge_by_key(wh, "t", batch(100), "id", "second", buckets=4)
+    monkeypatch.undo()
+    merge_by_key(wh, "t", batch(100), "id", "second", buckets=4)
+    assert before <= set(wh.read("t").inputFiles())
+    assert sorted(rows(read_merged(wh, "t", batch(0).schema))) == [(i, f"from {i // 100 * 100}") for i in range(200)]
