@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.numeric import round_half_away
 from ratebook.functions.text import strip_blanks
 from ratebook.operators.cleaning import MAX_DRIVER_AGE, MIN_DRIVER_AGE
+from ratebook.operators.shared_keys import repeated_keys, split_by_noted
 from ratebook.sources.schemas import RAW_POLICY_COLUMNS
 
 # Row-count baseline: staged policies of the original full book.
@@ -128,10 +129,12 @@ def orphan_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
 def duplicate_policy_ids(policies: DataFrame) -> DataFrame:
     """Policy ids loaded more than once: rows, distinct versions, and whether copies conflict.
 
-    Exact copies are collapsed first (grouping treats NULL as equal to NULL),
-    then versions are counted per id: two partial-aggregating passes.
+    Only rows whose id may repeat are grouped with all their columns. Exact copies
+    are collapsed first (grouping treats NULL as equal to NULL), then versions are
+    counted per id: two partial-aggregating passes.
     """
-    versions = policies.groupBy(*RAW_POLICY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated, _ = split_by_noted(policies, "IDpol", repeated_keys(policies, "IDpol"))
+    versions = repeated.groupBy(*RAW_POLICY_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("IDpol").agg(
         F.sum("_copies").cast("long").alias("row_count"),
         F.count(F.lit(1)).cast("long").alias("versions"),

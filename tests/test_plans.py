@@ -63,3 +63,8 @@ def test_filters_and_columns_reach_the_scan(spark):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line and "DrivAge" in line)
     assert "LessThan(DrivAge,25)" in scan
     assert "ReadSchema: struct<IDpol:bigint,Exposure:double,DrivAge:bigint>" in scan
+
+
+@pytest.mark.parametrize("name", ["duplicate_policy_ids"])
+def test_ids_are_counted_in_parts_of_bounded_size(spark, name):
+    assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
