@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ratebook.functions.numeric import round_half_away
 from ratebook.functions.text import strip_blanks
 from ratebook.operators.cleaning import MAX_DRIVER_AGE, MIN_DRIVER_AGE
-from ratebook.operators.shared_keys import repeated_keys, split_by_noted
+from ratebook.operators.shared_keys import key_counts, note_keys, repeated_keys, split_by_noted
 from ratebook.sources.schemas import RAW_POLICY_COLUMNS
 
 # Row-count baseline: staged policies of the original full book.
@@ -122,7 +122,7 @@ def orphan_claims(claims: DataFrame, policies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("claim_rows"),
         F.sum("ClaimAmount").cast("double").alias("total_amount"),
     )
-    known = policies.select("IDpol").distinct()
+    repeats = key_counts(policies, "IDpol").agg((F.coalesce(F.sum("rows"), F.lit(0)) - F.count("IDpol")).alias("duplicate_policy_rows"))
     return per_id.join(known, "IDpol", "left_anti").select("IDpol", "claim_rows", "total_amount")
 
 
@@ -236,14 +236,15 @@ def quality_issue_counts(policies: DataFrame, claims: DataFrame, regions: DataFr
     age = F.col("DrivAge")
     exp = F.col("Exposure")
     policy_counts = p.agg(
-        (F.count(F.lit(1)) - F.count_distinct("IDpol")).alias("duplicate_policy_rows"),
         F.count_if(F.col("_key").isNotNull() & (trimmed_region != F.col("_label"))).alias("region_case"),
         F.count_if(F.col("Region") != trimmed_region).alias("region_padding"),
         F.count_if(F.col("VehBrand") != strip_blanks("VehBrand")).alias("brand_padding"),
         F.count_if(age.isNull() | (age < MIN_DRIVER_AGE) | (age > MAX_DRIVER_AGE)).alias("bad_driver_age"),
         F.count_if(exp.isNull() | (exp <= 0) | (exp > 1)).alias("bad_exposure"),
     )
-    known = policies.select("IDpol").distinct()
+    repeats = key_counts(policies, "IDpol").agg((F.coalesce(F.sum("rows"), F.lit(0)) - F.count("IDpol")).alias("duplicate_policy_rows"))
+    claimed, _ = split_by_noted(policies.select("IDpol"), "IDpol", note_keys(claims, "IDpol"))
+    known = claimed.distinct()
     per_claim_id = claims.groupBy("IDpol").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col("ClaimAmount").isNull()).alias("_null")
     )
@@ -251,11 +252,10 @@ def quality_issue_counts(policies: DataFrame, claims: DataFrame, regions: DataFr
         F.coalesce(F.sum("_null"), F.lit(0)).alias("null_claim_amount"),
         F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("orphan_claims"),
     )
-    policy_issues = ISSUES[:6]
-    claim_issues = ISSUES[6:]
-    return _unpivot_counts(policy_counts, policy_issues, "issue", "rows").unionByName(
-        _unpivot_counts(claim_counts, claim_issues, "issue", "rows")
-    )
+    out = _unpivot_counts(repeats, ISSUES[:1], "issue", "rows")
+    for counts, issues in ((policy_counts, ISSUES[1:6]), (claim_counts, ISSUES[6:])):
+        out = out.unionByName(_unpivot_counts(counts, issues, "issue", "rows"))
+    return out
 
 
 # Catalogued raw-data issues, in report order.

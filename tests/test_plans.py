@@ -65,6 +65,6 @@ def test_filters_and_columns_reach_the_scan(spark):
     assert "ReadSchema: struct<IDpol:bigint,Exposure:double,DrivAge:bigint>" in scan
 
 
-@pytest.mark.parametrize("name", ["duplicate_policy_ids"])
+@pytest.mark.parametrize("name", ["duplicate_policy_ids", "quality_issue_counts"])
 def test_ids_are_counted_in_parts_of_bounded_size(spark, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, data_dir("sf0.001")))
