@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.operators import quality
 from ratebook.plans import jobs
@@ -138,3 +139,13 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
     handle([(2, 25), (3, 30)], 1)  # the same micro-batch delivered again after a stop
     assert sorted(tuple(r) for r in snap.current().collect()) == [(1, 10), (2, 25), (3, 30)]
     assert [tuple(r) for r in totals.totals().collect()] == [("all", 65)]
+
+
+def test_state_is_sorted_after_the_shuffle_by_id(spark):
+    from ratebook.sources.tables import read_policies
+
+    counters = "policy_rows region_case region_padding brand_padding bad_driver_age bad_exposure claim_rows null_claim_amount valued_claims loss_raw loss_capped"
+    policies = read_policies(spark, data_dir("sf0.001"))
+    events = policies.select("IDpol", F.struct("Exposure", "Region").alias("pol"), *[F.lit(0).alias(c) for c in counters.split()])
+    plan = streaming._policy_state(events)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate(")
