@@ -210,44 +210,54 @@ def tariff_backtest(cells: DataFrame, fit_years: tuple[int, ...], test_year: int
 def factor_interactions(base: DataFrame, factors: tuple[str, ...] = SCANNED_FACTORS, thin_below: int = 500) -> DataFrame:
     """Cells of every pair of factors against what the two factors' own burning costs imply; unrounded.
 
-    Policies are first summed to cells of all factors together. All pairs then
-    come from one aggregation of these with a grouping set per pair. NULL is a
-    level of its own. ``interaction`` above 1 means that the combination costs
-    more than its factors alone explain.
+    Policies are first summed by four factors at a time, which leaves a task
+    some thousands of cells however many policies it reads; summed by all
+    factors at once, most policies would have a cell of their own. The pairs
+    are then summed from these cells. NULL is a level of its own.
+    ``interaction`` above 1 means that the combination costs more than its
+    factors alone explain.
     """
+    factors = list(factors)
+    couples = [factors[i : i + 2] for i in range(0, len(factors), 2)]
+    # Any two factors are in at least one set: each set joins two couples.
+    sets = [a + b for a, b in combinations(couples, 2)] or couples
+    # As Spark numbers them: a bit for each factor, the first one highest, set where the factor is left out.
+    numbers = [sum(1 << i for i, f in enumerate(reversed(factors)) if f not in chosen) for chosen in sets]
     levels = (
         with_rating_bands(base, factors)
-        .groupBy(*[F.col(f).cast("string").alias(f) for f in factors])
-        .agg(F.count(F.lit(1)).alias("policies"), F.sum("exposure").alias("exposure"), F.sum("policy_loss_capped").alias("loss"))
-    )
-    pairs = [[F.col(a), F.col(b)] for a, b in combinations(factors, 2)]
-    named = F.array(*[F.when(F.col(f"_without_{f}") == 0, F.struct(F.lit(f).alias("factor"), F.col(f).alias("level"))) for f in factors])
-    cells = (
-        levels.groupingSets(pairs, *factors)
+        .select(*[F.col(f).cast("string").alias(f) for f in factors], "exposure", "policy_loss_capped")
+        .groupingSets([[F.col(f) for f in chosen] for chosen in sets], *factors)
         .agg(
-            F.sum("policies").alias("policy_count"),
-            F.sum("exposure").alias("earned_exposure"),
-            F.sum("loss").alias("_loss"),
-            *[F.grouping(f).alias(f"_without_{f}") for f in factors],
-        )
-        .withColumn("_pair", F.array_compact(named))
-        .select(
-            *[F.col("_pair")[i][part].alias(f"{part}_{i + 1}") for i in (0, 1) for part in ("factor", "level")],
-            "policy_count",
-            "earned_exposure",
-            "_loss",
+            F.grouping_id().alias("_set"),
+            F.count(F.lit(1)).alias("policies"),
+            F.sum("exposure").alias("exposure"),
+            F.sum("policy_loss_capped").alias("loss"),
         )
     )
 
-    def level_cost(level: str) -> Column:
-        own = Window.partitionBy("factor_1", "factor_2", level)
+    def pair(a: str, b: str) -> Column:
+        """The levels of two factors, from the first set that has both."""
+        number = next(n for n, chosen in zip(numbers, sets, strict=True) if a in chosen and b in chosen)
+        levels = F.struct(F.lit(a).alias("factor_1"), F.col(a).alias("level_1"), F.lit(b).alias("factor_2"), F.col(b).alias("level_2"))
+        return F.when(F.col("_set") == number, levels)
+
+    keys = ["factor_1", "level_1", "factor_2", "level_2"]
+    cells = (
+        levels.select(F.inline(F.array_compact(F.array(*[pair(a, b) for a, b in combinations(factors, 2)]))), "policies", "exposure", "loss")
+        .groupBy(*keys)
+        .agg(F.sum("policies").alias("policy_count"), F.sum("exposure").alias("earned_exposure"), F.sum("loss").alias("_loss"))
+    )
+
+    def pooled_cost(*level: str) -> Column:
+        """Burning cost of a level among the cells of its pair of factors; without a level, of the book, which every pair adds up to."""
+        own = Window.partitionBy("factor_1", "factor_2", *level)
         return ratio(F.sum("_loss").over(own), F.sum("earned_exposure").over(own))
 
-    book_cost = levels.agg(ratio(F.sum("loss"), F.sum("exposure"))).scalar()
     cost, implied = F.col("burning_cost_capped"), F.col("expected_burning_cost")
     return (
-        cells.withColumns({"_cost_1": level_cost("level_1"), "_cost_2": level_cost("level_2"), "burning_cost_capped": ratio("_loss", "earned_exposure")})
-        .withColumn("expected_burning_cost", F.try_divide(F.col("_cost_1") * F.col("_cost_2"), book_cost))
+        cells.withColumns({"_book_cost": pooled_cost(), "_cost_1": pooled_cost("level_1"), "_cost_2": pooled_cost("level_2")})
+        .withColumn("burning_cost_capped", ratio("_loss", "earned_exposure"))
+        .withColumn("expected_burning_cost", F.try_divide(F.col("_cost_1") * F.col("_cost_2"), F.col("_book_cost")))
         .select(
             "factor_1",
             "level_1",

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ratebook.operators import tariff
 from ratebook.plans import build, jobs
@@ -117,3 +118,15 @@ def test_interactions_match_a_loop(spark, book):
         assert (row["earned_exposure"], row["burning_cost_capped"], row["expected_burning_cost"]) == pytest.approx((exposure, cost[key], implied))
         assert row["interaction"] == (pytest.approx(cost[key] / implied) if implied else None)
         assert row["excess_losses"] == pytest.approx(loss - exposure * implied, abs=1e-6 * max(loss, 1))
+
+
+def test_policies_are_summed_by_few_factors_at_a_time(spark):
+    # Made-up policies, no two of which agree in all factors.
+    factors = ("a", "b", "c", "d", "e", "f")
+    digits = [((F.col("id") / 4**i).cast("long") % 4).alias(f) for i, f in enumerate(factors)]
+    policies = spark.range(0, 4**6, 1, 1).select(*digits, F.lit(1.0).alias("exposure"), F.col("id").cast("double").alias("policy_loss_capped"))
+    cells = tariff.factor_interactions(policies, factors)
+    assert [r["policy_count"] for r in cells.collect()] == [4**4] * 15 * 4**2
+    # They are dealt out to the sets of four factors before anything is shuffled.
+    plan = tariff.factor_interactions(policies, factors)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Expand ") > plan.rindex("Exchange hashpartitioning")
