@@ -270,7 +270,8 @@ def credibility_burning_cost(cells: DataFrame, dims: tuple[str, ...] = ("age_ban
     segments = yearly.groupBy(*dims).agg(*[F.sum(x).alias(x) for x in ("policy_count", "_exposure", "_loss", "_apart")], F.count(F.lit(1)).alias("_years"))
     total = lambda x: F.sum(x).over(book)
     n = F.count(F.lit(1)).over(book)
-    segments = segments.withColumns({"_cost": cost, "_book_cost": ratio(total("_loss"), total("_exposure")), "_within": F.try_divide(total("_apart"), total("_years") - n)})
+    segments = segments.withColumns({"_book_cost": ratio(total("_loss"), total("_exposure")), "_within": F.try_divide(total("_apart"), total("_years") - n)})
+    segments = segments.withColumn("_cost", cost)
     between = F.try_divide(
         total(exposure * F.pow(F.col("_cost") - F.col("_book_cost"), F.lit(2))) - (n - 1) * F.col("_within"),
         F.when(n > 1, total("_exposure") - F.try_divide(total(exposure * exposure), total("_exposure"))),
@@ -300,11 +301,11 @@ def movement_drivers(
     of = lambda column, year: F.sum(F.when(F.col("accident_year") == year, F.col(column)))
     sums = [of(column, year).alias(f"{column}_{year}") for column in ("_exposure", "_loss") for year in years]
     segments = cells.where(F.col("accident_year").isin(*years)).groupBy(*dims).agg(*sums)
+    segments = segments.withColumns({f"_all{column}_{year}": F.sum(f"{column}_{year}").over(book) for column in ("_exposure", "_loss") for year in years})
     for year in years:
-        exposure, loss = F.col(f"_exposure_{year}"), F.col(f"_loss_{year}")
-        whole = F.sum(exposure).over(book)
+        exposure, loss, whole = F.col(f"_exposure_{year}"), F.col(f"_loss_{year}"), F.col(f"_all_exposure_{year}")
         segments = segments.withColumns(
-            {f"share_{year}": F.coalesce(exposure / whole, F.lit(0.0)), f"bc_{year}": ratio(loss, exposure), f"_book_{year}": F.sum(loss).over(book) / whole}
+            {f"share_{year}": F.coalesce(exposure / whole, F.lit(0.0)), f"bc_{year}": ratio(loss, exposure), f"_book_{year}": F.col(f"_all_loss_{year}") / whole}
         )
     (share_old, share_new), (old, new), (book_old, book_new) = ([F.col(f"{name}_{year}") for year in years] for name in ("share", "bc", "_book"))
     filled_old, filled_new = F.coalesce(old, new), F.coalesce(new, old)
