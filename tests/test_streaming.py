@@ -149,3 +149,20 @@ def test_state_is_sorted_after_the_shuffle_by_id(spark):
     events = policies.select("IDpol", F.struct("Exposure", "Region").alias("pol"), *[F.lit(0).alias(c) for c in counters.split()])
     plan = streaming._policy_state(events)._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Aggregate(")
+
+
+def test_issue_counters_are_summed_without_sorting(spark):
+    events = spark.range(10).select(F.col("id").alias("IDpol"), *[F.lit(1).alias(c) for c in streaming.ISSUE_COUNTERS])
+    plan = streaming._issue_state(events)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(" in plan and "Sort" not in plan
+
+
+def test_state_has_more_parts_for_more_rows(spark, scratch):
+    folder, used = f"{scratch}/numbers", []
+    spark.range(3).write.parquet(f"{folder}/numbers.parquet")
+    counts = streaming.read_stream(spark, folder, "numbers", spark.range(1).schema).groupBy("id").count()
+    before = spark.conf.get(streaming.PARTITIONS_CONF)
+    note = lambda batch, _: used.append((batch.count(), batch.sparkSession.conf.get(streaming.PARTITIONS_CONF)))
+    streaming._run(counts, Warehouse(spark, f"{scratch}/wh-numbers"), "numbers", note, first_rows=12_500_000)
+    assert (3, "12") in used
+    assert spark.conf.get(streaming.PARTITIONS_CONF) == before
