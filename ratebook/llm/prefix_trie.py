@@ -1,10 +1,11 @@
 """Which beginnings conversations share, and what encoding each shared beginning only once would save.
 
 Conversations that begin with the same messages share the nodes of a trie; its root stands for the empty beginning.
-Figures of whole subtrees come from an Euler tour: every node is entered and left once, each of these arcs knows the
-next one, and ranking that list gives the arcs places in a line. Running sums along the line then hold every subtree as
-the difference between leaving and entering its top. Neither deep nor wide tries gather in one task: the list is ranked
-by doubling the distance that arcs look ahead, first up to sampled arcs and then among these.
+Figures of whole subtrees come from cutting the trie into lines: a hash deals every conversation a rank, and a node is on
+the line of its lowest-ranked conversation. A line then leads down without a gap to where its conversation ends, and a
+conversation meets few other lines on its way, on average no more than the logarithm of their number. So each line adds
+its sums to the lines it meets, at the node where it leaves them, and sums along the lines do the rest. However deep or
+wide a trie is, this takes the same few steps, and none of them gathers a node's conversations or a line in one task.
 
 Null roles and texts count as empty. Messages are in order of ``turn``, null first; equal turns are in a fixed order of
 their contents. Messages without a conversation are left out. Beginnings are told apart by 128-bit hashes.
@@ -14,21 +15,20 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import saved, stored
+from .storage import stored
 
 #: Long conversations are read in blocks of 2 to this power turn numbers.
 TURN_BITS = 10
-#: Rows that are numbered or added up together, about.
+#: Conversations of a node that are handled together, at most about.
 STRETCH = 1 << 16
-#: One in this many arcs is sampled for ranking.
-SAMPLED = 16
+#: A node's conversations are dealt to this many shelves at least.
+SHELVES = 32
 #: Conversation ids that are joined before they are hashed.
 IDS = 500
 
@@ -51,7 +51,7 @@ def numbered(messages: DataFrame, *ties: str) -> DataFrame:
 
 
 def beginnings(messages: DataFrame) -> DataFrame:
-    """A row per message with the key of the conversation up to it, the key before it, and its length in characters."""
+    """A row per message with the key of the conversation up to it, and the message's length in characters."""
     role, text = (F.coalesce(F.col(x).cast("string"), F.lit("")) for x in ("role", "text"))
     contents = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), F.xxhash64(role, text).alias("a"), F.xxhash64(F.lit("second"), text, role).alias("b"), F.length(text).alias("n_chars"))
     rows = numbered(contents, "a", "b").withColumn("block", F.shiftright("place", TURN_BITS))
@@ -61,87 +61,76 @@ def beginnings(messages: DataFrame) -> DataFrame:
     blocks = rows.groupBy("conv_id", "block").agg(*(F.bit_xor(x).alias(x) for x in "ab"))
     blocks = blocks.select("conv_id", "block", *(F.coalesce(F.bit_xor(x).over(earlier), F.lit(0)).alias(f"{x}_earlier") for x in "ab"))
     rows = rows.select("*", *(F.bit_xor(x).over(within).alias(f"{x}_within") for x in "ab")).join(blocks, ["conv_id", "block"])
-    key = {x: F.col(f"{x}_within").bitwiseXOR(F.col(f"{x}_earlier")) for x in "ab"}
-    return rows.select(
-        "conv_id", F.col("place").alias("depth"), "places", "n_chars", *(key[x].alias(f"key_{x}") for x in "ab"), *(key[x].bitwiseXOR(F.col(x)).alias(f"above_{x}") for x in "ab")
-    )
+    keys = (F.col(f"{x}_within").bitwiseXOR(F.col(f"{x}_earlier")).alias(f"key_{x}") for x in "ab")
+    return rows.select("conv_id", F.col("place").alias("depth"), "places", "n_chars", *keys)
 
 
-def packed(frame: DataFrame) -> DataFrame:
-    """The frame, saved in as few parts as its size needs, so that many rounds over a small rest stay small."""
-    return stored(frame.hint("rebalance"))
+def with_roots(rows: DataFrame, conversations: DataFrame | None) -> DataFrame:
+    """Add the empty beginning, of depth 0, of each conversation in ``rows`` or ``conversations``."""
+    every = rows.where("depth = 1").select("conv_id", "places")
+    if conversations is not None:
+        every = every.unionByName(conversations.where("conv_id is not null").select("conv_id", F.lit(0).alias("places")))
+    every = every.groupBy("conv_id").agg(F.max("places").alias("places"))
+    zero = F.lit(0).cast("long")
+    return rows.unionByName(every.select("conv_id", zero.alias("depth"), "places", F.lit(0).alias("n_chars"), zero.alias("key_a"), zero.alias("key_b")))
 
 
-def followed(ways: DataFrame) -> DataFrame:
-    """Follow each open way ``arc``, ``to``, ``steps``, ``open`` to one that is not; rounds double the distance."""
-    done, active = [ways.where("not open")], ways.where("open")
-    while not active.isEmpty():
-        ahead = reduce(DataFrame.unionByName, [*done, active]).select(F.col("arc").alias("to"), F.col("to").alias("next"), F.col("steps").alias("more"), F.col("open").alias("still"))
-        further = packed(active.join(ahead, "to").select("arc", F.col("next").alias("to"), (F.col("steps") + F.col("more")).alias("steps"), F.col("still").alias("open")))
-        done, active = [*done, further.where("not open")], further.where("open")
-    return reduce(DataFrame.unionByName, done).drop("open")
+def on_lines(rows: DataFrame) -> DataFrame:
+    """Add to each beginning of a conversation the ``line`` of its node, and the node's ``smallest`` id and ``n_convs``.
 
+    A line is named by the ``rank`` of its conversation; ranks differ, as the hash maps no two numbers to the same one.
+    """
+    keys = ["depth", "key_a", "key_b"]
+    shelves = rows.count() // STRETCH + SHELVES
+    rows = rows.withColumn("rank", F.xxhash64("conv_id")).withColumn("shelf", F.pmod("rank", F.lit(shelves)))
+    shelved = rows.groupBy(*keys, "shelf").agg(F.min("rank").alias("line"), F.min("conv_id").alias("smallest"), F.count("*").alias("n_convs"))
+    nodes = shelved.groupBy(*keys).agg(F.min("line").alias("line"), F.min("smallest").alias("smallest"), F.sum("n_convs").alias("n_convs"))
+    return rows.join(shelved.select(*keys, "shelf").join(nodes, keys), [*keys, "shelf"]).drop("key_a", "key_b", "shelf")
 
-def list_ranks(links: DataFrame) -> DataFrame:
-    """``arc`` and its number of ``steps`` to the end of the list; ``links`` has each arc and the ``next`` one."""
-    sampled = lambda arc: F.pmod(F.xxhash64(F.col(arc), F.lit("sampled")), F.lit(SAMPLED)) == 0
-    ways = links.select("arc", F.col("next").alias("to"), F.col("next").isNotNull().cast("long").alias("steps"), (F.col("next").isNotNull() & ~sampled("next")).alias("open"))
-    ways = packed(followed(packed(ways)))
-    marks = packed(followed(ways.where(sampled("arc")).withColumn("open", F.col("to").isNotNull()))).select("arc", "steps")
-    rest = ways.where(~sampled("arc")).join(marks.select(F.col("arc").alias("to"), F.col("steps").alias("more")), "to", "left")
-    return marks.unionByName(rest.select("arc", (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps")))
 
+def sums_below(nodes: DataFrame, *values: str) -> DataFrame:
+    """``line``, ``depth`` and the sums of the columns ``values`` over this and all deeper nodes of the line."""
+    rows = nodes.withColumn("block", F.shiftright("depth", TURN_BITS))
+    deeper = Window.partitionBy("line").orderBy(F.desc("block")).rowsBetween(*_BEFORE)
+    blocks = rows.groupBy("line", "block").agg(*(F.sum(x).alias(x) for x in values))
+    blocks = blocks.select("line", "block", *(F.coalesce(F.sum(x).over(deeper), F.lit(0)).alias(f"{x}_deeper") for x in values))
+    within = Window.partitionBy("line", "block").orderBy(F.desc("depth"))
+    running = rows.select("line", "depth", "block", *(F.sum(x).over(within).alias(x) for x in values))
+    return running.join(blocks, ["line", "block"]).select("line", "depth", *((F.col(x) + F.col(f"{x}_deeper")).alias(x) for x in values))
 
-def tour(tree: DataFrame) -> DataFrame:
-    """The arcs of an Euler tour, each with the ``next``: node ``v`` is entered by arc ``2v`` and left by ``2v + 1``.
 
-    ``tree`` has each ``node`` and its ``parent``. Children are linked in shelves, and each shelf with the next.
+def subtree_sums(worth: DataFrame, rows: DataFrame, *values: str) -> DataFrame:
+    """``line``, ``depth`` and the sums of the columns ``values`` over the node's subtree, its own included.
+
+    ``worth`` has the values of each node, and ``rows`` the lines that conversations meet on their way.
     """
-    shelves = tree.count() // STRETCH + 1
-    children = tree.where("parent is not null").select("node", "parent", F.pmod(F.xxhash64("node"), F.lit(shelves)).alias("shelf"))
-    firsts = children.groupBy("parent", "shelf").agg(F.min("node").alias("first"))
-    following = firsts.select("parent", "shelf", F.lead("first").over(Window.partitionBy("parent").orderBy("shelf")).alias("beyond"))
-    beside = children.withColumn("beside", F.lead("node").over(Window.partitionBy("parent", "shelf").orderBy("node"))).join(following, ["parent", "shelf"])
-    left = beside.select((2 * F.col("node") + 1).alias("arc"), F.coalesce(2 * F.coalesce("beside", "beyond"), 2 * F.col("parent") + 1).alias("next"))
-    root = tree.where("parent is null").select((2 * F.col("node") + 1).alias("arc"), F.lit(None).cast("long").alias("next"))
-    eldest = firsts.groupBy(F.col("parent").alias("node")).agg(F.min_by("first", "shelf").alias("child"))
-    entered = tree.select("node").join(eldest, "node", "left").select((2 * F.col("node")).alias("arc"), F.coalesce(2 * F.col("child"), 2 * F.col("node") + 1).alias("next"))
-    return entered.unionByName(left).unionByName(root)
-
-
-def subtree_sums(tree: DataFrame, *values: str) -> DataFrame:
-    """``node`` and the sums of the columns ``values`` over its subtree, its own included."""
-    arcs = list_ranks(tour(tree)).select(F.shiftright("arc", 1).alias("node"), (F.col("arc") % 2 == 0).alias("entered"), "steps")
-    worth = [F.when(F.col("entered"), F.col(x)).otherwise(0).alias(x) for x in values]
-    line = arcs.join(tree.select("node", *values), "node").select("node", "entered", "steps", F.expr(f"steps div {STRETCH}L").alias("stretch"), *worth)
-    stretches = line.groupBy("stretch").agg(*(F.sum(x).alias(x) for x in values))  # one row for STRETCH arcs
-    earlier = Window.orderBy("stretch").rowsBetween(*_BEFORE)
-    stretches = stretches.select("stretch", *(F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"{x}_earlier") for x in values))
-    within = Window.partitionBy("stretch").orderBy("steps")
-    running = line.select("node", "entered", "stretch", *(F.sum(x).over(within).alias(x) for x in values)).join(stretches, "stretch")
-    signed = lambda x: F.when(F.col("entered"), F.col(x) + F.col(f"{x}_earlier")).otherwise(-F.col(x) - F.col(f"{x}_earlier"))
-    return running.groupBy("node").agg(*(F.sum(signed(x)).alias(x) for x in values))
+    lines = worth.groupBy(F.col("line").alias("rank")).agg(*(F.sum(x).alias(x) for x in values))
+    met = rows.where("rank != line").groupBy("rank", "line").agg(F.max("depth").alias("depth"))
+    joining = met.join(lines, "rank").select("line", "depth", *values)
+    both = worth.select("line", "depth", *values).unionByName(joining).groupBy("line", "depth").agg(*(F.sum(x).alias(x) for x in values))
+    return sums_below(both, *values)
 
 
 def id_digests(members: DataFrame) -> DataFrame:
-    """SHA-256 of each node's conversation ids, ascending and joined by commas.
+    """SHA-256 of the conversation ids of each node (``line``, ``depth``), ascending and joined by commas.
 
     Ids are joined where they lie, in ranges; a digest then reads these pieces one by one, however many there are.
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node, first = (batch.column(k).to_numpy() for k in range(2))
-            ids = batch.column(1).cast(pa.string()).to_pylist()
-            starts = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1])) | (np.arange(len(node)) % IDS == 0)) if len(node) else np.zeros(0, np.int64)
+            line, depth, first = (batch.column(k).to_numpy() for k in range(3))
+            ids = batch.column(2).cast(pa.string()).to_pylist()
+            new = (np.arange(len(ids)) % IDS == 0) | (np.diff(line, prepend=0) != 0) | (np.diff(depth, prepend=0) != 0)
+            starts = np.flatnonzero(new)
             joined = [",".join(ids[a:b]) for a, b in zip(starts, [*starts[1:], len(ids)], strict=False)]
-            yield pa.RecordBatch.from_arrays([pa.array(node[starts]), pa.array(first[starts]), pa.array(joined, pa.string())], ["node", "first", "ids"])
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[starts]) for x in (line, depth, first)), pa.array(joined, pa.string())], ["line", "depth", "first", "ids"])
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, digest = None, hashlib.sha256()
         for batch in batches:
             out = []
-            for node, ids in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            for *node, ids in zip(*(batch.column(k).to_pylist() for k in (0, 1, 3)), strict=True):
                 if node == current:
                     digest.update(b",")
                 else:
@@ -151,13 +140,14 @@ def id_digests(members: DataFrame) -> DataFrame:
             yield written(out)
         yield written([(current, digest.hexdigest())])
 
-    def written(rows: list[tuple[int | None, str]]) -> pa.RecordBatch:
-        rows = [row for row in rows if row[0] is not None]
-        return pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], pa.int64()), pa.array([x for _, x in rows], pa.string())], ["node", "digest"])
+    def written(rows: list[tuple[list[int] | None, str]]) -> pa.RecordBatch:
+        rows = [(*node, digest) for node, digest in rows if node is not None]
+        return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], kind) for k, kind in enumerate((pa.int64(), pa.int64(), pa.string()))], ["line", "depth", "digest"])
 
-    ranged = members.select("node", F.col("conv_id").cast("long")).repartitionByRange("node", "conv_id").sortWithinPartitions("node", "conv_id")
-    joined = ranged.mapInArrow(pieces, "node long, first long, ids string")
-    return joined.repartition("node").sortWithinPartitions("node", "first").mapInArrow(digests, "node long, digest string")
+    order = ["line", "depth", "conv_id"]
+    ranged = members.select("line", "depth", F.col("conv_id").cast("long")).repartitionByRange(*order).sortWithinPartitions(*order)
+    joined = ranged.mapInArrow(pieces, "line long, depth long, first long, ids string")
+    return joined.repartition("line", "depth").sortWithinPartitions("line", "depth", "first").mapInArrow(digests, "line long, depth long, digest string")
 
 
 def shared_beginnings(messages: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -168,27 +158,16 @@ def shared_beginnings(messages: DataFrame, conversations: DataFrame | None = Non
     ``ends_sha256`` identifies the conversations that end there. ``conversations`` may name conversations (``conv_id``)
     without messages, which belong to the root alone. Without any conversation the result is empty.
     """
-    rows = saved(beginnings(messages))
-    keys = ["depth", "key_a", "key_b"]
-    nodes = rows.groupBy(*keys).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), *(F.max(x).alias(x) for x in ("n_chars", "above_a", "above_b")))
-    ends = rows.where("depth = places").select("conv_id", *keys)
-    every = ends.select("conv_id")
-    if conversations is not None:
-        silent = conversations.where("conv_id is not null").select("conv_id").distinct().join(every, "conv_id", "left_anti")
-        ends = saved(ends.unionByName(silent.select("conv_id", *(F.lit(0).cast("long").alias(x) for x in keys))))
-        every = ends.select("conv_id")
-    root = every.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")).where("n_convs > 0")
-    root = root.select(*(F.lit(0).cast("long").alias(x) for x in keys), "conv_id", "n_convs", F.lit(0).alias("n_chars"), *(F.lit(None).cast("long").alias(x) for x in ("above_a", "above_b")))
-    nodes = saved(nodes.unionByName(root).hint("rebalance").withColumn("node", F.monotonically_increasing_id()))
-
-    above = nodes.select((F.col("depth") + 1).alias("depth"), F.col("key_a").alias("above_a"), F.col("key_b").alias("above_b"), F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"))
-    tree = saved(nodes.join(above, ["depth", "above_a", "above_b"], "left").select("node", "parent", "depth", "conv_id", "parent_conv_id", "n_convs", "n_chars"))
-    n_children = tree.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    tree = saved(tree.join(n_children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0))))
-    worth = tree.select("node", "parent", (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("n_chars")).alias("saved_tokens"))
-    digests = id_digests(saved(ends.join(nodes.select("node", *keys), keys).select("node", "conv_id")))
+    rows = stored(on_lines(stored(with_roots(beginnings(messages), conversations))))
+    node = ["line", "depth"]
+    nodes = rows.where("rank = line").select(*node, F.col("smallest").alias("conv_id"), "n_convs", "n_chars")  # a row for each
+    above = rows.select(F.col("rank").alias("line"), (F.col("depth") + 1).alias("depth"), F.col("line").alias("parent"), F.col("smallest").alias("parent_conv_id"))
+    tree = nodes.join(above, node, "left")
+    n_children = tree.where("depth > 0").groupBy(F.col("parent").alias("line"), (F.col("depth") - 1).alias("depth")).agg(F.count("*").alias("n_children"))
+    tree = stored(tree.join(n_children, node, "left").withColumn("n_children", F.coalesce("n_children", F.lit(0))))
+    worth = tree.select(*node, (F.col("n_children") == 0).cast("long").alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("n_chars")).alias("saved_tokens"))
     return (
-        tree.join(subtree_sums(worth, "n_leaves", "saved_tokens"), "node")
-        .join(digests, "node", "left")
+        tree.join(subtree_sums(worth, rows, "n_leaves", "saved_tokens"), node)
+        .join(id_digests(rows.where("depth = places")), node, "left")
         .select("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
     )

@@ -60,6 +60,18 @@ def test_trie_of_odd_rows(spark):
     assert prefix_trie.shared_beginnings(spark.createDataFrame([], MESSAGE)).isEmpty()
 
 
+def test_deep_tries_take_no_more_jobs_than_shallow_ones(spark):
+    def jobs(depth: int) -> int:
+        rows = [(i, turn, "user", str(turn if turn < i else -i), "x", "y") for i in range(1, depth, 3) for turn in range(depth)]
+        spark.sparkContext.setJobGroup(f"trie of depth {depth}", "")
+        found = prefix_trie.shared_beginnings(spark.createDataFrame(rows, MESSAGE)).collect()
+        spark.sparkContext.setJobGroup("", "")
+        assert max(row["depth"] for row in found) == depth
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"trie of depth {depth}"))
+
+    assert jobs(90) <= jobs(6) + 15
+
+
 def whitened_by_hand(vectors: np.ndarray, components: int) -> tuple[np.ndarray, np.ndarray]:
     distinct = np.unique(vectors, axis=0)
     centred = distinct - distinct.mean(axis=0)
