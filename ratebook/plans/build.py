@@ -294,14 +294,15 @@ def _resolve_baseline(wh: Warehouse, baseline: int | None) -> int:
 def _stored_book(wh: Warehouse, book: PricingBook) -> PricingBook:
     """Write the staged tables, the policy base and its rating-grid cells once.
 
-    The stored tables cut the lineage back to the raw files: the checks read
-    the stored staged table and the three marts roll up from the stored cells
-    instead of re-staging the raw tables.
+    The stored tables cut the lineage back to the raw files: the checks and the
+    policy base read the stored staged tables and the three marts roll up from
+    the stored cells instead of re-staging the raw tables.
     """
     staged = _publish(wh, book.staged_policies, "staged_policies", [YEAR])
     claims = _publish(wh, book.staged_claims, "staged_claims")
-    base = _publish(wh, book.base, "policy_base", [YEAR])
-    stored = book.with_tables(staged_policies=staged, staged_claims=claims, base=base)
+    stored = book.with_tables(staged_policies=staged, staged_claims=claims)
+    base = _publish(wh, stored.base, "policy_base", [YEAR])
+    stored = stored.with_tables(staged_policies=staged, staged_claims=claims, base=base)
     # The rating-grid cells (a few hundred rows) feed all three marts.
     cells = _publish(wh, stored.rating_cells, "rating_cells")
     return stored.with_tables(staged_policies=staged, staged_claims=claims, base=base, rating_cells=cells)

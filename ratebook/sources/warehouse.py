@@ -15,6 +15,8 @@ from __future__ import annotations
 import hashlib
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -23,6 +25,10 @@ from pyspark.sql import functions as F
 
 WAREHOUSE_CONF = "ratebook.warehouse.dir"
 
+OPEN_FILES_CONF = "spark.sql.maxConcurrentOutputFileWriters"
+#: Partitions that a task writes side by side; only if it has rows of more, it sorts the rest.
+OPEN_FILES = 8
+
 
 def _book_tag(folder: str) -> str:
     name = posixpath.basename(folder.rstrip("/")) or "book"
@@ -31,6 +37,20 @@ def _book_tag(folder: str) -> str:
     return f"{safe}-{digest}"
 
 
+@contextmanager
+def files_side_by_side(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open for each partition, instead of sorting all their rows by partition, which large ones spill."""
+    before = spark.conf.get(OPEN_FILES_CONF, None)
+    spark.conf.set(OPEN_FILES_CONF, OPEN_FILES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(OPEN_FILES_CONF)
+        else:
+            spark.conf.set(OPEN_FILES_CONF, before)
+
+
 class Warehouse:
     """Named Parquet tables under one root path."""
 
@@ -94,7 +114,8 @@ class Warehouse:
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self._slot(name, version))
+        with files_side_by_side(self.spark):
+            writer.parquet(self._slot(name, version))
         self._make_current(name, version)
 
     def note(self, step: str, value: str) -> None:

@@ -7,6 +7,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratebook.plans import build, jobs
@@ -39,6 +40,23 @@ def test_full_build_publishes_marts_and_audit(spark, wh):
     assert wh.read("quality_test_report").count() == 30
 
 
+def test_full_build_stages_the_raw_tables_once(spark, wh, monkeypatch):
+    read, replace = {}, Warehouse.replace
+    monkeypatch.setattr(Warehouse, "replace", lambda self, df, name, *args: (read.update({name: df.inputFiles()}), replace(self, df, name, *args)))
+    build.full_build(spark, data_dir(SMALL), warehouse=wh)
+    assert read["policy_base"] and all(f"{wh.root}/staged_" in file for file in read["policy_base"])
+
+
+def test_years_are_written_side_by_side_without_sorting(spark, wh, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: (seen.append(spark.conf.get(setting)), write(self, *args)))
+    before = spark.conf.get(setting)
+    made = spark.range(100).selectExpr("id", "cast(2000 + id % 20 as int) as accident_year")  # more years than open files
+    wh.replace(made, "made", ["accident_year"])
+    assert int(seen[0]) > 0 and spark.conf.get(setting) == before
+    assert sorted(rows(wh.read_like("made", made))) == sorted(rows(made))
+
+
 def test_backfill_of_all_years_equals_full_build(spark, wh, scratch):
     folder = data_dir(SMALL)
     other = Warehouse(spark, f"{scratch}/wh-backfill-other")
