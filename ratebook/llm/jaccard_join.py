@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .lookups import leave_out, split
 from .storage import saved
 from .words import blocks, mix, shingles, split_words
 
@@ -38,6 +39,15 @@ WHOLE = SKETCH * PERCENT // 100
 COMMON = 21
 #: Shingles in a group, about.
 GROUP_SHINGLES = 1 << 15
+#: Documents whose sets a Python worker holds at a time.
+HELD = 1000
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into pieces of at most ``HELD`` rows."""
+    for batch in batches:
+        for at in range(0, len(batch), HELD):
+            yield batch.slice(at, HELD)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -53,12 +63,12 @@ def sketches(docs: DataFrame) -> DataFrame:
     """Size, two sums that identify the set, and the sketch of every document."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sizes, sums, firsts = [], [], []
             for own in shingle_sets(batch.column(1)):
                 sizes.append(len(own))
                 sums.append((own.sum(), mix(own).sum()))
-                firsts.append(own[:SKETCH])
+                firsts.append(own[:SKETCH].copy())  # a view would hold the whole set
             sums = np.array(sums, dtype=np.uint64).reshape(-1, 2).view(np.int64)
             ends = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
             values = np.concatenate(firsts or [np.zeros(0, np.uint64)]).view(np.int64)
@@ -140,7 +150,7 @@ def links(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between the grouped documents."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             sets = pa.array([x.tobytes() for x in shingle_sets(batch.column(2))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), sets], ["group", "doc_id", "set"])
 
@@ -153,7 +163,8 @@ def links(docs: DataFrame, groups: DataFrame) -> DataFrame:
                 found += linked(*sides)
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["a", "b"])
 
-    texts = docs.select("doc_id", F.col("text").cast("string")).join(groups.select("doc_id", "group"), "doc_id").select("group", "doc_id", "text")
+    texts, _ = split(docs.select("doc_id", F.col("text").cast("string")), groups, "doc_id")
+    texts = texts.join(groups.select("doc_id", "group"), "doc_id").select("group", "doc_id", "text")
     members = saved(texts.mapInArrow(read, "group long, doc_id long, set binary").groupBy("group").agg(F.collect_list(F.struct("doc_id", "set")).alias("members")))
     side = lambda name: members.select(F.col("group").alias(name), F.col("members").alias(f"{name}_members"))
     across = group_pairs(groups).join(side("left"), "left").join(side("right"), "right").select("left_members", "right_members")
@@ -166,17 +177,18 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     read = saved(sketches(docs))
     keys = ["sum", "mixed", "n_shingles"]
     classes = read.where("n_shingles > 0").groupBy(*keys).agg(F.min("doc_id").alias("class_id"))
-    first = read.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    named = read.where("doc_id is not null")
+    copies = saved(named.select("doc_id").join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_anti"))
+    first = leave_out(named, copies, "doc_id")
     groups = saved(grouped(first.select("doc_id", "n_shingles", "sketch")))
     found = connected_components(links(docs, groups))
-    named = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(*keys, F.coalesce("component", "class_id").alias("component_id"))
-    return read.select("doc_id", *keys).join(named, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    joined = classes.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(*keys, F.coalesce("component", "class_id").alias("component_id"))
+    return read.select("doc_id", *keys).join(joined, keys, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first_of_similar(docs: DataFrame) -> DataFrame:
     """One document of each group of similar ones, the one with the smallest id, with all its columns."""
-    others = similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return leave_out(docs, saved(similar_documents(docs).where("doc_id != component_id").select("doc_id")), "doc_id")
 
 
 def keep_one_row_of_similar(docs: DataFrame, row: str) -> DataFrame:
@@ -187,7 +199,7 @@ def keep_one_row_of_similar(docs: DataFrame, row: str) -> DataFrame:
     found = similar_documents(docs.select(F.col(row).alias("doc_id"), "text")).select(F.col("doc_id").alias(row), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
     first = docs.select(row, "doc_id").join(found, row).groupBy("component_id").agg(F.min(order)["row"].alias(row))
-    return docs.join(first.select(row), row, "left_semi").drop(row)
+    return leave_out(docs, saved(found.select(row).join(first, row, "left_anti")), row).drop(row)
 
 
 def document_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,12 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from ratebook.llm import prefix_trie, simhash, whitening
+from ratebook.llm import jaccard_join, lookups, prefix_trie, simhash, whitening
 
 MESSAGE = "conv_id long, turn long, role string, text string, node string, depth string"
 
@@ -150,3 +152,41 @@ def test_large_shards_are_split_without_losing_links(spark, monkeypatch):
     place = {x: i for i, x in enumerate(signed)}
     label = simhash.joined(len(prints), iter([tuple(np.array([[place[a], place[b]] for a, b in pairs]).T)]))
     assert label.tolist() == classes_by_hand(prints)
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Joins as they are between tables too large to be sent to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_documents_without_a_copy_stay_where_they_are(spark, no_small_tables):
+    text = F.expr("concat_ws(' ', transform(sequence(1, 20), i -> concat('word', id % 190, 'x', i)))")
+    docs = spark.range(200, numPartitions=8).select(F.col("id").alias("doc_id"), F.col("id").alias("row"), text.alias("text"), F.spark_partition_id().alias("before"))
+    for kept in (jaccard_join.keep_first_of_similar(docs), jaccard_join.keep_one_row_of_similar(docs, "row")):
+        rows = kept.withColumn("after", F.spark_partition_id()).collect()
+        assert sorted(row["doc_id"] for row in rows) == list(range(190))
+        assert sum(row["before"] == row["after"] for row in rows) >= 185
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 24])
+def test_rows_are_left_out_by_key(spark, monkeypatch, bits):
+    monkeypatch.setattr(lookups, "MARKS", bits)
+    rows = spark.createDataFrame([(i % 100 if i % 7 else None, i) for i in range(300)], "key int, number long")
+    keys = spark.createDataFrame([(i,) for i in [*range(0, 100, 3), 3, 500, None]], "key long")
+    found = {row["number"] for row in lookups.leave_out(rows, keys, "key").collect()}
+    assert found == {i for i in range(300) if not i % 7 or i % 100 % 3}
+    near, far = lookups.split(rows, keys, "key")
+    assert near.count() + far.count() == 300
+    assert not [row for row in far.collect() if row["key"] is not None and row["key"] % 3 == 0]
+
+
+def test_few_sets_are_held_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2 * jaccard_join.HELD + 5))})
+    pieces = list(jaccard_join.parts(iter([batch, batch.slice(0, 0)])))
+    assert max(map(len, pieces)) == jaccard_join.HELD
+    assert [x for piece in pieces for x in piece.column(0).to_pylist()] == batch.column(0).to_pylist()
